@@ -30,8 +30,27 @@ DEPENDS = {
     "intraday_quantiles": ["occupancy_curves", "workdays"],
     "same_weekday_history": ["occupancy_curves"],
     "segment_means": ["daily_snapshots", "workdays", "calendar_by_date"],
+    "noon_weather": ["clean_weather"],
+    "rain_features": ["clean_weather"],
+    "date_flags": ["daily_snapshots", "calendar_by_date"],
+    "weekday_series": ["daily_snapshots"],
+    "seasonal_ewma": ["weekday_series"],
+    "base_average": ["seasonal_ewma"],
+    "past_weeks_mean": ["weekday_series"],
+    "lagged_deviation": ["weekday_series", "base_average"],
+    "fill_closed_days": ["weekday_series", "base_average"],
+    "calendar_lags": ["daily_snapshots"],
+    "rolling_features": ["fill_closed_days"],
+    "ewma": ["fill_closed_days"],
+    "difference_series": ["fill_closed_days"],
+    "slice_series": ["weekday_series"],
+    "serving_features": ["fill_closed_days", "calendar_by_date"],
+    "extend_calendar": ["serving_features", "calendar_by_date"],
 }
 
+#: Statements that only serve as inputs of others.
+HELPERS = {"workdays", "weekday_series", "base_average"}
+
 
 def statement(name: str) -> str:
     """The text of ``<name>.sql`` without comment lines."""
@@ -59,4 +78,4 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names of the jobs that have a reference statement (helpers excluded)."""
-    return [n for n in DEPENDS if n != "workdays"]
+    return [n for n in DEPENDS if n not in HELPERS]
