@@ -8,3 +8,19 @@ work scales on.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Functions of this package that run inside Spark tasks (pandas batch solvers) are
+    # serialised by value, so executors need no installed copy of the package.
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, AttributeError, ValueError):
+        pass
+
+
+_ship_by_value()

@@ -46,6 +46,12 @@ DEPENDS = {
     "slice_series": ["weekday_series"],
     "serving_features": ["fill_closed_days", "calendar_by_date"],
     "extend_calendar": ["serving_features", "calendar_by_date"],
+    "seasonal_naive_scores": ["fill_closed_days"],
+    "log_forecast_scores": ["fill_closed_days"],
+    "residual_report": ["fill_closed_days"],
+    "attendance_noise_floor": ["daily_snapshots", "workdays"],
+    "align_predictions": ["daily_snapshots"],
+    "next_unobserved": ["extend_calendar"],
 }
 
 #: Statements that only serve as inputs of others.
