@@ -52,10 +52,17 @@ DEPENDS = {
     "attendance_noise_floor": ["daily_snapshots", "workdays"],
     "align_predictions": ["daily_snapshots"],
     "next_unobserved": ["extend_calendar"],
+    "training_rows": ["daily_snapshots", "date_flags"],
+    "training_set": ["training_rows"],
+    "encode_features": ["training_rows"],
+    "polynomial_features": ["encode_features", "training_rows"],
+    "impute_median": ["daily_snapshots"],
+    "fit_by_weekday": ["daily_snapshots"],
+    "linear_backtest": ["daily_snapshots"],
 }
 
 #: Statements that only serve as inputs of others.
-HELPERS = {"workdays", "weekday_series", "base_average"}
+HELPERS = {"workdays", "weekday_series", "base_average", "training_rows"}
 
 
 def statement(name: str) -> str:
