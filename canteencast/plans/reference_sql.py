@@ -59,6 +59,7 @@ DEPENDS = {
     "impute_median": ["daily_snapshots"],
     "fit_by_weekday": ["daily_snapshots"],
     "linear_backtest": ["daily_snapshots"],
+    "acf": ["fill_closed_days"],
 }
 
 #: Statements that only serve as inputs of others.
