@@ -60,6 +60,9 @@ DEPENDS = {
     "fit_by_weekday": ["daily_snapshots"],
     "linear_backtest": ["daily_snapshots"],
     "acf": ["fill_closed_days"],
+    "append_observations": ["extend_calendar", "latest_head_counts", "base_average"],
+    "upsert_forecasts": ["extend_calendar", "append_observations"],
+    "assign_service_slot": [],
 }
 
 #: Statements that only serve as inputs of others.
