@@ -63,6 +63,8 @@ DEPENDS = {
     "append_observations": ["extend_calendar", "latest_head_counts", "base_average"],
     "upsert_forecasts": ["extend_calendar", "append_observations"],
     "assign_service_slot": [],
+    "head_count_stream": ["latest_head_counts"],
+    "flow_stream_occupancy": ["occupancy_curves"],
 }
 
 #: Statements that only serve as inputs of others.

@@ -43,18 +43,22 @@ def split_flow(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def clean_flow_counts(raw: DataFrame) -> DataFrame:
-    """One row per ``(sensor_id, ts)`` from all delivered rows.
+def flow_rows(good: DataFrame) -> DataFrame:
+    """Parsed rows in the shape of the clean table, with negative counts as NULL."""
+    return good.select("sensor_id", "site_id", "ts",
+                       _non_negative("count_in").alias("count_in"),
+                       _non_negative("count_out").alias("count_out"),
+                       "source_file", "loaded_at")
+
+
+def merge_flow_rows(rows: DataFrame) -> DataFrame:
+    """Collapse rows (delivered or already clean) to one per ``(sensor_id, ts)``.
 
     The row with the latest ``loaded_at`` wins; rows sharing that ``loaded_at`` are
-    repeats and merge column by column, preferring non-null values.  Negative counts
-    become NULL.  The result does not depend on row or file order.
+    repeats and merge column by column, preferring non-null values.  The merge is
+    associative and idempotent, so merging a stored clean table with a new delivery
+    gives the same result as cleaning everything at once.
     """
-    good, _ = split_flow(raw)
-    rows = good.select("sensor_id", "ts", "loaded_at", "site_id", "source_file",
-                       _non_negative("count_in").alias("count_in"),
-                       _non_negative("count_out").alias("count_out"))
-
     def latest(c: str) -> Column:
         # Latest load first; within a load prefer a non-null value, then the larger one,
         # so that merging repeats is deterministic.
@@ -66,6 +70,17 @@ def clean_flow_counts(raw: DataFrame) -> DataFrame:
             .select("sensor_id", "site_id", "ts", "count_in", "count_out", "source_file", "loaded_at"))
 
 
+def clean_flow_counts(raw: DataFrame) -> DataFrame:
+    """One row per ``(sensor_id, ts)`` from all delivered rows.
+
+    The row with the latest ``loaded_at`` wins; rows sharing that ``loaded_at`` are
+    repeats and merge column by column, preferring non-null values.  Negative counts
+    become NULL.  The result does not depend on row or file order.
+    """
+    good, _ = split_flow(raw)
+    return merge_flow_rows(flow_rows(good))
+
+
 def flow_quarantine(raw: DataFrame) -> DataFrame:
     """Rows whose ``ts_text`` is not in the accepted layout, with file name and raw text."""
     return split_flow(raw)[1]

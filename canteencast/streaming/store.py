@@ -1,0 +1,50 @@
+"""Versioned tables for streaming state.
+
+Each micro-batch writes a complete new version ``version=<batch_id>`` computed from
+the latest version below it.  A replayed batch recomputes the same version from the
+same predecessor, so replays and restarts neither lose nor double rows, and readers
+always see a complete version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def list_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions present below ``root`` (only folders holding a completed write)."""
+    fs, hpath = _fs_and_path(spark, root)
+    if not fs.exists(hpath):
+        return []
+    versions = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            done = status.getPath().suffix("/_SUCCESS")
+            if fs.exists(done):
+                versions.append(int(name.split("=", 1)[1]))
+    return sorted(versions)
+
+
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    versions = [v for v in list_versions(spark, root) if below is None or v < below]
+    return versions[-1] if versions else None
+
+
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{root}/version={version}")
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(f"{root}/version={version}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath))
