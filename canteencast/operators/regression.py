@@ -272,3 +272,29 @@ def linear_backtest(snapshots: DataFrame, start: int = 150) -> DataFrame:
     return (rows.filter(F.col("pos") >= start)
             .select("site_id", "date", "actual",
                     F.when(F.col("distinct_before") >= 3, pred).alias("pred")))
+
+
+def people_to_meals_model(train_rows: DataFrame, alpha: float = 1.0, l1_ratio: float = 0.5) -> DataFrame:
+    """Per-site people-to-meals model with its scaler statistics, so that new head
+    counts can be converted: ``m1, s1`` scale the count into ``b``; ``m2, s2`` scale
+    ``b^2`` into ``b2``; then ``meals = intercept + c_b * b + c_b2 * b2``."""
+    train = F.lit(True)
+    rows = meal_features(train_rows, ["site_id"], train)
+    stats = (train_rows.groupBy("site_id")
+             .agg(F.avg(F.col("people_1130").cast("double")).alias("m1"),
+                  F.stddev_pop(F.col("people_1130").cast("double")).alias("s1")))
+    b = rows.select("site_id", (F.col("b") * F.col("b")).alias("bb")).groupBy("site_id").agg(
+        F.avg("bb").alias("m2"), F.stddev_pop("bb").alias("s2"))
+    fits = fit_people_to_meals(rows, ["site_id"], alpha, l1_ratio)
+    return (stats.join(b, "site_id").join(fits, "site_id")
+            .select("site_id", "m1", "s1", "m2", "s2", "intercept", F.col("coef")[0].alias("c_b"),
+                    F.col("coef")[1].alias("c_b2")))
+
+
+def predict_meals(df: DataFrame, model: DataFrame, people: str, out: str = "meals_pred") -> DataFrame:
+    """Convert a head-count column into predicted meals with :func:`people_to_meals_model`."""
+    joined = df.join(model, "site_id", "left")
+    b = F.when(F.col("s1") != 0, (F.col(people) - F.col("m1")) / F.col("s1"))
+    b2 = F.when(F.col("s2") != 0, (b * b - F.col("m2")) / F.col("s2"))
+    pred = F.col("intercept") + F.col("c_b") * b + F.col("c_b2") * b2
+    return joined.withColumn(out, pred).drop("m1", "s1", "m2", "s2", "intercept", "c_b", "c_b2")
