@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from canteencast.operators import regression, seasonal
+from canteencast.plans import features
+from canteencast.plans.training import _train_only
 from canteencast.session import run_dir
 from canteencast.sources import tables
 from canteencast.streaming import flow as flow_stream
+from canteencast.streaming import forecasts as forecast_stream
 from canteencast.streaming import head_counts as head_count_stream_mod
 
 
@@ -22,3 +28,15 @@ def flow_stream_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "flow_stream")
     flow_stream.start(spark, data_dir, tables.load(spark, data_dir, "sites"), root, glob="flow_counts.parquet")
     return flow_stream.current(spark, root)
+
+
+def daily_forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For arriving head counts: append, refit the seasonal model, forecast each touched
+    site's next workday and store head count and meals; returns the stored forecasts."""
+    root = run_dir(spark, "forecast_stream")
+    extended = features.extend_calendar(spark, data_dir).checkpoint()
+    base = seasonal.base_average(features.weekday_series(spark, data_dir)).checkpoint()
+    model = regression.people_to_meals_model(_train_only(spark, data_dir)).checkpoint()
+    holidays = tables.load(spark, data_dir, "calendar_days").filter(F.col("kind") == "holiday").select("day")
+    forecast_stream.start(spark, data_dir, root, extended, base, model, holidays, glob="head_counts.parquet")
+    return forecast_stream.forecasts(spark, root).filter(F.col("people").isNotNull())
