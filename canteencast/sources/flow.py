@@ -16,13 +16,18 @@ from canteencast.sources import schemas
 
 #: The one accepted layout of ``ts_text``: minute precision, UTC marked by a trailing Z.
 TS_LAYOUT_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}Z$"
-TS_PATTERN = "yyyy-MM-dd'T'HH:mmX"
 
 
 def parse_flow_ts(ts_text: Column) -> Column:
     """UTC instant of a ``yyyy-MM-ddTHH:mmZ`` string; NULL for any other layout or an
-    impossible date."""
-    return F.when(ts_text.rlike(TS_LAYOUT_REGEX), F.try_to_timestamp(ts_text, F.lit(TS_PATTERN)))
+    impossible date.
+
+    Once the layout is checked, the text is completed to ISO 8601 with seconds and
+    cast, which is cheaper per row than a pattern-based parse and gives the same
+    instants (the trailing ``Z`` keeps it independent of the session time zone).
+    """
+    iso = F.concat(F.substring(ts_text, 1, 16), F.lit(":00Z"))
+    return F.when(ts_text.rlike(TS_LAYOUT_REGEX), iso.try_cast("timestamp"))
 
 
 def read_flow_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -55,18 +60,20 @@ def merge_flow_rows(rows: DataFrame) -> DataFrame:
     """Collapse rows (delivered or already clean) to one per ``(sensor_id, ts)``.
 
     The row with the latest ``loaded_at`` wins; rows sharing that ``loaded_at`` are
-    repeats and merge column by column, preferring non-null values.  The merge is
-    associative and idempotent, so merging a stored clean table with a new delivery
-    gives the same result as cleaning everything at once.
+    repeats and merge column by column, preferring non-null values (``max`` skips
+    NULLs).  The merge is associative and idempotent, so merging a stored clean table
+    with a new delivery gives the same result as cleaning everything at once.
+
+    Plan: one exchange on ``(sensor_id, ts)``; the window that finds the latest load
+    and the final aggregation both run on that partitioning and sort order.  Repeats
+    are rare, so a map-side partial aggregation would not shrink the shuffle.
     """
-    def latest(c: str) -> Column:
-        # Latest load first; within a load prefer a non-null value, then the larger one,
-        # so that merging repeats is deterministic.
-        return F.max_by(F.col(c), F.struct("loaded_at", F.col(c).isNotNull(), F.col(c))).alias(c)
-
-    return (rows.groupBy("sensor_id", "ts")
-            .agg(latest("site_id"), latest("count_in"), latest("count_out"),
-                 latest("source_file"), F.max("loaded_at").alias("loaded_at"))
+    key = Window.partitionBy("sensor_id", "ts")
+    latest = rows.withColumn("_latest", F.max("loaded_at").over(key)).filter(F.col("loaded_at") == F.col("_latest"))
+    return (latest.groupBy("sensor_id", "ts")
+            .agg(F.max("site_id").alias("site_id"), F.max("count_in").alias("count_in"),
+                 F.max("count_out").alias("count_out"), F.max("source_file").alias("source_file"),
+                 F.max("loaded_at").alias("loaded_at"))
             .select("sensor_id", "site_id", "ts", "count_in", "count_out", "source_file", "loaded_at"))
 
 
