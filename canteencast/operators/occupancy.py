@@ -16,17 +16,23 @@ from pyspark.sql.window import Window
 from canteencast.functions import columns as C
 
 
-def occupancy_curves(clean_flow: DataFrame, sites: DataFrame) -> DataFrame:
+def occupancy_curves(clean_flow: DataFrame, sites: DataFrame, until_minute: int | None = None) -> DataFrame:
     """Running occupancy per site and local day.
 
     One row per ``(site_id, ts)`` with sensor counts summed (NULLs ignored, 0 when all
     are NULL); ``cum_in``/``cum_out`` accumulate over the local day ordered by ``ts``
     and ``occupancy = cum_in - cum_out`` (not clamped).
+
+    With ``until_minute`` only rows up to that local minute of day are produced.  The
+    running sums of those rows depend on earlier rows only, so they are exact; jobs that
+    read the morning (snapshots) skip the rest of the day before the shuffle.
     """
     zones = sites.select("site_id", "time_zone")
     local = (clean_flow.join(zones, "site_id", "inner")
              .withColumn("local_ts", C.local_wall_clock(F.col("ts"), F.col("time_zone")))
              .withColumn("date", F.to_date("local_ts")))
+    if until_minute is not None:
+        local = local.filter(C.minute_of_day(F.col("local_ts")) <= until_minute)
     per_site = (local.repartition("site_id", "date")
                 .groupBy("site_id", "date", "ts")
                 .agg(F.first("local_ts").alias("local_ts"),

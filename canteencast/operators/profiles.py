@@ -11,29 +11,23 @@ from canteencast.functions import columns as C
 PROFILE_KEYS = ["site_id", "weekday", "minute_of_day"]
 
 
-def _workday_rows(curves: DataFrame, workdays: DataFrame) -> DataFrame:
-    # Work days are one row per site-day; a semi join keeps the wide side unshuffled
-    # when the key set is small enough to broadcast (decided at run time by AQE).
-    return curves.join(workdays, ["site_id", "date"], "left_semi")
-
-
-def intraday_profile(curves: DataFrame, workdays: DataFrame) -> DataFrame:
+def intraday_profile(workday_curves: DataFrame) -> DataFrame:
     """Mean and sample standard deviation of occupancy per site, weekday and minute
-    of day, over work days."""
-    return (_workday_rows(curves, workdays).groupBy(*PROFILE_KEYS)
+    of day, over the given work-day curve rows."""
+    return (workday_curves.groupBy(*PROFILE_KEYS)
             .agg(F.count(F.lit(1)).alias("days"),
                  F.avg("occupancy").alias("mean_occupancy"),
                  F.stddev_samp("occupancy").alias("sd_occupancy")))
 
 
-def intraday_quantiles(curves: DataFrame, workdays: DataFrame,
+def intraday_quantiles(workday_curves: DataFrame,
                        qs: tuple[float, ...] = (0.1, 0.25, 0.75, 0.9)) -> DataFrame:
     """Exact, linearly interpolated occupancy percentiles on the profile grain.
 
     Each group holds one value per work day, so its size is bounded by the calendar.
     """
     names = [f"q{int(round(q * 100)):02d}" for q in qs]
-    agg = (_workday_rows(curves, workdays).groupBy(*PROFILE_KEYS)
+    agg = (workday_curves.groupBy(*PROFILE_KEYS)
            .agg(F.percentile(F.col("occupancy").cast("double"), F.array(*[F.lit(q) for q in qs])).alias("_q")))
     return agg.select(*PROFILE_KEYS, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
@@ -66,17 +60,16 @@ def same_weekday_history(curves: DataFrame, weeks: int = 4) -> DataFrame:
                     "ts", "minute_of_day", "occupancy"))
 
 
-def segment_means(snapshots: DataFrame, workdays: DataFrame, calendar: DataFrame,
-                  origin: str = "2022-03-01") -> DataFrame:
-    """Mean 11:30 head count and meals on work days, overall and per segment.
+def segment_means(workday_snapshots: DataFrame, calendar: DataFrame, origin: str = "2022-03-01") -> DataFrame:
+    """Mean 11:30 head count and meals on the given work-day snapshots, overall and per
+    segment.
 
     Every row is tagged with its segment of each dimension and exploded, so all
     dimensions are computed by a single aggregation.
     """
     from canteencast.sources.calendars import with_calendar_flags
 
-    rows = with_calendar_flags(snapshots.join(workdays, ["site_id", "date"], "left_semi"),
-                               calendar, flags=["is_event"])
+    rows = with_calendar_flags(workday_snapshots, calendar, flags=["is_event"])
     dom = F.dayofmonth("date")
     wd = C.weekday(F.col("date"))
     def seg(dim: str, value):

@@ -26,12 +26,12 @@ TERMS = ["intercept", "b", "b2"]
 SEEDS = list(range(10))
 
 
-def training_rows(snapshots: DataFrame, flags: DataFrame, calendar_days: DataFrame,
+def training_rows(flagged_snapshots: DataFrame, calendar_days: DataFrame,
                   cutoff: str = TRAIN_CUTOFF) -> DataFrame:
-    """Complete weekday snapshot rows with their date flags, exceptional dates removed,
-    tagged ``split`` (train up to the cutoff, else test) and ``test_week``."""
-    rows = snapshots.filter(C.is_weekday(F.col("date"))).dropna(subset=SNAPSHOT_VALUES)
-    rows = rows.join(flags.drop("weekday"), ["site_id", "date"], "inner")
+    """Complete weekday snapshot rows (carrying their calendar flags, at least
+    ``is_event``), exceptional dates removed, tagged ``split`` (train up to the cutoff,
+    else test) and ``test_week``."""
+    rows = flagged_snapshots.filter(C.is_weekday(F.col("date"))).dropna(subset=SNAPSHOT_VALUES)
     excluded = F.broadcast(calendar_days.filter(F.col("kind").isin(*EXCLUDED_KINDS))
                            .select(F.col("day").alias("date")).distinct())
     rows = rows.join(excluded, "date", "left_anti")

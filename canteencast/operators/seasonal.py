@@ -31,13 +31,13 @@ def by_site() -> Window:
 
 
 def _ewma_fold(rows: Column, alpha: Column, floor: float) -> Column:
-    """Fold the date-sorted same-weekday rows into ``[(date, ewma)]``.
+    """Fold the date-sorted same-weekday rows into ``[(date, y, ewma)]``.
 
     For day ``d`` with value ``y`` and average ``e`` at ``d - 7``: no row there gives
     NULL; ``y < floor`` gives ``e``; a missing ``e`` gives ``y``; otherwise
     ``alpha * y + (1 - alpha) * e``.  The value at ``d`` itself is never used.
     """
-    out_type = "array<struct<date:date,ewma:double>>"
+    out_type = "array<struct<date:date,y:double,ewma:double>>"
     init = F.struct(F.lit(None).cast("date").alias("prev_date"), F.lit(None).cast("double").alias("prev_y"),
                     F.lit(None).cast("double").alias("prev_e"), F.array().cast(out_type).alias("out"))
 
@@ -48,27 +48,39 @@ def _ewma_fold(rows: Column, alpha: Column, floor: float) -> Column:
              .when(acc["prev_e"].isNull(), acc["prev_y"])
              .otherwise(alpha * acc["prev_y"] + (1 - alpha) * acc["prev_e"]))
         return F.struct(x["date"].alias("prev_date"), x["y"].alias("prev_y"), e.alias("prev_e"),
-                        F.concat(acc["out"], F.array(F.struct(x["date"].alias("date"), e.alias("ewma"))))
+                        F.concat(acc["out"], F.array(F.struct(x["date"].alias("date"), x["y"].alias("y"),
+                                                              e.alias("ewma"))))
                         .alias("out"))
 
     return F.aggregate(rows, init, step, lambda acc: acc["out"])
 
 
-def seasonal_ewma(series: DataFrame, alphas: list[float] | None = None,
-                  floor: float = CLOSED_FLOOR) -> DataFrame:
-    """Same-weekday exponential average of earlier weeks for each alpha (long form:
-    one row per series row and alpha)."""
-    alphas = alphas or ALPHAS
+def _folded(series: DataFrame, alphas: list[float], floor: float) -> DataFrame:
     grouped = (series.groupBy("site_id", C.weekday(F.col("date")).alias("_wd"))
                .agg(F.array_sort(F.collect_list(F.struct("date", "y"))).alias("rows"))
                .withColumn("alpha", F.explode(F.array(*[F.lit(float(a)) for a in alphas]))))
-    folded = grouped.select("site_id", "alpha", F.inline(_ewma_fold(F.col("rows"), F.col("alpha"), floor)))
+    return grouped.select("site_id", "alpha", F.inline(_ewma_fold(F.col("rows"), F.col("alpha"), floor)))
+
+
+def seasonal_ewma(series: DataFrame, alphas: list[float] | None = None,
+                  floor: float = CLOSED_FLOOR) -> DataFrame:
+    """Same-weekday exponential average of earlier weeks for each alpha (long form:
+    one row per series row and alpha).  One shuffle groups each site's weekday rows
+    (one row per week of history); the recurrence runs as a JVM-side fold."""
+    folded = _folded(series, alphas or ALPHAS, floor)
     return folded.select("site_id", "date", "alpha", "ewma", C.safe_log(F.col("ewma")).alias("log_ewma"))
 
 
+def with_base(series: DataFrame, alpha: float = BASE_ALPHA, floor: float = CLOSED_FLOOR) -> DataFrame:
+    """The series rows with their seasonal average at one alpha:
+    ``(site_id, date, y, base)``.  The fold carries ``y`` along, so no join back to the
+    series is needed."""
+    return _folded(series, [alpha], floor).select("site_id", "date", "y", F.col("ewma").alias("base"))
+
+
 def base_average(series: DataFrame, alpha: float = BASE_ALPHA, floor: float = CLOSED_FLOOR) -> DataFrame:
     """The seasonal average at one alpha as ``(site_id, date, base)``."""
-    return seasonal_ewma(series, [alpha], floor).select("site_id", "date", F.col("ewma").alias("base"))
+    return with_base(series, alpha, floor).drop("y")
 
 
 def past_weeks_mean(series: DataFrame, weeks: int = 3) -> DataFrame:
@@ -81,18 +93,20 @@ def past_weeks_mean(series: DataFrame, weeks: int = 3) -> DataFrame:
     return series.select("site_id", "date", value.alias("past_weeks_mean"))
 
 
-def fill_closed_days(series: DataFrame, base: DataFrame, floor: float = CLOSED_FLOOR) -> DataFrame:
-    """Replace values under the floor by the seasonal average; log of the result."""
-    joined = series.join(base, ["site_id", "date"], "left")
+def fill_closed_days(based: DataFrame, floor: float = CLOSED_FLOOR) -> DataFrame:
+    """Replace values under the floor by the seasonal average; log of the result.
+    ``based`` is the output of :func:`with_base`."""
+    joined = based
     filled = (F.when(F.col("y").isNull(), F.lit(None).cast("double"))
               .when(F.col("y") >= floor, F.col("y")).otherwise(F.col("base")))
     return joined.select("site_id", "date", filled.alias("filled_people"),
                          C.safe_log(filled).alias("log_people"))
 
 
-def lagged_deviation(series: DataFrame, base: DataFrame, lags: int = 5) -> DataFrame:
-    """``(y - base) / base`` on each of the ``lags`` previous rows of the site's series."""
-    joined = series.join(base, ["site_id", "date"], "left")
+def lagged_deviation(based: DataFrame, lags: int = 5) -> DataFrame:
+    """``(y - base) / base`` on each of the ``lags`` previous rows of the site's series;
+    ``based`` is the output of :func:`with_base`."""
+    joined = based
     dev = F.try_divide(F.col("y") - F.col("base"), F.col("base"))
     w = by_site()
     return (joined.withColumn("_dev", dev)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from canteencast.functions import columns as C
 
@@ -48,6 +49,22 @@ def classify_days(snapshots: DataFrame, threshold: float = 25, col: str = "peopl
     return snapshots.select("site_id", "date", col, day_class.alias("day_class"))
 
 
+def workday_curve_rows(curves: DataFrame, threshold: float = 25, col: str = ANCHOR) -> DataFrame:
+    """Curve rows of work days (12:20 occupancy above the threshold).
+
+    The day's 12:20 value is a window aggregate over ``(site_id, date)``, the
+    partitioning the curves already have, so no second pass or join is needed.
+    """
+    day = Window.partitionBy("site_id", "date")
+    anchor = F.max(F.when(F.col("minute_of_day") == SNAPSHOT_MINUTES[col], F.col("occupancy"))).over(day)
+    return curves.withColumn("_anchor", anchor).filter(F.col("_anchor") > threshold).drop("_anchor")
+
+
+def is_workday(col: str = ANCHOR, threshold: float = 25):
+    """Condition on a snapshot row: classified ``workday``."""
+    return F.col(col) > threshold
+
+
 def workdays(snapshots: DataFrame, threshold: float = 25) -> DataFrame:
     """``(site_id, date)`` of days classified as workdays."""
     return (classify_days(snapshots, threshold).filter(F.col("day_class") == "workday")

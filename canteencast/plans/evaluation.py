@@ -35,8 +35,7 @@ def residual_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attendance_noise_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance rate per site and weekday and the error floor of independent attendance."""
-    snaps = daily_snapshots(spark, data_dir)
-    work = snaps.join(snapshots.workdays(snaps), ["site_id", "date"], "left_semi")
+    work = daily_snapshots(spark, data_dir).filter(snapshots.is_workday())
     return metrics.attendance_noise_floor(work, tables.load(spark, data_dir, "sites"))
 
 

@@ -45,14 +45,12 @@ def past_weeks_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lagged_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative deviation from the seasonal average on the five previous rows."""
-    series = weekday_series(spark, data_dir)
-    return seasonal.lagged_deviation(series, seasonal.base_average(series))
+    return seasonal.lagged_deviation(seasonal.with_base(weekday_series(spark, data_dir)))
 
 
 def fill_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasting target: closed days replaced by the seasonal average, and its log."""
-    series = weekday_series(spark, data_dir)
-    return seasonal.fill_closed_days(series, seasonal.base_average(series))
+    return seasonal.fill_closed_days(seasonal.with_base(weekday_series(spark, data_dir)))
 
 
 def calendar_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +88,13 @@ def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serving table plus future weekday rows (2023-07-03 to 2024-01-01) without target."""
-    return cf.extend_calendar(serving_features(spark, data_dir), ingest.calendar_by_date(spark, data_dir))
+    """Serving table plus future weekday rows (2023-07-03 to 2024-01-01) without target.
+
+    The serving table is read three times (sites, existing dates, rows), so it is
+    materialised once in the shared checkpoint folder; it is at daily grain.
+    """
+    return cf.extend_calendar(serving_features(spark, data_dir).checkpoint(),
+                              ingest.calendar_by_date(spark, data_dir))
 
 
 def build_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,30 +104,32 @@ def build_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Every input is reduced to ``(site_id, date)`` grain before the joins; weather is
     attached through the site's station.
     """
-    snaps = daily_snapshots(spark, data_dir)
+    # Daily snapshots feed six branches; materialise them once (daily grain) instead of
+    # recomputing the sensor pipeline per branch.
+    snaps = daily_snapshots(spark, data_dir).filter(C.is_weekday(F.col("date"))).checkpoint()
     calendar = ingest.calendar_by_date(spark, data_dir)
     sites = tables.load(spark, data_dir, "sites").select("site_id", "station_code")
     series = seasonal.weekday_series(snaps)
     alphas = seasonal.ALPHAS
-    ew = seasonal.seasonal_ewma(series, alphas)
+    ew = seasonal._folded(series, alphas, seasonal.CLOSED_FLOOR).checkpoint()
     names = {a: f"{int(round(a * 10)):02d}" for a in alphas}
     ew_wide = (ew.groupBy("site_id", "date")
                .agg(*[F.max(F.when(F.col("alpha") == a, F.col("ewma"))).alias(f"ewma_{n}") for a, n in names.items()],
-                    *[F.max(F.when(F.col("alpha") == a, F.col("log_ewma"))).alias(f"log_ewma_{n}")
+                    *[F.max(F.when(F.col("alpha") == a, C.safe_log(F.col("ewma")))).alias(f"log_ewma_{n}")
                       for a, n in names.items()]))
-    base = ew.filter(F.col("alpha") == seasonal.BASE_ALPHA).select("site_id", "date", F.col("ewma").alias("base"))
-    flags = cf.date_flags(snaps.filter(C.is_weekday(F.col("date"))), calendar)
-    clean = ingest.clean_weather(spark, data_dir)
+    based = ew.filter(F.col("alpha") == seasonal.BASE_ALPHA).select("site_id", "date", "y", F.col("ewma").alias("base"))
+    flags = cf.date_flags(snaps, calendar)
+    clean = ingest.clean_weather(spark, data_dir).checkpoint()
     weather = (weather_features.noon_weather(clean)
                .join(weather_features.rain_features(clean), ["station_code", "date"], "full")
                .select("station_code", "date", "temperature", "temp_deviation", "rain_minutes",
                        "rain_signed", "is_rain"))
-    out = (snaps.filter(C.is_weekday(F.col("date")))
+    out = (snaps
            .join(flags, ["site_id", "date"], "left")
            .join(ew_wide, ["site_id", "date"], "left")
            .join(seasonal.past_weeks_mean(series), ["site_id", "date"], "left")
-           .join(seasonal.lagged_deviation(series, base), ["site_id", "date"], "left")
-           .join(seasonal.fill_closed_days(series, base), ["site_id", "date"], "left")
+           .join(seasonal.lagged_deviation(based), ["site_id", "date"], "left")
+           .join(seasonal.fill_closed_days(based), ["site_id", "date"], "left")
            .join(sites, "site_id", "left")
            .join(weather, ["station_code", "date"], "left")
            .drop("station_code"))

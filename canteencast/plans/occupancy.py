@@ -28,8 +28,9 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy at 10:00, 11:30 and 12:20, meals sold and relative drops."""
-    return snapshots.daily_snapshots(occupancy_curves(spark, data_dir),
-                                     ingest.clean_meal_sales(spark, data_dir))
+    curves = occ.occupancy_curves(ingest.clean_flow_counts(spark, data_dir), tables.load(spark, data_dir, "sites"),
+                                  until_minute=max(snapshots.SNAPSHOT_MINUTES.values()))
+    return snapshots.daily_snapshots(curves, ingest.clean_meal_sales(spark, data_dir))
 
 
 def classify_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,20 +38,14 @@ def classify_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.classify_days(daily_snapshots(spark, data_dir))
 
 
-def _curves_and_workdays(spark: SparkSession, data_dir: str):
-    curves = occupancy_curves(spark, data_dir)
-    snaps = snapshots.daily_snapshots(curves, ingest.clean_meal_sales(spark, data_dir))
-    return curves, snapshots.workdays(snaps)
-
-
 def intraday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample deviation of work-day occupancy per weekday and time."""
-    return profiles.intraday_profile(*_curves_and_workdays(spark, data_dir))
+    return profiles.intraday_profile(snapshots.workday_curve_rows(occupancy_curves(spark, data_dir)))
 
 
 def intraday_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work-day occupancy percentiles per weekday and time."""
-    return profiles.intraday_quantiles(*_curves_and_workdays(spark, data_dir))
+    return profiles.intraday_quantiles(snapshots.workday_curve_rows(occupancy_curves(spark, data_dir)))
 
 
 def sample_day_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +60,5 @@ def same_weekday_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work-day means overall and by month third, weekday, month, week and event."""
-    curves = occupancy_curves(spark, data_dir)
-    snaps = snapshots.daily_snapshots(curves, ingest.clean_meal_sales(spark, data_dir))
-    return profiles.segment_means(snaps, snapshots.workdays(snaps),
-                                  ingest.calendar_by_date(spark, data_dir))
+    snaps = daily_snapshots(spark, data_dir).filter(snapshots.is_workday())
+    return profiles.segment_means(snaps, ingest.calendar_by_date(spark, data_dir))

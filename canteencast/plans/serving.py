@@ -13,10 +13,9 @@ from canteencast.sources import tables
 
 
 def _observed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    series = features.weekday_series(spark, data_dir)
     return serving.append_observations(features.extend_calendar(spark, data_dir),
                                        ingest.latest_head_counts(spark, data_dir),
-                                       seasonal.base_average(series))
+                                       seasonal.base_average(features.weekday_series(spark, data_dir)))
 
 
 def append_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteencast.functions import columns as C
-from canteencast.operators import calendar_features as cf
 from canteencast.operators import linear, model_store, regression
 from canteencast.plans import ingest
 from canteencast.plans.occupancy import daily_snapshots
 from canteencast.session import run_dir, store_dir
 from canteencast.sources import tables
+from canteencast.sources.calendars import with_calendar_flags
 
 FEATURES = ["b", "b2"]
 EXPERIMENT = "people_to_meals"
@@ -20,9 +20,8 @@ EXPERIMENT = "people_to_meals"
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = daily_snapshots(spark, data_dir)
-    calendar = ingest.calendar_by_date(spark, data_dir)
-    flags = cf.date_flags(snaps.filter(C.is_weekday(F.col("date"))), calendar)
-    return regression.training_rows(snaps, flags, tables.load(spark, data_dir, "calendar_days"))
+    flagged = with_calendar_flags(snaps, ingest.calendar_by_date(spark, data_dir), flags=["is_event"])
+    return regression.training_rows(flagged, tables.load(spark, data_dir, "calendar_days"))
 
 
 def _train_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,8 +144,7 @@ def test_differences_by_position(spark):
 def test_quantiles_interpolate(spark):
     rows = [(1, 0, 600, D0 + dt.timedelta(i), float(v)) for i, v in enumerate([1, 2, 4, 10])]
     curves = spark.createDataFrame(rows, "site_id long, weekday int, minute_of_day int, date date, occupancy double")
-    work = curves.select("site_id", "date")
-    q = profiles.intraday_quantiles(curves, work).collect()[0]
+    q = profiles.intraday_quantiles(curves).collect()[0]
     assert _close([q["q10"], q["q25"], q["q75"], q["q90"]], [1.3, 1.75, 5.5, 8.2])
 
 
@@ -168,7 +167,7 @@ def test_month_thirds_and_weeks(spark):
     df = spark.createDataFrame([(1, dt.date(2022, 3, d), 50, 10.0) for d in days],
                                "site_id long, date date, people_1130 long, meals_sold double")
     cal = spark.createDataFrame([], "date date, is_event int")
-    out = profiles.segment_means(df, df.select("site_id", "date"), cal)
+    out = profiles.segment_means(df, cal)
     thirds = {r["value"]: r["days"] for r in out.filter(F.col("dim") == "month_third").collect()}
     assert thirds == {0: 2, 1: 2, 2: 2}
 
