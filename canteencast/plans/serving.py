@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 
 from canteencast.operators import metrics, seasonal, serving
 from canteencast.plans import features, ingest
+from canteencast.operators import calendar_features as cf
 from canteencast.session import run_dir
 from canteencast.sources import tables
+from canteencast.sources.calendars import with_calendar_flags
 
 
 def _observed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.append_observations(features.extend_calendar(spark, data_dir),
-                                       ingest.latest_head_counts(spark, data_dir),
-                                       seasonal.base_average(features.weekday_series(spark, data_dir)))
+    # The series with its seasonal average feeds both the serving table and the
+    # closed-day fill of observations: compute it once (daily grain) and reuse it.
+    based = seasonal.with_base(features.weekday_series(spark, data_dir)).checkpoint()
+    calendar = ingest.calendar_by_date(spark, data_dir)
+    serving_rows = with_calendar_flags(seasonal.fill_closed_days(based), calendar,
+                                       flags=["is_event", "is_holiday_adjacent"])
+    extended = cf.extend_calendar(serving_rows.select("site_id", "date", "log_people", "is_event",
+                                                      "is_holiday_adjacent"), calendar)
+    return serving.append_observations(extended, ingest.latest_head_counts(spark, data_dir),
+                                       based.select("site_id", "date", "base"))
 
 
 def append_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +39,8 @@ def append_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast store with each site's next unobserved date filled by the seasonal-naive
     forecast; the stored table is created when absent and rewritten for touched sites."""
-    extended = features.extend_calendar(spark, data_dir)
-    table = _observed_table(spark, data_dir)
+    table = _observed_table(spark, data_dir).checkpoint()
+    extended = table.drop("observed")
     new_rows = serving.naive_next_forecasts(table, metrics.next_unobserved(table))
     path = f"{run_dir(spark, 'forecasts')}/store"
     serving.write_sites(serving.empty_forecast_store(extended), path)

@@ -244,3 +244,31 @@ def test_attendance_noise_floor(spark):
     sites = spark.createDataFrame([(1, 100), (2, None)], "site_id long, capacity int")
     r = metrics.attendance_noise_floor(snaps, sites).collect()[0]
     assert r["p"] == 0.4 and abs(r["rmse_floor"] - math.sqrt(100 * 0.4 * 0.6)) < 1e-12
+
+
+def test_frame_helpers(spark):
+    from canteencast.operators import frames
+    df = spark.createDataFrame([(1, dt.date(2022, 3, d), float(d)) for d in (1, 10, 11, 21, 22, 31)],
+                               "site_id long, date date, v double")
+    b = {r["date"].day: r["month_third"] for r in frames.period_buckets(df).collect()}
+    assert b == {1: 0, 10: 0, 11: 1, 21: 1, 22: 2, 31: 2}
+    assert frames.filter_weekdays(df, (1, 2, 3)).count() == 4  # 1, 22 March 2022 are Tuesdays; 10, 31 Thursdays
+    assert frames.between_dates(df, "2022-03-10", "2022-03-22").count() == 2
+    assert frames.exclude_dates(df, spark.createDataFrame([(dt.date(2022, 3, 1),)], "d date")).count() == 5
+    lg = frames.undo_log_difference(frames.to_log(df, ["v"]).withColumn("p", F.lit(0.0)), "p", "log_v")
+    assert _close(_col(lg, "level_pred"), [None, 1.0, 10.0, 11.0, 21.0, 22.0])
+    t = spark.createDataFrame([(1, 0, 3.0), (1, 1, 2.0), (1, 2, 2.0)], "site_id long, trial int, loss double")
+    assert [r["trial"] for r in frames.best_trials(t, "loss", ["site_id"]).collect()] == [1]
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    from canteencast.plans import features
+    a = features.seasonal_ewma(spark, data_dir).toPandas()
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = features.seasonal_ewma(spark, data_dir).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    from tests.support import assert_frames_match
+    assert_frames_match(a, b)
