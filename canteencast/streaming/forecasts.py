@@ -34,8 +34,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
                   base: DataFrame, model: DataFrame, holidays: DataFrame, horizon: int = 10) -> None:
     merge_batch(spark, batch, batch_id, f"{root}/state")
     touched = batch.select("site_id").distinct()
-    state = store.read_version(spark, f"{root}/state", store.latest_version(spark, f"{root}/state"))
-    latest = head_counts.state_to_latest(state)
+    current = spark.read.parquet(f"{root}/state").drop("month").join(touched, "site_id", "left_semi")
+    latest = head_counts.state_to_latest(current)
     table = serving.append_observations(extended.join(touched, "site_id", "left_semi"), latest, base)
     flat = table.select("site_id", "date", "log_people", "is_event", "is_holiday_adjacent")
     targets = next_workday_targets(flat, holidays)
@@ -47,8 +47,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
                 .withColumn("meals", F.greatest(F.col("meals"), F.lit(0.0)))
                 .select(*STORE_COLUMNS).checkpoint())
     path = f"{root}/forecasts"
-    current = spark.read.parquet(path).select(*STORE_COLUMNS).join(touched, "site_id", "left_semi")
-    updated = serving.upsert(current, new_rows).checkpoint()
+    stored = spark.read.parquet(path).select(*STORE_COLUMNS).join(touched, "site_id", "left_semi")
+    updated = serving.upsert(stored, new_rows).checkpoint()
     serving.write_sites(updated, path)
 
 

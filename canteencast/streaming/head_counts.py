@@ -1,25 +1,37 @@
 """Manual head counts as a stream: a table of the current observation per site and day.
 
 Each micro-batch is reduced to merge state (winner plus the set of seen observation
-ids per site and day), merged with the previous version and written as a new version
-(see :mod:`canteencast.streaming.store`).  Late rows update their own day.
+ids per site and day).  The stored state is partitioned by month of the observed day;
+a batch reads only the months it touches, merges, and replaces those partitions.  The
+merge is idempotent (latest arrival wins, id sets are unions), so a replayed batch or a
+restart after a partial write leaves the same table, and late rows update their own day.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canteencast.sources import head_counts, schemas
 from canteencast.streaming import store
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str) -> None:
-    """Merge one batch of raw head counts into the versioned state (idempotent)."""
-    batch_state = head_counts.head_count_state(batch)
-    prev = store.latest_version(spark, state_root, below=batch_id)
-    merged = batch_state if prev is None else head_counts.merge_head_count_state(
-        store.read_version(spark, state_root, prev), batch_state)
-    store.write_version(merged, state_root, batch_id)
+def _month(col: str = "obs_date"):
+    return F.date_format(col, "yyyy-MM")
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_path: str) -> None:
+    """Merge one batch of raw head counts into the stored state."""
+    batch_state = head_counts.head_count_state(batch).withColumn("month", _month()).checkpoint()
+    months = sorted(r["month"] for r in batch_state.select("month").distinct().collect())
+    if not months:
+        return
+    merged = batch_state.drop("month")
+    if store.path_exists(spark, state_path):
+        previous = spark.read.parquet(state_path).filter(F.col("month").isin(months)).drop("month")
+        merged = head_counts.merge_head_count_state(previous, merged)
+    (merged.withColumn("month", _month()).checkpoint()
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(state_path))
 
 
 def start(spark: SparkSession, source: str, root: str, glob: str | None = None,
@@ -31,19 +43,20 @@ def start(spark: SparkSession, source: str, root: str, glob: str | None = None,
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    state_root = f"{root}/state"
+    state_path = f"{root}/state"
     query = (reader.parquet(source).writeStream
-             .foreachBatch(lambda df, batch_id: merge_batch(spark, df, batch_id, state_root))
+             .foreachBatch(lambda df, batch_id: merge_batch(spark, df, batch_id, state_path))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
+def state(spark: SparkSession, root: str) -> DataFrame:
+    """The stored merge state (one row per site and day, with the seen ids)."""
+    return spark.read.parquet(f"{root}/state").drop("month")
+
+
 def current(spark: SparkSession, root: str) -> DataFrame:
     """The current table: one row per site and day."""
-    version = store.latest_version(spark, f"{root}/state")
-    if version is None:
-        raise RuntimeError(f"no state below {root}")
-    state = store.read_version(spark, f"{root}/state", version)
-    return head_counts.state_to_latest(state).drop("versions")
+    return head_counts.state_to_latest(state(spark, root)).drop("versions")

@@ -1,9 +1,9 @@
-"""Versioned tables for streaming state.
+"""Storage helpers for streaming state.
 
-Each micro-batch writes a complete new version ``version=<batch_id>`` computed from
-the latest version below it.  A replayed batch recomputes the same version from the
-same predecessor, so replays and restarts neither lose nor double rows, and readers
-always see a complete version.
+Besides a path check, this offers versioned tables: each write is a complete version
+``version=<batch_id>`` computed from the latest version below it, so a replayed batch
+recomputes the same version from the same predecessor.  Large keyed state is instead
+kept in partitions rewritten per batch (see the stream modules).
 """
 
 from __future__ import annotations

@@ -9,7 +9,6 @@ from canteencast.operators.occupancy import occupancy_curves
 from canteencast.sources import flow, head_counts, tables
 from canteencast.streaming import flow as flow_stream
 from canteencast.streaming import head_counts as hc_stream
-from canteencast.streaming import store
 from tests.support import assert_frames_match
 
 
@@ -39,14 +38,15 @@ def test_head_count_stream_equals_batch_with_restart_and_replay(spark, data_dir)
         os.rename(os.path.join(hidden, os.path.basename(p)), p)
     hc_stream.start(spark, src, root, max_files_per_trigger=1)
     # Replaying the last batch leaves the table unchanged.
-    last = store.latest_version(spark, f"{root}/state")
     before = hc_stream.current(spark, root).toPandas()
-    hc_stream.merge_batch(spark, spark.read.schema(raw.schema).parquet(paths[-1]), last, f"{root}/state")
+    hc_stream.merge_batch(spark, spark.read.schema(raw.schema).parquet(paths[-1]), 5, f"{root}/state")
     after = hc_stream.current(spark, root).toPandas()
     expected = head_counts.latest_head_counts(raw).drop("versions").toPandas()
     assert_frames_match(before, expected)
     assert_frames_match(after, expected)
-    assert len(store.list_versions(spark, f"{root}/state")) >= 6
+    versions = head_counts.state_to_latest(hc_stream.state(spark, root)).select("site_id", "obs_date", "versions")
+    want = head_counts.latest_head_counts(raw).select("site_id", "obs_date", "versions")
+    assert_frames_match(versions.toPandas(), want.toPandas())
 
 
 def test_flow_stream_equals_batch_occupancy(spark, data_dir):
