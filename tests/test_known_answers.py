@@ -201,11 +201,12 @@ def test_page_extraction_edges(spark):
         "<span class=\"people-value\">1'200</span>", '<span class="people-value">+5</span>',
         '<span class="people-value">9</span><span class="people-value">8</span>', '<div>nothing</div>',
         '<span class="People-Value">3</span>',
+        "<span id='c' class='x people-value'>11</span>", '<span class="people-value"><b>12</b></span>',
     ]
     df = spark.createDataFrame([(i, 1, _utc(2022, 3, 7), "u", h) for i, h in enumerate(html)],
                                "page_id long, site_id long, fetched_at timestamp, url string, html string")
     got = _col(pages.extract_page_counts(df), "count", "page_id")
-    assert got == [187, 42, 7, None, None, None, None, 9, None, None]
+    assert got == [187, 42, 7, None, None, None, None, 9, None, None, 11, 12]
 
 
 def test_flow_cleaning_rules(spark):
