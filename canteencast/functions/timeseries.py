@@ -18,7 +18,7 @@ import numpy as np
 
 # ----------------------------------------------------------------------------- search
 
-def nelder_mead(f, x0, step: float = 0.2, tol: float = 1e-9, max_iter: int = 3000):
+def nelder_mead(f, x0, step: float = 0.2, tol: float = 1e-10, max_iter: int = 3000, xtol: float = 1e-6):
     """Minimise ``f`` from ``x0``; returns ``(x, f(x), iterations)``."""
     x0 = np.asarray(x0, dtype=float)
     n = x0.size
@@ -31,7 +31,7 @@ def nelder_mead(f, x0, step: float = 0.2, tol: float = 1e-9, max_iter: int = 300
         order = np.argsort(values)
         simplex, values = simplex[order], values[order]
         if abs(values[-1] - values[0]) <= tol * (abs(values[0]) + tol) and \
-                np.max(np.abs(simplex[1:] - simplex[0])) <= 1e-7:
+                np.max(np.abs(simplex[1:] - simplex[0])) <= xtol:
             break
         centroid = simplex[:-1].mean(axis=0)
         worst = simplex[-1]
@@ -110,25 +110,43 @@ def _lag_polys(theta, p, q, big_p, big_q, s):
     return np.convolve(ar, sar), np.convolve(ma, sma)
 
 
-def _css(u: list, ar: np.ndarray, ma: np.ndarray):
+def _css(u, ar: np.ndarray, ma: np.ndarray):
     """Conditional residuals ``e_t = sum a_k u_{t-k} - sum_{k>=1} m_k e_{t-k}`` for
-    ``t >= len(ar) - 1``; earlier residuals are taken as 0."""
+    ``t >= len(ar) - 1``; earlier residuals are taken as 0.  The AR part is a
+    vectorised convolution; only the MA recursion runs step by step."""
+    u = np.asarray(u, dtype=float)
     start = len(ar) - 1
-    a = [(k, float(v)) for k, v in enumerate(ar) if v != 0.0]
-    m = [(k, float(v)) for k, v in enumerate(ma) if k > 0 and v != 0.0]
     n = len(u)
+    v = np.zeros(n)
+    for k, c in enumerate(ar):
+        if c != 0.0 and start < n:
+            v[start:] += c * u[start - k:n - k]
+    m = [(k, float(c)) for k, c in enumerate(ma) if k > 0 and c != 0.0]
+    if not m:
+        tail = v[start:]
+        return v, float(tail @ tail), start
+    vl = v.tolist()
     e = [0.0] * n
     sse = 0.0
     for t in range(start, n):
-        v = 0.0
-        for k, c in a:
-            v += c * u[t - k]
+        x = vl[t]
         for k, c in m:
-            if t - k >= 0:
-                v -= c * e[t - k]
-        e[t] = v
-        sse += v * v
-    return e, sse, start
+            if t >= k:
+                x -= c * e[t - k]
+        e[t] = x
+        sse += x * x
+    return np.asarray(e), sse, start
+
+
+def _fit_ar_by_least_squares(w: np.ndarray, p: int):
+    """Conditional least squares of a pure AR(p) with a constant is ordinary least
+    squares of ``w_t`` on ``1, w_{t-1}, ..., w_{t-p}``; returns (const, phi)."""
+    t = np.arange(p, len(w))
+    x = np.column_stack([np.ones(len(t))] + [w[t - k] for k in range(1, p + 1)])
+    beta = np.linalg.lstsq(x, w[t], rcond=None)[0]
+    phi = beta[1:]
+    denom = 1.0 - phi.sum()
+    return (beta[0] / denom if abs(denom) > 1e-12 else 0.0), phi
 
 
 def fit_sarimax(y: np.ndarray, exog: np.ndarray | None, order=(1, 0, 1), seasonal_order=(0, 1, 1, 5),
@@ -140,6 +158,8 @@ def fit_sarimax(y: np.ndarray, exog: np.ndarray | None, order=(1, 0, 1), seasona
     big_p, big_d, big_q, s = seasonal_order
     y = np.asarray(y, dtype=float)
     x = np.zeros((len(y), 0)) if exog is None else np.asarray(exog, dtype=float).reshape(len(y), -1)
+    if not (np.all(np.isfinite(y)) and np.all(np.isfinite(x))):
+        raise ValueError("series holds missing or infinite values")
     dpoly = difference_poly(d, big_d, s)
     w = apply_difference(y, dpoly)
     z = apply_difference(x, dpoly)
@@ -164,8 +184,18 @@ def fit_sarimax(y: np.ndarray, exog: np.ndarray | None, order=(1, 0, 1), seasona
         return sse
 
     x0 = np.concatenate([beta0[active], np.zeros(n_arma)]) if start is None else np.asarray(start, float)
-    theta, sse, iters = nelder_mead(objective, x0, step=0.1, max_iter=400 * (len(x0) + 1))
-    theta, sse, iters2 = nelder_mead(objective, theta, step=0.02, max_iter=400 * (len(x0) + 1))
+    budget = 200 * (len(x0) + 1)
+    pure_ar = q == 0 and big_p == 0 and big_q == 0 and x.shape[1] == 0 and p > 0
+    if pure_ar:
+        # Exact conditional least squares in closed form; |phi| < 1 is not enforced by
+        # OLS, so keep the search path when the estimate leaves the transform's range.
+        const, phi = _fit_ar_by_least_squares(w, p)
+        if np.all(np.abs(phi) < 0.999):
+            x0 = np.concatenate([[const] if active[0] else [], np.arctanh(phi)])
+    theta, sse, iters = nelder_mead(objective, x0, step=0.02 if pure_ar else 0.1, max_iter=budget)
+    iters2 = 0
+    if not pure_ar:
+        theta, sse, iters2 = nelder_mead(objective, theta, step=0.02, max_iter=budget // 2)
     beta, arma = unpack(theta)
     ar, ma = _lag_polys(arma, p, q, big_p, big_q, s)
     e, sse, e_start = _css(list(w - design @ beta), ar, ma)
@@ -182,7 +212,7 @@ def fit_sarimax(y: np.ndarray, exog: np.ndarray | None, order=(1, 0, 1), seasona
     values = list(beta) + list(np.tanh(arma))
     return SarimaxFit(order=order, seasonal_order=seasonal_order, params=dict(zip(names, values)), sse=sse,
                       n_eff=n_eff, aic=aic, residuals=resid, fitted=y - resid,
-                      converged=iters < 400 * (len(x0) + 1) - 1 or iters2 < 400 * (len(x0) + 1) - 1,
+                      converged=iters < budget - 1 and iters2 < budget // 2 - 1,
                       state={"theta": theta, "beta": beta, "ar": ar, "ma": ma, "dpoly": dpoly, "w": w,
                              "e": np.asarray(e), "y": y, "x": x})
 
@@ -311,6 +341,11 @@ def _loess(y: np.ndarray, weights: np.ndarray, x_eval: np.ndarray, window: int,
     u = np.clip(dist / h[:, None], 0.0, 1.0)
     w = (1 - u ** 3) ** 3 * weights[idx]
     sw = w.sum(axis=1)
+    if not np.all(sw > 0):
+        # Where robustness weights zero a whole window, fall back to the plain kernel.
+        plain = (1 - u ** 3) ** 3
+        w = np.where((sw > 0)[:, None], w, plain)
+        sw = w.sum(axis=1)
     out = np.full(len(x_eval), np.nan)
     ok = sw > 0
     yw = (w * y[idx]).sum(axis=1)

@@ -30,6 +30,14 @@ BACKTEST_ORDER = ((0, 0, 1), (0, 1, 1, 5))
 STL_SPANS = [7, 13, 23, 33]
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows by the group keys into about twice as many partitions as the
+    cluster has cores.  Grouped fits are small in bytes but costly in CPU; an explicit
+    repartition keeps adaptive execution from coalescing many groups into one task, and
+    the following grouping reuses this partitioning without another shuffle."""
+    return df.repartition(max(2 * df.sparkSession.sparkContext.defaultParallelism, 1), *keys)
+
+
 def _schema(*fields) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
@@ -67,7 +75,7 @@ def stl_decompose(series: DataFrame, value: str = "filled_people", spans: list[i
         return out.assign(trend=r["trend"], seasonal=r["seasonal"], remainder=r["remainder"], weight=r["weights"],
                           adjusted=y - r["seasonal"])
 
-    return rows.groupBy("site_id", "seasonal_span").applyInPandas(per_group, schema)
+    return spread(rows, "site_id", "seasonal_span").groupBy("site_id", "seasonal_span").applyInPandas(per_group, schema)
 
 
 # ----------------------------------------------------------------------------- Holt-Winters
@@ -101,7 +109,7 @@ def holt_winters(series: DataFrame, value: str = "filled_people", period: int =
         return out.assign(site_id=site, seasonal=kind, alpha=r["alpha"], beta=r["beta"], gamma=r["gamma"])[
             [f.name for f in schema.fields]]
 
-    return rows.groupBy("site_id", "seasonal").applyInPandas(per_group, schema)
+    return spread(rows, "site_id", "seasonal").groupBy("site_id", "seasonal").applyInPandas(per_group, schema)
 
 
 # ----------------------------------------------------------------------------- SARIMAX
@@ -132,7 +140,7 @@ def fit_sarimax(series: DataFrame, value: str = "log_people", exog: list[str] |
         return out.assign(fitted=fit.fitted, residual=fit.residuals, aic=fit.aic,
                           param_names=[names] * len(out), param_values=[list(fit.params.values())] * len(out))
 
-    fitted = rows.groupBy("site_id").applyInPandas(per_site, FIT_SCHEMA)
+    fitted = spread(rows, "site_id").groupBy("site_id").applyInPandas(per_site, FIT_SCHEMA)
     return fitted.select("site_id", "date", "y", "fitted", "residual", "aic",
                          F.map_from_arrays("param_names", "param_values").alias("params"))
 
@@ -168,7 +176,7 @@ def forecast_sarimax(extended: DataFrame, value: str = "log_people", exog: list[
                              "step": np.arange(1, len(future) + 1, dtype="int32"), "log_people": pred,
                              "people": np.exp(pred)})
 
-    return rows.groupBy("site_id").applyInPandas(per_site, schema)
+    return spread(rows, "site_id").groupBy("site_id").applyInPandas(per_site, schema)
 
 
 def origin_blocks(rows: DataFrame, start: int, block: int, stop: int | None = None) -> DataFrame:
@@ -194,7 +202,7 @@ BACKTEST_SCHEMA = _schema(("site_id", T.LongType()), ("date", T.DateType()), ("p
 
 
 def sarimax_backtest(series: DataFrame, value: str = "log_people", level: str = "filled_people",
-                     exog: list[str] | None = None, start: int = 150, stop: int | None = None, block: int = 25,
+                     exog: list[str] | None = None, start: int = 150, stop: int | None = None, block: int = 10,
                      order=BACKTEST_ORDER[0], seasonal_order=BACKTEST_ORDER[1]) -> DataFrame:
     """Walk-forward: at each origin ``i >= start`` refit on rows ``< i`` and forecast row
     ``i`` from its calendar flags.  One row per site and origin."""
@@ -223,7 +231,7 @@ def sarimax_backtest(series: DataFrame, value: str = "log_people", level: str =
                         if math.isfinite(pred) else math.nan))
         return pd.DataFrame(out, columns=[f.name for f in BACKTEST_SCHEMA.fields]).astype({"pos": "int32"})
 
-    return tagged.groupBy("site_id", "block").applyInPandas(per_block, BACKTEST_SCHEMA)
+    return spread(tagged, "site_id", "block").groupBy("site_id", "block").applyInPandas(per_block, BACKTEST_SCHEMA)
 
 
 def order_grid(period: int = 5) -> list[tuple]:
@@ -268,7 +276,7 @@ def search_orders(series: DataFrame, value: str = "log_people", exog: list[str]
         return pd.DataFrame(out, columns=[f.name for f in schema.fields]).astype(
             {c: "int32" for c in ["p", "d", "q", "sp", "sd", "sq", "n_resid"]})
 
-    fits = rows.groupBy("site_id", "d", "sd").applyInPandas(per_pair, schema)
+    fits = spread(rows, "site_id", "d", "sd").groupBy("site_id", "d", "sd").applyInPandas(per_pair, schema)
     rank = Window.partitionBy("site_id", "d", "sd").orderBy(F.col("aic").asc_nulls_last(), "p", "q", "sp", "sq")
     return fits.withColumn("best_in_pair", F.row_number().over(rank) == 1)
 
@@ -324,7 +332,7 @@ PRED_SCHEMA = _schema(("site_id", T.LongType()), ("date", T.DateType()), ("pos",
 
 
 def stl_regression_forecast(series: DataFrame, value: str = "filled_people", start: int = 150,
-                            block: int = 25, seasonal: int = 13, alpha: float = 1.0, l1_ratio: float = 0.5,
+                            block: int = 10, seasonal: int = 13, alpha: float = 1.0, l1_ratio: float = 0.5,
                             first_row: int = 10, period: int = 5) -> DataFrame:
     """Per origin: robust STL of the prefix, last week's season reused for the origin,
     elastic net on rolling features of the seasonally adjusted series (rolling mean,
@@ -357,10 +365,10 @@ def stl_regression_forecast(series: DataFrame, value: str = "filled_people", sta
             out.append((pdf["site_id"].iloc[0], dates[i], i, y[i], pred))
         return pd.DataFrame(out, columns=[f.name for f in PRED_SCHEMA.fields]).astype({"pos": "int32"})
 
-    return tagged.groupBy("site_id", "block").applyInPandas(per_block, PRED_SCHEMA)
+    return spread(tagged, "site_id", "block").groupBy("site_id", "block").applyInPandas(per_block, PRED_SCHEMA)
 
 
-def stl_arima_forecast(series: DataFrame, value: str = "filled_people", start: int = 150, block: int = 25,
+def stl_arima_forecast(series: DataFrame, value: str = "filled_people", start: int = 150, block: int = 10,
                        seasonal: int = 13, period: int = 5) -> DataFrame:
     """Per origin: robust STL of the prefix, ARIMA(1,1,0) with drift on the seasonally
     adjusted prefix, one step ahead, plus last week's season."""
@@ -386,7 +394,7 @@ def stl_arima_forecast(series: DataFrame, value: str = "filled_people", start: i
             out.append((pdf["site_id"].iloc[0], dates[i], i, y[i], pred))
         return pd.DataFrame(out, columns=[f.name for f in PRED_SCHEMA.fields]).astype({"pos": "int32"})
 
-    return tagged.groupBy("site_id", "block").applyInPandas(per_block, PRED_SCHEMA)
+    return spread(tagged, "site_id", "block").groupBy("site_id", "block").applyInPandas(per_block, PRED_SCHEMA)
 
 
 def flag_outliers(sarimax_fit: DataFrame, stl_parts: DataFrame, residual_below: float = -0.25,

@@ -182,7 +182,10 @@ def tune(train_rows: DataFrame, splits: DataFrame, trials: int = 300,
     test_m = linear.moments(rows.filter(F.col("role") == "test"), keys, ["b", "b2"], "meals_sold")
     grid = F.array(*[F.struct(F.lit(t).alias("trial"), F.lit(a).alias("alpha"), F.lit(l).alias("l1_ratio"))
                      for t, a, l in trial_grid(trials, log_alpha)])
-    per_trial = train_m.select("*", F.inline(grid)).repartition("site_id")
+    per_trial = train_m.select("*", F.inline(grid))
+    # Solving is CPU-bound on a few bytes per row: spread the trials over all cores.
+    per_trial = per_trial.repartition(max(2 * per_trial.sparkSession.sparkContext.defaultParallelism, 1),
+                                      "site_id", "seed")
     fits = linear.fit_elastic_net(per_trial, [*keys, "trial"], 2, F.col("alpha"), F.col("l1_ratio"))
     t = test_m.select(*keys, F.col("n").alias("tn"), F.col("sy").alias("tsy"), F.col("syy").alias("tsyy"),
                       F.col("sx").alias("tsx"), F.col("sxx").alias("tsxx"), F.col("sxy").alias("tsxy"))
