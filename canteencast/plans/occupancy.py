@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from canteencast.operators import coverage, profiles, snapshots
 from canteencast.operators import occupancy as occ
-from canteencast.operators import profiles, snapshots
 from canteencast.plans import ingest
 from canteencast.sources import tables
 
@@ -62,3 +62,10 @@ def segment_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work-day means overall and by month third, weekday, month, week and event."""
     snaps = daily_snapshots(spark, data_dir).filter(snapshots.is_workday())
     return profiles.segment_means(snaps, ingest.calendar_by_date(spark, data_dir))
+
+
+def occupancy_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor-days whose reporting grid has intervals that were never delivered."""
+    return coverage.occupancy_gaps(ingest.clean_flow_counts(spark, data_dir),
+                                   tables.load(spark, data_dir, "door_sensors"),
+                                   tables.load(spark, data_dir, "sites"))

@@ -23,6 +23,7 @@ DEPENDS = {
     "occupancy_curves": ["clean_flow_counts"],
     "smoothed_flow": ["occupancy_curves"],
     "daily_totals": ["occupancy_curves"],
+    "occupancy_gaps": ["clean_flow_counts"],
     "daily_snapshots": ["occupancy_curves", "clean_meal_sales"],
     "classify_days": ["daily_snapshots"],
     "workdays": ["classify_days"],
