@@ -179,19 +179,21 @@ def forecast_sarimax(extended: DataFrame, value: str = "log_people", exog: list[
     return spread(rows, "site_id").groupBy("site_id").applyInPandas(per_site, schema)
 
 
-def origin_blocks(rows: DataFrame, start: int, block: int, stop: int | None = None) -> DataFrame:
+def origin_blocks(rows: DataFrame, start: int, block: int, stop: int | None = None,
+                  lookahead: int = 0) -> DataFrame:
     """Tag each numbered row with every origin block whose fits need it.
 
     Block ``b`` holds origins ``start + b*block .. start + (b+1)*block - 1`` (capped by
     ``stop`` and the series length) and needs all rows before its last origin, plus
-    the origin rows themselves.  Rows are replicated by ``explode``, at most once per
-    block, so the fan-out is ``series length / block``.
+    the origin rows themselves and, with ``lookahead = h``, the ``h`` rows after each
+    origin that multi-step forecasts are scored on.  Rows are replicated by
+    ``explode``, at most once per block, so the fan-out is ``series length / block``.
     """
     end = F.col("n") if stop is None else F.least(F.col("n"), F.lit(stop))
     n_blocks = F.greatest(F.ceil((end - start) / float(block)), F.lit(0)).cast("int")
-    first = F.greatest(F.floor((F.col("pos") - start) / float(block)), F.lit(0)).cast("int")
+    first = F.greatest(F.floor((F.col("pos") - lookahead - start) / float(block)), F.lit(0)).cast("int")
     return (rows.withColumn("_nb", n_blocks).filter(F.col("_nb") > 0)
-            .filter(F.col("pos") < end)
+            .filter(F.col("pos") < end + lookahead)
             .withColumn("block", F.explode(F.sequence(F.least(first, F.col("_nb") - 1), F.col("_nb") - 1)))
             .drop("_nb"))
 
@@ -234,6 +236,56 @@ def sarimax_backtest(series: DataFrame, value: str = "log_people", level: str =
     return spread(tagged, "site_id", "block").groupBy("site_id", "block").applyInPandas(per_block, BACKTEST_SCHEMA)
 
 
+HORIZON_SCHEMA = _schema(("site_id", T.LongType()), ("origin_date", T.DateType()), ("date", T.DateType()),
+                         ("step", T.IntegerType()), ("actual_log", T.DoubleType()), ("pred_log", T.DoubleType()),
+                         ("actual", T.DoubleType()), ("pred", T.DoubleType()), ("naive", T.DoubleType()))
+
+
+def horizon_backtest(series: DataFrame, value: str = "log_people", level: str = "filled_people",
+                     exog: list[str] | None = None, start: int = 150, horizon: int = 5, block: int = 10,
+                     period: int = 5, order=SERVING_ORDER[0], seasonal_order=SERVING_ORDER[1]) -> DataFrame:
+    """Multi-step walk-forward: at each origin ``i >= start`` refit on rows ``< i`` and
+    forecast rows ``i .. i + horizon - 1`` from their known calendar flags.
+
+    One row per site, origin and step (1-based) whose target row exists.  ``naive`` is
+    the same-weekday value one season before the target, taken from rows before the
+    origin (``step <= period``) so it is a fair forecast made at the same origin;
+    beyond one season it is NULL.  Each origin costs one fit, whatever the horizon.
+    """
+    exog = EXOG if exog is None else exog
+    rows = numbered(series.select("site_id", "date", F.col(value).alias("yl"), F.col(level).alias("ylev"),
+                                  *[F.col(c).cast("double").alias(c) for c in exog]), "yl")
+    tagged = origin_blocks(rows, start, block, lookahead=horizon - 1)
+
+    def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos").reset_index(drop=True)
+        b = int(pdf["block"].iloc[0])
+        n = int(pdf["n"].iloc[0])
+        origins = range(start + b * block, min(start + (b + 1) * block, n))
+        y = pdf["yl"].to_numpy(float)
+        lev = pdf["ylev"].to_numpy(float)
+        x = pdf[exog].to_numpy(float) if exog else None
+        site, dates = pdf["site_id"].iloc[0], pdf["date"].to_numpy()
+        out, warm = [], None
+        for i in origins:
+            steps = min(horizon, n - i)
+            try:
+                fit = ts.fit_sarimax(y[:i], x[:i] if exog else None, order, seasonal_order, start=warm)
+                warm = fit.state["theta"]
+                preds = ts.forecast_sarimax(fit, x[i:i + steps] if exog else None, steps)
+            except ValueError:
+                preds = np.full(steps, np.nan)
+            for k in range(1, steps + 1):
+                j = i + k - 1
+                pred = float(preds[k - 1])
+                naive = float(lev[j - period]) if k <= period and j - period >= 0 else math.nan
+                out.append((site, dates[i], dates[j], k, y[j], pred, lev[j],
+                            math.exp(pred) if math.isfinite(pred) else math.nan, naive))
+        return pd.DataFrame(out, columns=[f.name for f in HORIZON_SCHEMA.fields]).astype({"step": "int32"})
+
+    return spread(tagged, "site_id", "block").groupBy("site_id", "block").applyInPandas(per_block, HORIZON_SCHEMA)
+
+
 def order_grid(period: int = 5) -> list[tuple]:
     """The 96 candidate orders: p, d, q, P, Q in {0, 1} and D in {0, 1, 2}."""
     return [((p, d, q), (sp, sd, sq, period))

@@ -10,7 +10,7 @@ import pytest
 from canteencast.functions import stats, timeseries as ts
 from canteencast.functions.linear_models import elastic_net_cd
 from canteencast.operators import diagnostics as diag
-from canteencast.operators import regression
+from canteencast.operators import forecasting, regression
 from canteencast.plans import diagnostics, features, training
 
 
@@ -302,3 +302,28 @@ def test_present_values_renumber(spark):
     df = spark.createDataFrame([(1, pd.Timestamp("2022-03-07").date(), None), (1, pd.Timestamp("2022-03-08").date(), 2.0)],
                                "site_id long, date date, log_people double")
     assert [r["pos"] for r in diag.present_values(df).collect()] == [0]
+
+
+def test_horizon_backtest_matches_a_direct_loop(spark):
+    rng = np.random.default_rng(3)
+    n, start, horizon = 45, 30, 3
+    y = np.zeros(n)
+    for t in range(1, n):
+        y[t] = 0.6 * y[t - 1] + rng.normal(0, 0.1)
+    y += 4.0
+    dates = pd.bdate_range("2022-01-03", periods=n).date
+    series = spark.createDataFrame(pd.DataFrame({"site_id": 1, "date": dates, "log_people": y,
+                                                 "filled_people": np.exp(y)}))
+    got = forecasting.horizon_backtest(series, exog=[], start=start, horizon=horizon, block=4,
+                                       order=(1, 0, 0), seasonal_order=(0, 0, 0, 5)).toPandas()
+    assert len(got) == sum(min(horizon, n - i) for i in range(start, n))
+    got = got.set_index(["origin_date", "step"]).sort_index()
+    for i in range(start, n):
+        steps = min(horizon, n - i)
+        preds = ts.forecast_sarimax(ts.fit_sarimax(y[:i], None, (1, 0, 0), (0, 0, 0, 5)), None, steps)
+        for k in range(1, steps + 1):
+            row = got.loc[(dates[i], k)]
+            assert row["date"] == dates[i + k - 1]
+            assert abs(row["pred_log"] - preds[k - 1]) < 1e-6
+            assert abs(row["actual_log"] - y[i + k - 1]) < 1e-12
+            assert abs(row["naive"] - np.exp(y[i + k - 1 - 5])) < 1e-9
