@@ -75,10 +75,11 @@ def polynomial_features(encoded: DataFrame) -> DataFrame:
                         "split")
 
 
-def meal_features(rows: DataFrame, part: list[str], train: Column) -> DataFrame:
-    """Features of the people-to-meals model: ``b`` = z-scored 11:30 count and ``b2`` =
-    its square z-scored again, both with the train statistics of ``part``."""
-    first = rows.withColumn("b", zscore("people_1130", part, train, "b"))
+def meal_features(rows: DataFrame, part: list[str], train: Column, people: str = "people_1130") -> DataFrame:
+    """Features of the people-to-meals model: ``b`` = z-scored head count (11:30 by
+    default; 10:00 for the same-day model) and ``b2`` = its square z-scored again, both
+    with the train statistics of ``part``."""
+    first = rows.withColumn("b", zscore(people, part, train, "b"))
     return first.withColumn("_bb", F.col("b") * F.col("b")).withColumn("b2", zscore("_bb", part, train, "b2")).drop("_bb")
 
 
@@ -115,10 +116,10 @@ def holdout_splits(train_rows: DataFrame, seeds: list[int] | None = None, test_s
                          F.when(F.col("_r") <= n_test, F.lit("test")).otherwise(F.lit("train")).alias("role"))
 
 
-def split_rows(train_rows: DataFrame, splits: DataFrame) -> DataFrame:
+def split_rows(train_rows: DataFrame, splits: DataFrame, people: str = "people_1130") -> DataFrame:
     """Training rows per seed with their role and split-local features."""
-    rows = splits.join(train_rows.select("site_id", "date", "people_1130", "meals_sold"), ["site_id", "date"])
-    return meal_features(rows, ["site_id", "seed"], F.col("role") == "train")
+    rows = splits.join(train_rows.select("site_id", "date", people, "meals_sold"), ["site_id", "date"])
+    return meal_features(rows, ["site_id", "seed"], F.col("role") == "train", people)
 
 
 def error_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
@@ -128,7 +129,7 @@ def error_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def validate_splits(train_rows: DataFrame, splits: DataFrame, alpha: float = 1.0,
-                    l1_ratio: float = 0.5) -> tuple[DataFrame, DataFrame]:
+                    l1_ratio: float = 0.5, people: str = "people_1130") -> tuple[DataFrame, DataFrame]:
     """Fit every split on its train rows and score its test and train rows.
 
     Returns ``(summary, fits)``: per site the seed-averaged test and train RMSE/MAE
@@ -136,7 +137,7 @@ def validate_splits(train_rows: DataFrame, splits: DataFrame, alpha: float = 1.0
     small to leave train rows has 0 and NULL errors), and per ``(site_id, seed)`` the
     fitted coefficients.
     """
-    rows = split_rows(train_rows, splits)
+    rows = split_rows(train_rows, splits, people)
     fits = fit_people_to_meals(rows.filter(F.col("role") == "train"), ["site_id", "seed"], alpha, l1_ratio)
     scored = linear.predict(rows, fits, ["site_id", "seed"], ["b", "b2"])
     per_split = error_metrics(scored, ["site_id", "seed", "role"])
@@ -169,14 +170,14 @@ def trial_grid(trials: int = 300, log_alpha: tuple[float, float] = (-3.0, 3.0))
 
 
 def tune(train_rows: DataFrame, splits: DataFrame, trials: int = 300,
-         log_alpha: tuple[float, float] = (-3.0, 3.0)) -> DataFrame:
+         log_alpha: tuple[float, float] = (-3.0, 3.0), people: str = "people_1130") -> DataFrame:
     """Mean test RMSE over the splits for every trial, per site; ``best`` marks the lowest
     loss (ties to the smaller trial number).
 
     Each split is reduced to the moments of its train rows (to fit) and of its test rows
     (to score), so a trial costs a tiny solve, independent of the number of rows.
     """
-    rows = split_rows(train_rows, splits)
+    rows = split_rows(train_rows, splits, people)
     keys = ["site_id", "seed"]
     train_m = linear.moments(rows.filter(F.col("role") == "train"), keys, ["b", "b2"], "meals_sold")
     test_m = linear.moments(rows.filter(F.col("role") == "test"), keys, ["b", "b2"], "meals_sold")

@@ -120,6 +120,14 @@ def tune_people_to_meals(spark: SparkSession, data_dir: str, trials: int = 300)
     return result
 
 
+def tune_same_day_meals(spark: SparkSession, data_dir: str, trials: int = 500) -> DataFrame:
+    """Same-day meals model: meals from the 10:00 count of the same day (degree two),
+    penalty strength searched over ln(alpha) in [-5, 5] and the mix over [0, 1] with
+    500 trials, each scored by the mean test RMSE over the ten holdout splits."""
+    train = _train_only(spark, data_dir)
+    return regression.tune(train, regression.holdout_splits(train), trials, (-5.0, 5.0), people="people_1000")
+
+
 def fit_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised 12:20-on-10:00 regression per site and weekday."""
     return regression.fit_by_weekday(daily_snapshots(spark, data_dir))

@@ -327,3 +327,13 @@ def test_horizon_backtest_matches_a_direct_loop(spark):
             assert abs(row["pred_log"] - preds[k - 1]) < 1e-6
             assert abs(row["actual_log"] - y[i + k - 1]) < 1e-12
             assert abs(row["naive"] - np.exp(y[i + k - 1 - 5])) < 1e-9
+
+
+def test_same_day_tuning_scores_match_row_level_validation(spark, train_rows):
+    splits = regression.holdout_splits(train_rows)
+    trials = regression.tune(train_rows, splits, trials=3, log_alpha=(-5.0, 5.0), people="people_1000").toPandas()
+    for _, t in trials.iterrows():
+        summary, _ = regression.validate_splits(train_rows, splits, t["alpha"], t["l1_ratio"], people="people_1000")
+        want = summary.toPandas().set_index("site_id")["test_rmse"]
+        if want.notna().get(t["site_id"], False):
+            assert abs(t["loss"] - want[t["site_id"]]) < 1e-6 * max(1.0, want[t["site_id"]])
