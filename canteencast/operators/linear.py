@@ -127,3 +127,39 @@ def predict(df: DataFrame, fits: DataFrame, keys: list[str], features: list[str]
     for j, c in enumerate(features):
         pred = pred + F.col("coef")[j] * F.col(c)
     return joined.withColumn(out, pred).drop("intercept", "coef")
+
+
+def moment_sse(fits: DataFrame, test_mom: DataFrame, keys: list[str], fit_keys: list[str], p: int) -> DataFrame:
+    """Squared error of each fit over the rows summarised by ``test_mom`` (joined on
+    ``keys``), from their moments alone:
+    ``sum (y - c0 - c.x)^2 = syy - 2 (c0 sy + c.sxy) + n c0^2 + 2 c0 c.sx + c' Sxx c``.
+
+    Returns ``fit_keys``, ``alpha``, ``l1_ratio``, the test row count ``n`` and ``sse``,
+    so scoring many fits never goes back to the rows.
+    """
+    joined = (fits.select(*fit_keys, "alpha", "l1_ratio", "intercept", "coef")
+              .join(test_mom.select(*keys, "n", "sy", "syy", "sx", "sxx", "sxy"), keys))
+    key_fields = [f for f in joined.schema.fields if f.name in fit_keys]
+    schema = T.StructType([*key_fields, T.StructField("alpha", T.DoubleType()),
+                           T.StructField("l1_ratio", T.DoubleType()), T.StructField("n", T.LongType()),
+                           T.StructField("sse", T.DoubleType())])
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            n = pdf["n"].to_numpy(dtype=float)
+            c0 = pdf["intercept"].to_numpy(dtype=float)
+            c = np.stack(pdf["coef"].to_numpy()).astype(float).reshape(-1, p)
+            sx = np.stack(pdf["sx"].to_numpy()).astype(float).reshape(-1, p)
+            sxx = np.stack(pdf["sxx"].to_numpy()).astype(float).reshape(-1, p, p)
+            sxy = np.stack(pdf["sxy"].to_numpy()).astype(float).reshape(-1, p)
+            sse = (pdf["syy"].to_numpy(dtype=float) - 2 * (c0 * pdf["sy"].to_numpy(dtype=float)
+                                                           + np.einsum("kj,kj->k", c, sxy))
+                   + n * c0 * c0 + 2 * c0 * np.einsum("kj,kj->k", c, sx) + np.einsum("kj,kjl,kl->k", c, sxx, c))
+            out = pdf[fit_keys + ["alpha", "l1_ratio"]].copy()
+            out["n"] = pdf["n"].astype("int64")
+            out["sse"] = np.maximum(sse, 0.0)
+            yield out
+
+    return joined.mapInPandas(score, schema)

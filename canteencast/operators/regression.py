@@ -302,3 +302,77 @@ def predict_meals(df: DataFrame, model: DataFrame, people: str, out: str = "meal
     b2 = F.when(F.col("s2") != 0, (b * b - F.col("m2")) / F.col("s2"))
     pred = F.col("intercept") + F.col("c_b") * b + F.col("c_b2") * b2
     return joined.withColumn(out, pred).drop("m1", "s1", "m2", "s2", "intercept", "c_b", "c_b2")
+
+
+#: Calendar days back whose 12:20 count and drop from 10:00 feed the one-weekday model.
+ONE_WEEKDAY_LAGS = [1, 2, 3, 4, 5, 6, 7, 14, 21]
+
+
+def one_weekday_features(lags: list[int] | None = None) -> list[str]:
+    """Feature names of the one-weekday model: the 10:00 count, then the 12:20 count and
+    the relative drop from 10:00 to 12:20 on each lag day."""
+    lags = ONE_WEEKDAY_LAGS if lags is None else lags
+    return (["people_1000"] + [f"people_1220_{k}d_ago" for k in lags]
+            + [f"drop_1220_{k}d_ago" for k in lags])
+
+
+def one_weekday_rows(snapshots: DataFrame, lags: list[int] | None = None, threshold: float = 25) -> DataFrame:
+    """Work-day rows (12:20 count above ``threshold``, Monday to Friday) with the 12:20
+    label, the weekday and every feature present.
+
+    A lag value is the snapshot exactly k calendar days earlier, weekends included;
+    a day without a snapshot gives NULL, and rows with any NULL feature are dropped.
+    The range windows run over one site's daily rows, bounded by the calendar.
+    """
+    lags = ONE_WEEKDAY_LAGS if lags is None else lags
+    by_day = Window.partitionBy("site_id").orderBy(F.unix_date("date"))
+    lagged = snapshots.select(
+        "site_id", "date", "people_1000", "people_1220",
+        *[F.max("people_1220").over(by_day.rangeBetween(-k, -k)).alias(f"people_1220_{k}d_ago") for k in lags],
+        *[F.max("drop_1220").over(by_day.rangeBetween(-k, -k)).alias(f"drop_1220_{k}d_ago") for k in lags])
+    complete = F.lit(True)
+    for c in one_weekday_features(lags):
+        complete = complete & F.col(c).isNotNull()
+    return (lagged.filter(C.is_weekday(F.col("date")) & (F.col("people_1220") > threshold) & complete)
+            .withColumn("weekday", C.weekday(F.col("date")).cast("int")))
+
+
+def _standardised(col: str, part: list[str], train: Column) -> Column:
+    """``(x - mean) / sd`` with the train rows' mean and population deviation per
+    ``part``; a constant feature is only centred (its scale is taken as 1)."""
+    w = Window.partitionBy(*part)
+    x = F.col(col).cast("double")
+    sd = F.stddev_pop(F.when(train, x)).over(w)
+    return ((x - F.avg(F.when(train, x)).over(w)) / F.when(sd > 0, sd).otherwise(F.lit(1.0))).alias(col)
+
+
+def tune_one_weekday(rows: DataFrame, trials: int = 1000, log_alpha: tuple[float, float] = (-3.0, 2.0),
+                     seed: int = 0, lags: list[int] | None = None) -> DataFrame:
+    """Elastic net of the 12:20 count on the one-weekday features, one model per site
+    and weekday, on one seeded 75/25 split; every trial's test RMSE, ``best`` marking
+    the lowest (ties to the smaller trial number).
+
+    Features are standardised with each group's train statistics.  Train and test rows
+    are reduced to moments once; each trial is a small solve on the train moments and
+    is scored on the test moments, so 1000 trials make no extra pass over the rows.
+    """
+    features = one_weekday_features(lags)
+    part = ["site_id", "weekday"]
+    splits = holdout_splits(rows, seeds=[seed]).drop("seed")
+    keyed = splits.join(rows, ["site_id", "date"])
+    train = F.col("role") == "train"
+    scaled = keyed.select(*part, "role", "people_1220", *[_standardised(c, part, train) for c in features])
+    train_m = linear.moments(scaled.filter(train), part, features, "people_1220")
+    test_m = linear.moments(scaled.filter(~train), part, features, "people_1220")
+    grid = F.array(*[F.struct(F.lit(t).alias("trial"), F.lit(a).alias("alpha"), F.lit(l).alias("l1_ratio"))
+                     for t, a, l in trial_grid(trials, log_alpha)])
+    per_trial = train_m.select("*", F.inline(grid))
+    # Solving is CPU-bound on a few bytes per row: spread the trials over all cores.
+    per_trial = per_trial.repartition(max(2 * per_trial.sparkSession.sparkContext.defaultParallelism, 1), *part)
+    fit_keys = [*part, "trial"]
+    fits = linear.fit_elastic_net(per_trial, fit_keys, len(features), F.col("alpha"), F.col("l1_ratio"))
+    scored = linear.moment_sse(fits, test_m, part, fit_keys, len(features))
+    rank = Window.partitionBy(*part).orderBy(F.col("loss").asc_nulls_last(), "trial")
+    return (scored.select(*part, F.col("trial").cast("int").alias("trial"), "alpha", "l1_ratio",
+                          F.col("n").alias("test_rows"), F.sqrt(F.col("sse") / F.col("n")).alias("loss"))
+            .withColumn("best", F.row_number().over(rank) == 1))

@@ -128,6 +128,14 @@ def tune_same_day_meals(spark: SparkSession, data_dir: str, trials: int = 500) -
     return regression.tune(train, regression.holdout_splits(train), trials, (-5.0, 5.0), people="people_1000")
 
 
+def tune_one_weekday(spark: SparkSession, data_dir: str, trials: int = 1000) -> DataFrame:
+    """One-weekday model: the 12:20 count from the 10:00 count and the 12:20 counts and
+    drops 1-7, 14 and 21 calendar days earlier, one elastic net per site and weekday,
+    ln(alpha) searched over [-3, 2] and the mix over [0, 1] with 1000 trials, each
+    scored by the test RMSE of one seeded 75/25 split."""
+    return regression.tune_one_weekday(regression.one_weekday_rows(daily_snapshots(spark, data_dir)), trials)
+
+
 def fit_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised 12:20-on-10:00 regression per site and weekday."""
     return regression.fit_by_weekday(daily_snapshots(spark, data_dir))

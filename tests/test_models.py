@@ -337,3 +337,26 @@ def test_same_day_tuning_scores_match_row_level_validation(spark, train_rows):
         want = summary.toPandas().set_index("site_id")["test_rmse"]
         if want.notna().get(t["site_id"], False):
             assert abs(t["loss"] - want[t["site_id"]]) < 1e-6 * max(1.0, want[t["site_id"]])
+
+
+def test_one_weekday_tuning_matches_brute_force(spark, data_dir):
+    rows = regression.one_weekday_rows(features.daily_snapshots(spark, data_dir)).cache()
+    got = regression.tune_one_weekday(rows, trials=3).toPandas().set_index(["site_id", "weekday", "trial"])
+    splits = regression.holdout_splits(rows, seeds=[0]).toPandas()
+    frame = rows.toPandas().merge(splits[["site_id", "date", "role"]], on=["site_id", "date"])
+    names = regression.one_weekday_features()
+    assert not got.empty
+    for (site, weekday), grp in frame.groupby(["site_id", "weekday"]):
+        tr, te = grp[grp.role == "train"], grp[grp.role == "test"]
+        if tr.empty or te.empty:
+            # Nothing to fit or nothing to score: such a group reports no trials.
+            assert (site, weekday) not in got.droplevel("trial").index
+            continue
+        x_tr = tr[names].to_numpy(float)
+        mean, sd = x_tr.mean(0), x_tr.std(0)
+        sd[sd == 0] = 1.0
+        for trial, alpha, l1 in regression.trial_grid(3, (-3.0, 2.0)):
+            c0, c = _py_elastic_net((x_tr - mean) / sd, tr["people_1220"].to_numpy(float), alpha, l1)
+            err = te["people_1220"].to_numpy(float) - c0 - ((te[names].to_numpy(float) - mean) / sd) @ c
+            want = math.sqrt(np.mean(err ** 2))
+            assert abs(got.loc[(site, weekday, trial), "loss"] - want) < 1e-5 * max(1.0, want)
