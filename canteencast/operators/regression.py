@@ -11,11 +11,16 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from canteencast.functions import columns as C
+from canteencast.functions.linear_models import elastic_net_cd
 from canteencast.operators import linear
 
 TRAIN_CUTOFF = "2022-11-13"
@@ -233,15 +238,11 @@ def fit_by_weekday(snapshots: DataFrame, x: str = "people_1000", y: str = "peopl
                       F.when(ok, F.col("slope")).alias("slope"), F.when(ok, rmse).alias("rmse"))
 
 
-def linear_backtest(snapshots: DataFrame, start: int = 150) -> DataFrame:
-    """Walk-forward OLS of meals on ``1, p, p^2`` (p = 11:30 count): at each origin
-    ``i >= start`` fit on the earlier rows and predict row ``i``.
-
-    Least squares with an intercept is invariant to affine rescaling of ``p``, so the
-    per-origin z-score needs no refit: running power sums over the rows before each
-    origin (window aggregates) give the normal equations, solved in closed form.  ``p``
-    is first centred and scaled per site for numerical range only.
-    """
+def _prefix_power_sums(snapshots: DataFrame) -> DataFrame:
+    """Weekday rows with the 11:30 count ``p`` and meals, numbered per site by date, with
+    running sums over the rows before each one: ``s_k = sum u^k`` (k = 0..4) and
+    ``t_k = sum y u^k`` (k = 0..2), where ``u`` is ``p`` centred and scaled per site for
+    numerical range only; ``distinct_before`` counts distinct ``p`` values before."""
     rows = (snapshots.filter(C.is_weekday(F.col("date")) & F.col("people_1130").isNotNull()
                              & F.col("meals_sold").isNotNull())
             .select("site_id", "date", F.col("people_1130").cast("double").alias("p"),
@@ -257,7 +258,19 @@ def linear_backtest(snapshots: DataFrame, start: int = 150) -> DataFrame:
     sums = {f"s{k}": F.sum(u ** k if k else F.lit(1.0)).over(before) for k in range(5)}
     sums.update({f"t{k}": F.sum(y * (u ** k if k else F.lit(1.0))).over(before) for k in range(3)})
     sums["distinct_before"] = F.sum("_new").over(before)
-    rows = rows.withColumns(sums)
+    return rows.withColumns(sums)
+
+
+def linear_backtest(snapshots: DataFrame, start: int = 150) -> DataFrame:
+    """Walk-forward OLS of meals on ``1, p, p^2`` (p = 11:30 count): at each origin
+    ``i >= start`` fit on the earlier rows and predict row ``i``.
+
+    Least squares with an intercept is invariant to affine rescaling of ``p``, so the
+    per-origin z-score needs no refit: running power sums over the rows before each
+    origin (window aggregates) give the normal equations, solved in closed form.  ``p``
+    is first centred and scaled per site for numerical range only.
+    """
+    rows = _prefix_power_sums(snapshots)
     s = [F.col(f"s{k}") for k in range(5)]
     t = [F.col(f"t{k}") for k in range(3)]
 
@@ -272,12 +285,99 @@ def linear_backtest(snapshots: DataFrame, start: int = 150) -> DataFrame:
     for j in range(3):
         m = [[t[i] if k == j else a[i][k] for k in range(3)] for i in range(3)]
         betas.append(det3(m) / d)
+    u = F.col("u")
     pred = betas[0] + betas[1] * u + betas[2] * u * u
     return (rows.filter(F.col("pos") >= start)
             .select("site_id", "date", "actual",
                     F.when(F.col("distinct_before") >= 3, pred).alias("pred")))
 
 
+def _standardised_prefix_moments(pdf: pd.DataFrame):
+    """For each origin row: the prefix-standardised moments of the people-to-meals
+    features ``b`` (z-scored count) and ``b2`` (its square, z-scored again), their
+    covariance with meals, the mean meal count, and the origin row's own ``b, b2``.
+
+    All follow from the running power sums: with prefix moments ``M_k`` of ``u``, the
+    central moments give ``E b^3`` and ``E b^4``; ``b2 = (b^2 - 1) / sqrt(E b^4 - 1)``.
+    A feature with no spread on the prefix is the constant 0, as a standard scaler
+    leaves it.
+    """
+    n = pdf["s0"].to_numpy(float)
+    m1, m2, m3, m4 = (pdf[f"s{k}"].to_numpy(float) / n for k in range(1, 5))
+    ybar = pdf["t0"].to_numpy(float) / n
+    uy, uuy = pdf["t1"].to_numpy(float) / n, pdf["t2"].to_numpy(float) / n
+    var = np.maximum(m2 - m1 * m1, 0.0)
+    c3 = m3 - 3 * m1 * m2 + 2 * m1 ** 3
+    c4 = m4 - 4 * m1 * m3 + 6 * m1 * m1 * m2 - 3 * m1 ** 4
+    sd = np.sqrt(var)
+    has_b = sd > 1e-12
+    sd_safe = np.where(has_b, sd, 1.0)
+    eb3 = np.where(has_b, c3 / sd_safe ** 3, 0.0)
+    v2 = np.where(has_b, c4 / sd_safe ** 4 - 1.0, 0.0)
+    has_b2 = v2 > 1e-12
+    s2 = np.where(has_b2, np.sqrt(np.where(has_b2, v2, 1.0)), 1.0)
+    cov_by = np.where(has_b, (uy - m1 * ybar) / sd_safe, 0.0)
+    eb2y = np.where(has_b, (uuy - 2 * m1 * uy + m1 * m1 * ybar) / sd_safe ** 2, 0.0)
+    cov_b2y = np.where(has_b2, (eb2y - ybar) / s2, 0.0)
+    k = len(pdf)
+    cxx = np.zeros((k, 2, 2))
+    cxx[:, 0, 0] = np.where(has_b, 1.0, 0.0)
+    cxx[:, 1, 1] = np.where(has_b2, 1.0, 0.0)
+    cxx[:, 0, 1] = cxx[:, 1, 0] = np.where(has_b2, eb3 / s2, 0.0)
+    cxy = np.column_stack([cov_by, cov_b2y])
+    b_now = np.where(has_b, (pdf["u"].to_numpy(float) - m1) / sd_safe, 0.0)
+    b2_now = np.where(has_b2, (b_now * b_now - 1.0) / s2, 0.0)
+    return cxx, cxy, ybar, np.column_stack([b_now, b2_now])
+
+
+def tune_linear_backtest(snapshots: DataFrame, start: int = 150, trials: int = 150,
+                         log_alpha: tuple[float, float] = (-2.0, 2.0)) -> DataFrame:
+    """Penalty search for the walk-forward people-to-meals model: for every trial, the
+    RMSE over origins ``i >= start`` of the elastic net on ``b, b2`` fitted to the rows
+    before ``i`` (features standardised on those rows) and scored on row ``i``.
+
+    Each origin's standardised moments come from the running power sums of
+    :func:`_prefix_power_sums`, so a fit costs a 2x2 solve and never revisits rows.
+    Origins are spread over all cores; each task adds up squared errors per site and
+    trial before the shuffle, so the shuffle carries one row per site, trial and task.
+    """
+    origins = _prefix_power_sums(snapshots).filter(F.col("pos") >= start)
+    origins = origins.select("site_id", "pos", "u", "actual", *[f"s{k}" for k in range(5)],
+                             *[f"t{k}" for k in range(3)])
+    origins = origins.repartition(max(2 * origins.sparkSession.sparkContext.defaultParallelism, 1), "site_id", "pos")
+    grid = trial_grid(trials, log_alpha)
+    t_ids = np.array([t for t, _, _ in grid])
+    t_alpha = np.array([a for _, a, _ in grid])
+    t_l1 = np.array([l for _, _, l in grid])
+    schema = T.StructType([T.StructField("site_id", T.LongType()), T.StructField("trial", T.IntegerType()),
+                           T.StructField("n", T.LongType()), T.StructField("sse", T.DoubleType())])
+
+    def solve(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            cxx, cxy, ybar, x_now = _standardised_prefix_moments(pdf)
+            k, m = len(pdf), len(grid)
+            b = elastic_net_cd(np.repeat(cxx, m, axis=0), np.repeat(cxy, m, axis=0),
+                               np.tile(t_alpha, k), np.tile(t_l1, k)).reshape(k, m, 2)
+            pred = ybar[:, None] + np.einsum("kmj,kj->km", b, x_now)
+            err2 = (pred - pdf["actual"].to_numpy(float)[:, None]) ** 2
+            out = pd.DataFrame({"site_id": np.repeat(pdf["site_id"].to_numpy(), m),
+                                "trial": np.tile(t_ids, k).astype("int32"), "sse": err2.ravel()})
+            out = out.groupby(["site_id", "trial"], as_index=False).agg(n=("sse", "size"), sse=("sse", "sum"))
+            yield out.astype({"n": "int64"})[["site_id", "trial", "n", "sse"]]
+
+    params = F.array(*[F.struct(F.lit(t).alias("trial"), F.lit(a).alias("alpha"), F.lit(l).alias("l1_ratio"))
+                       for t, a, l in grid])
+    losses = (origins.mapInPandas(solve, schema).groupBy("site_id", "trial")
+              .agg(F.sum("n").alias("origins"), F.sqrt(F.sum("sse") / F.sum("n")).alias("loss")))
+    trial_params = losses.sparkSession.range(1).select(F.inline(params))
+    rank = Window.partitionBy("site_id").orderBy(F.col("loss").asc_nulls_last(), "trial")
+    return (losses.join(F.broadcast(trial_params), "trial")
+            .select("site_id", "trial", "alpha", "l1_ratio", "origins", "loss")
+            .withColumn("best", F.row_number().over(rank) == 1))
+
+
 def people_to_meals_model(train_rows: DataFrame, alpha: float = 1.0, l1_ratio: float = 0.5) -> DataFrame:
     """Per-site people-to-meals model with its scaler statistics, so that new head
     counts can be converted: ``m1, s1`` scale the count into ``b``; ``m2, s2`` scale

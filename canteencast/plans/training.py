@@ -146,6 +146,13 @@ def linear_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.linear_backtest(daily_snapshots(spark, data_dir))
 
 
+def tune_linear_backtest(spark: SparkSession, data_dir: str, trials: int = 150) -> DataFrame:
+    """Walk-forward penalty search of the people-to-meals model: ln(alpha) over [-2, 2]
+    and the mix over [0, 1] with 150 trials, each scored by the RMSE of one-step
+    predictions from row 150 on, every origin refitted on the rows before it."""
+    return regression.tune_linear_backtest(daily_snapshots(spark, data_dir), trials=trials)
+
+
 def log_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record one validation run per site (metrics, parameters, features) in the
     append-only run log and return this run's records."""

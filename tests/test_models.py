@@ -360,3 +360,33 @@ def test_one_weekday_tuning_matches_brute_force(spark, data_dir):
             err = te["people_1220"].to_numpy(float) - c0 - ((te[names].to_numpy(float) - mean) / sd) @ c
             want = math.sqrt(np.mean(err ** 2))
             assert abs(got.loc[(site, weekday, trial), "loss"] - want) < 1e-5 * max(1.0, want)
+
+
+def test_walk_forward_tuning_matches_refits_on_each_prefix(spark, data_dir):
+    snaps = features.daily_snapshots(spark, data_dir)
+    got = regression.tune_linear_backtest(snaps, trials=3).toPandas().set_index(["site_id", "trial"])
+    frame = snaps.toPandas()
+    frame = frame[(pd.to_datetime(frame["date"]).dt.weekday < 5) & frame["people_1130"].notna()
+                  & frame["meals_sold"].notna()].sort_values(["site_id", "date"])
+    assert not got.empty
+    for site, grp in frame.groupby("site_id"):
+        p, y = grp["people_1130"].to_numpy(float), grp["meals_sold"].to_numpy(float)
+        if len(p) <= 150:
+            assert site not in got.index.get_level_values("site_id")
+            continue
+        for trial, alpha, l1 in regression.trial_grid(3, (-2.0, 2.0)):
+            err = []
+            for i in range(150, len(p)):
+                m, s = p[:i].mean(), p[:i].std()
+                b = (p[:i] - m) / s
+                m2, s2 = (b * b).mean(), (b * b).std()
+
+                def feats(v):
+                    z = (v - m) / s
+                    return np.column_stack([z, (z * z - m2) / s2])
+
+                c0, c = _py_elastic_net(feats(p[:i]), y[:i], alpha, l1)
+                err.append(y[i] - c0 - (feats(p[i:i + 1]) @ c)[0])
+            want = math.sqrt(np.mean(np.square(err)))
+            assert abs(got.loc[(site, trial), "loss"] - want) < 1e-6 * max(1.0, want)
+            assert got.loc[(site, trial), "origins"] == len(p) - 150
