@@ -420,6 +420,100 @@ def stl_regression_forecast(series: DataFrame, value: str = "filled_people", sta
     return spread(tagged, "site_id", "block").groupBy("site_id", "block").applyInPandas(per_block, PRED_SCHEMA)
 
 
+#: Seasonal spans the STL-regression search chooses from.
+STL_SEARCH_SPANS = (7, 13, 23)
+
+
+def _van_der_corput(index: int, base: int) -> float:
+    f, r = 1.0, 0.0
+    while index > 0:
+        f /= base
+        r += f * (index % base)
+        index //= base
+    return r
+
+
+def stl_regression_trials(trials: int = 100, log_alpha: tuple[float, float] = (-2.0, 2.0),
+                          spans: tuple[int, ...] = STL_SEARCH_SPANS) -> list[tuple[int, float, float, int]]:
+    """``(trial, alpha, l1_ratio, seasonal)``: ``ln(alpha)`` uniform on ``log_alpha``, the
+    mix uniform on [0, 1] and the span drawn from ``spans``, as a three-dimensional
+    Halton sequence (bases 2, 3, 5) so the space is covered evenly and reproducibly."""
+    lo, hi = log_alpha
+    return [(t, math.exp(lo + (hi - lo) * _van_der_corput(t + 1, 2)), _van_der_corput(t + 1, 3),
+             spans[min(int(_van_der_corput(t + 1, 5) * len(spans)), len(spans) - 1)]) for t in range(trials)]
+
+
+def tune_stl_regression(series: DataFrame, value: str = "filled_people", start: int = 150, block: int = 10,
+                        trials: int = 100, log_alpha: tuple[float, float] = (-2.0, 2.0),
+                        spans: tuple[int, ...] = STL_SEARCH_SPANS, first_row: int = 10,
+                        period: int = 5) -> DataFrame:
+    """Search penalty strength, mix and STL span of :func:`stl_regression_forecast` for
+    the lowest walk-forward RMSE per site (origins ``i >= start``).
+
+    A decomposition depends only on the span, so each origin runs one STL per span and
+    every trial with that span is a vectorised elastic-net solve on the same design.
+    Blocks of origins spread one series over several tasks; each task adds up squared
+    errors per site and trial, so the shuffle carries one row per site, trial and block.
+    """
+    grid = stl_regression_trials(trials, log_alpha, spans)
+    rows = numbered(series.select("site_id", "date", F.col(value).alias("y"),
+                                  F.coalesce(F.col("is_event"), F.lit(0)).cast("double").alias("is_event")), "y")
+    tagged = origin_blocks(rows, start, block)
+    schema = _schema(("site_id", T.LongType()), ("trial", T.IntegerType()), ("n", T.LongType()),
+                     ("sse", T.DoubleType()))
+    by_span = {sp: [g for g in grid if g[3] == sp] for sp in spans}
+
+    def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos").reset_index(drop=True)
+        b, n = int(pdf["block"].iloc[0]), int(pdf["n"].iloc[0])
+        y, dates, ev = pdf["y"].to_numpy(float), pdf["date"].to_numpy(), pdf["is_event"].to_numpy(float)
+        sse, cnt = np.zeros(len(grid)), np.zeros(len(grid), dtype=np.int64)
+        for i in range(start + b * block, min(start + (b + 1) * block, n)):
+            for span, chosen in by_span.items():
+                if not chosen:
+                    continue
+                try:
+                    dec = ts.stl(y[:i], period, span, robust=True)
+                except ValueError:
+                    continue
+                s_i = _seasonal_for_origin(dates, dec["seasonal"], i, period)
+                labels = y[:i + 1] - np.append(dec["seasonal"], s_i)
+                design = _rolling_design(labels, ev[:i + 1])
+                train = np.arange(first_row, i)
+                ok = ~np.isnan(design[train]).any(axis=1)
+                if not (ok.sum() > design.shape[1] and not np.isnan(design[i]).any() and math.isfinite(s_i)):
+                    continue
+                x, lab = design[train][ok], labels[train][ok]
+                mean, sd = x.mean(axis=0), x.std(axis=0)
+                sd = np.where(sd > 0, sd, 1.0)
+                z = (x - mean) / sd
+                zc, yc, m = z - z.mean(axis=0), lab - lab.mean(), len(lab)
+                k = len(chosen)
+                coef = elastic_net_cd(np.repeat((zc.T @ zc / m)[None], k, axis=0),
+                                      np.repeat((zc.T @ yc / m)[None], k, axis=0),
+                                      np.array([g[1] for g in chosen]), np.array([g[2] for g in chosen]))
+                intercept = lab.mean() - coef @ z.mean(axis=0)
+                pred = intercept + coef @ ((design[i] - mean) / sd) + s_i
+                ids = np.array([g[0] for g in chosen])
+                good = np.isfinite(pred)
+                sse[ids[good]] += (y[i] - pred[good]) ** 2
+                cnt[ids[good]] += 1
+        used = cnt > 0
+        return pd.DataFrame({"site_id": pdf["site_id"].iloc[0], "trial": np.arange(len(grid))[used].astype("int32"),
+                             "n": cnt[used], "sse": sse[used]})
+
+    partial = spread(tagged, "site_id", "block").groupBy("site_id", "block").applyInPandas(per_block, schema)
+    params = F.array(*[F.struct(F.lit(t).alias("trial"), F.lit(a).alias("alpha"), F.lit(l).alias("l1_ratio"),
+                                F.lit(sp).alias("seasonal")) for t, a, l, sp in grid])
+    trial_params = series.sparkSession.range(1).select(F.inline(params))
+    losses = (partial.groupBy("site_id", "trial")
+              .agg(F.sum("n").alias("origins"), F.sqrt(F.sum("sse") / F.sum("n")).alias("loss")))
+    rank = Window.partitionBy("site_id").orderBy(F.col("loss").asc_nulls_last(), "trial")
+    return (losses.join(F.broadcast(trial_params), "trial")
+            .select("site_id", "trial", "alpha", "l1_ratio", "seasonal", "origins", "loss")
+            .withColumn("best", F.row_number().over(rank) == 1))
+
+
 def stl_arima_forecast(series: DataFrame, value: str = "filled_people", start: int = 150, block: int = 10,
                        seasonal: int = 13, period: int = 5) -> DataFrame:
     """Per origin: robust STL of the prefix, ARIMA(1,1,0) with drift on the seasonally

@@ -64,6 +64,12 @@ def stl_regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.stl_regression_forecast(model_series(spark, data_dir))
 
 
+def tune_stl_regression(spark: SparkSession, data_dir: str, trials: int = 100) -> DataFrame:
+    """Walk-forward search of the STL-plus-elastic-net forecast: ln(alpha) over [-2, 2],
+    the mix over [0, 1] and the seasonal span from 7, 13 and 23, 100 trials per site."""
+    return fc.tune_stl_regression(model_series(spark, data_dir), trials=trials)
+
+
 def stl_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-origin STL plus ARIMA(1,1,0) forecasts of the head count from row 150."""
     return fc.stl_arima_forecast(model_series(spark, data_dir))

@@ -390,3 +390,24 @@ def test_walk_forward_tuning_matches_refits_on_each_prefix(spark, data_dir):
             want = math.sqrt(np.mean(np.square(err)))
             assert abs(got.loc[(site, trial), "loss"] - want) < 1e-6 * max(1.0, want)
             assert got.loc[(site, trial), "origins"] == len(p) - 150
+
+
+def test_stl_regression_search_matches_the_forecast_job(spark):
+    rng = np.random.default_rng(11)
+    n = 172
+    dates = pd.bdate_range("2022-01-03", periods=n).date
+    week = np.array([0.0, 6.0, 9.0, 7.0, -4.0])
+    level = 120 + np.cumsum(rng.normal(0, 1.0, n))
+    events = (rng.random(n) < 0.05).astype(int)
+    y = level + week[np.arange(n) % 5] + 15 * events + rng.normal(0, 2.0, n)
+    series = spark.createDataFrame(pd.DataFrame({"site_id": 1, "date": dates, "filled_people": y,
+                                                 "is_event": events})).cache()
+    got = forecasting.tune_stl_regression(series, trials=3, block=7).toPandas().set_index("trial")
+    for trial, alpha, l1, span in forecasting.stl_regression_trials(3):
+        preds = forecasting.stl_regression_forecast(series, seasonal=span, alpha=alpha, l1_ratio=l1,
+                                                    block=7).toPandas()
+        preds = preds[np.isfinite(preds["pred"])]
+        want = math.sqrt(np.mean((preds["pred"] - preds["actual"]) ** 2))
+        assert got.loc[trial, "origins"] == len(preds) == n - 150
+        assert abs(got.loc[trial, "loss"] - want) < 1e-6 * max(1.0, want)
+        assert got.loc[trial, "seasonal"] == span
