@@ -9,12 +9,53 @@ from __future__ import annotations
 import numpy as np
 
 
+def _active_set_solution(cxx, cxy, b, lam1, lam2):
+    """Exact elastic-net solution on each problem's current active set and signs.
+
+    On the active set ``A`` with signs ``s`` the optimum solves
+    ``(C_AA + lam2 I) b_A = c_A - lam1 s``; it is accepted only where the signs hold
+    and every inactive coordinate satisfies ``|c_j - (C b)_j| <= lam1``, which are the
+    optimality conditions, so an accepted solution is the optimum.  Problems sharing
+    an active pattern are solved as one batch.  Returns ``(solutions, accepted)``.
+    """
+    n_prob, p = b.shape
+    out, accepted = b.copy(), np.zeros(n_prob, dtype=bool)
+    mask = b != 0
+    codes = mask.astype(np.int64) @ (np.int64(1) << np.arange(p, dtype=np.int64))
+    for code in np.unique(codes):
+        rows = np.where(codes == code)[0]
+        act = mask[rows[0]]
+        sol = np.zeros((rows.size, p))
+        ok = np.ones(rows.size, dtype=bool)
+        if act.any():
+            m = int(act.sum())
+            sub = cxx[rows][:, act][:, :, act] + lam2[rows, 0][:, None, None] * np.eye(m)
+            signs = np.sign(b[rows][:, act])
+            rhs = cxy[rows][:, act] - lam1[rows, 0][:, None] * signs
+            try:
+                sol_a = np.linalg.solve(sub, rhs[..., None])[..., 0]
+            except np.linalg.LinAlgError:
+                continue
+            sol[:, act] = sol_a
+            ok &= np.all(np.isfinite(sol_a), axis=1) & np.all(np.sign(sol_a) == signs, axis=1)
+        grad = cxy[rows] - np.einsum("kjl,kl->kj", cxx[rows], sol)
+        slack = lam1[rows] * (1 + 1e-9) + 1e-14
+        ok &= np.all(act[None, :] | (np.abs(grad) <= slack), axis=1)
+        out[rows[ok]] = sol[ok]
+        accepted[rows[ok]] = True
+    return out, accepted
+
+
 def elastic_net_cd(cxx: np.ndarray, cxy: np.ndarray, alpha: np.ndarray, l1_ratio: np.ndarray,
-                   tol: float = 1e-14, max_sweeps: int = 200_000) -> np.ndarray:
+                   tol: float = 1e-14, max_sweeps: int = 200_000, check_every: int = 10) -> np.ndarray:
     """Coordinate descent for ``P`` elastic-net problems given centred moments.
 
     Minimises ``(1/2n)|yc - Xc b|^2 + alpha*l1*|b|_1 + alpha*(1-l1)/2*|b|^2`` where
     ``cxx = Xc'Xc/n`` (shape ``P x p x p``) and ``cxy = Xc'yc/n`` (``P x p``).
+
+    Every ``check_every`` sweeps the unfinished problems try the exact solution on
+    their current active set (:func:`_active_set_solution`); correlated features make
+    plain coordinate descent crawl, while the active set settles after a few sweeps.
     """
     n_prob, p = cxy.shape
     b = np.zeros((n_prob, p))
@@ -22,7 +63,7 @@ def elastic_net_cd(cxx: np.ndarray, cxy: np.ndarray, alpha: np.ndarray, l1_ratio
     lam2 = (alpha * (1.0 - l1_ratio))[:, None]
     diag = np.einsum("kii->ki", cxx) + lam2
     active = np.ones(n_prob, dtype=bool)
-    for _ in range(max_sweeps):
+    for sweep in range(max_sweeps):
         idx = np.where(active)[0]
         if idx.size == 0:
             break
@@ -35,6 +76,12 @@ def elastic_net_cd(cxx: np.ndarray, cxy: np.ndarray, alpha: np.ndarray, l1_ratio
         change = np.max(np.abs(b[idx] - b_old), axis=1)
         scale = 1.0 + np.max(np.abs(b[idx]), axis=1)
         active[idx[change <= tol * scale]] = False
+        if check_every and sweep % check_every == check_every - 1:
+            idx = np.where(active)[0]
+            if idx.size:
+                sol, done = _active_set_solution(cxx[idx], cxy[idx], b[idx], lam1[idx], lam2[idx])
+                b[idx[done]] = sol[done]
+                active[idx[done]] = False
     return b
 
 
