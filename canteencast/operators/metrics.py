@@ -97,3 +97,20 @@ def next_unobserved(extended: DataFrame, col: str = "log_people") -> DataFrame:
         F.first("last_observed").alias("last_observed"),
         F.min(F.when(missing & (F.col("date") > F.col("last_observed")), F.col("date"))).alias("next_date"),
         F.coalesce(F.max(missing & (F.col("date") < F.col("last_observed"))), F.lit(False)).alias("has_gap"))
+
+
+def horizon_accuracy(preds: DataFrame) -> DataFrame:
+    """Per site and step ahead: errors of ``pred`` against ``actual`` (and of ``pred_log``
+    against ``actual_log``), the same errors of the ``naive`` forecast, and the skill
+    ``1 - rmse / naive_rmse``.  Rows without a finite prediction are left out."""
+    rows = preds.filter(F.col("actual").isNotNull() & F.col("pred").isNotNull() & ~F.isnan("pred"))
+    err = F.col("pred") - F.col("actual")
+    log_err = F.col("pred_log") - F.col("actual_log")
+    naive_err = F.col("naive") - F.col("actual")
+    out = (rows.groupBy("site_id", "step")
+           .agg(F.count(F.lit(1)).alias("n"),
+                F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
+                F.avg(F.abs(log_err)).alias("log_mae"), F.sqrt(F.avg(log_err * log_err)).alias("log_rmse"),
+                F.avg(F.abs(naive_err)).alias("naive_mae"), F.sqrt(F.avg(naive_err * naive_err)).alias("naive_rmse")))
+    return out.withColumn("skill", F.lit(1.0) - F.try_divide(F.col("rmse"), F.col("naive_rmse")))
+

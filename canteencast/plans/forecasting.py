@@ -102,14 +102,4 @@ def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFram
     at the same origin, and the skill ``1 - rmse / naive_rmse`` (positive when the
     model beats that forecast).
     """
-    preds = fc.horizon_backtest(model_series(spark, data_dir))
-    rows = preds.filter(F.col("actual").isNotNull() & F.col("pred").isNotNull() & ~F.isnan("pred"))
-    err = F.col("pred") - F.col("actual")
-    log_err = F.col("pred_log") - F.col("actual_log")
-    naive_err = F.col("naive") - F.col("actual")
-    out = (rows.groupBy("site_id", "step")
-           .agg(F.count(F.lit(1)).alias("n"),
-                F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
-                F.avg(F.abs(log_err)).alias("log_mae"), F.sqrt(F.avg(log_err * log_err)).alias("log_rmse"),
-                F.avg(F.abs(naive_err)).alias("naive_mae"), F.sqrt(F.avg(naive_err * naive_err)).alias("naive_rmse")))
-    return out.withColumn("skill", F.lit(1.0) - F.try_divide(F.col("rmse"), F.col("naive_rmse")))
+    return metrics.horizon_accuracy(fc.horizon_backtest(model_series(spark, data_dir)))

@@ -273,3 +273,19 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     from tests.support import assert_frames_match
     assert_frames_match(a, b)
+
+
+def test_horizon_accuracy_scores_each_step_and_skips_failed_fits(spark):
+    rows = [  # site, step, actual, pred, naive; the NaN prediction stands for a failed fit
+        (1, 1, 10.0, 12.0, 14.0), (1, 1, 20.0, 18.0, 20.0), (1, 2, 10.0, float("nan"), 11.0),
+        (1, 2, 10.0, 13.0, 16.0),
+    ]
+    preds = spark.createDataFrame(
+        [(s, k, a, p, math.log(a), math.log(p) if p == p else float("nan"), n) for s, k, a, p, n in rows],
+        "site_id long, step int, actual double, pred double, actual_log double, pred_log double, naive double")
+    got = {r["step"]: r for r in metrics.horizon_accuracy(preds).collect()}
+    assert got[1]["n"] == 2 and abs(got[1]["rmse"] - 2.0) < 1e-12 and abs(got[1]["mae"] - 2.0) < 1e-12
+    assert abs(got[1]["naive_rmse"] - math.sqrt(8.0)) < 1e-12
+    assert abs(got[1]["skill"] - (1 - 2.0 / math.sqrt(8.0))) < 1e-12
+    assert got[2]["n"] == 1 and abs(got[2]["rmse"] - 3.0) < 1e-12 and abs(got[2]["skill"] - 0.5) < 1e-12
+    assert abs(got[2]["log_mae"] - abs(math.log(13.0) - math.log(10.0))) < 1e-12
