@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canteencast.llm import simhash, substrings
+from canteencast.llm import language, quality, simhash, substrings
 from canteencast.session import shared_dir
 
 
@@ -23,3 +23,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document left after removing 20-word passages that occur earlier."""
     kept = substrings.remove_repeats(_read(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them; the rest is held out."""
+    docs = _read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(docs.where(~F.coalesce(held_out, F.lit(False))), language.default_vocabulary())
+    return language.identify(docs, model).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "lang_pred", "score")
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base counts and quality verdict of every document, learned from the labelled ones."""
+    docs = _read(spark, data_dir, "documents")
+    return quality.rate_quality(docs, quality.train(docs, _read(spark, data_dir, "labels")))
