@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canteencast.llm import language, quality, simhash, substrings
-from canteencast.session import shared_dir
+from canteencast.llm import language, packing, quality, simhash, substrings, tokens
+from canteencast.session import run_dir, shared_dir
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -38,3 +38,16 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base counts and quality verdict of every document, learned from the labelled ones."""
     docs = _read(spark, data_dir, "documents")
     return quality.rate_quality(docs, quality.train(docs, _read(spark, data_dir, "labels")))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of every document to files and list what the files hold."""
+    docs, path = _read(spark, data_dir, "documents"), run_dir(spark, "tokens")
+    tokens.write_tokens(docs, path, tokens.default_tokenizer(), end_id=2)
+    return tokens.read_tokens(spark, path).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every token piece in training sequences of 2048 tokens."""
+    return packing.pack_documents(_read(spark, data_dir, "documents"), tokens.default_tokenizer())

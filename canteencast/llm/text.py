@@ -31,7 +31,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
-_BYTE_CODES[_IS_SPACE] = 0
+_WORD_CODES = np.where(_IS_SPACE, np.uint64(0), _BYTE_CODES)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -81,19 +81,24 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets))
 
 
-def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
-    """64-bit hash of each word: a polynomial in its bytes, scrambled."""
-    if not len(words.starts):
+def hash_spans(data: np.ndarray, starts: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
+    """64-bit hash of the bytes from each start to the next: a scrambled polynomial in their codes."""
+    if not len(starts):
         return np.zeros(0, np.uint64)
-    begin = words.starts[0]
-    gaps = np.diff(np.append(words.starts, len(data)))
-    place = np.arange(begin, len(data)) - np.repeat(words.starts, gaps)
+    begin = starts[0]
+    gaps = np.diff(np.append(starts, len(data)))
+    place = np.arange(begin, len(data)) - np.repeat(starts, gaps)
     powers = np.full(int(gaps.max()), _STEP | np.uint64(1))
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
-    terms = _BYTE_CODES[data[begin:]]
+    terms = codes[data[begin:]]
     terms *= powers[place]
-    return mix(np.add.reduceat(terms, words.starts - begin))
+    return mix(np.add.reduceat(terms, starts - begin))
+
+
+def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
+    """64-bit hash of each word; the white space after it has no weight."""
+    return hash_spans(data, words.starts, _WORD_CODES)
 
 
 def hash_grams(hashes: np.ndarray, size: int) -> np.ndarray:
