@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canteencast.llm import language, packing, quality, simhash, substrings, tokens
+from canteencast.llm import language, packing, pages, quality, simhash, substrings, tokens
 from canteencast.session import run_dir, shared_dir
 
 
@@ -51,3 +51,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every token piece in training sequences of 2048 tokens."""
     return packing.pack_documents(_read(spark, data_dir, "documents"), tokens.default_tokenizer())
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every stored web page."""
+    return pages.extract_text(_read(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
