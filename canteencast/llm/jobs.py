@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canteencast.llm import language, packing, pages, quality, simhash, substrings, tokens
+from canteencast.llm import benchmarks, language, packing, pages, quality, simhash, substrings, tokens
 from canteencast.session import run_dir, shared_dir
 
 
@@ -56,3 +56,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every stored web page."""
     return pages.extract_text(_read(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return benchmarks.find_leaks(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
