@@ -188,3 +188,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
         "bits", F.coalesce("component", "node").alias("component_id"))
     return prints.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """The rows that stand for their group of near duplicates, with all their columns.
+
+    The smallest ``doc_id`` of each group stays.  Rows without ``doc_id`` stay, and so do rows that repeat a
+    ``doc_id`` that stays.
+    """
+    groups = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_distance)
+    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone.hint("shuffle_hash"), docs["doc_id"].cast("long") == gone["_gone"], "left_anti")
