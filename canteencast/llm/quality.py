@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from canteencast.llm.text import Words, find_words, gram_places, hash_grams, hash_words, mix, text_bytes, text_slices
 
 #: Labelled texts that the classifier is fitted on at most.
-MAX_TRAINING_ROWS = 4000
+MAX_TRAINING_ROWS = 2000
 #: Texts with a lower probability of being good are rejected.
 MIN_PROBABILITY = 0.3
 MIN_WORDS = 10
@@ -163,7 +163,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     if len(set(good.tolist())) < 2:
         return QualityModel(np.zeros(3 * 2 ** _BITS), 50.0 if not len(good) or good[0] else -50.0)
     cells = [np.frombuffer(c.as_py(), np.int32) for c in table["cells"]]
-    rows = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
+    rows = np.repeat(np.arange(len(cells), dtype=np.int32), [len(c) for c in cells])
     cells, values = np.concatenate(cells), np.concatenate([np.frombuffer(v.as_py(), np.float32) for v in table["weights"]])
     back = np.arange(len(good)) % 4 == 3
     fitted = ~back[rows]
