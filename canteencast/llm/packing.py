@@ -96,7 +96,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for part in text_slices(batches, limit=16 << 20):
+        for part in text_slices(batches, limit=8 << 20):
             ids, bounds = add_end(*encode_texts(part.column("text"), tokenizer), end_id)
             sizes = np.diff(bounds)
             number = -(-sizes // capacity)

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_HASH_BLOCK = 1 << 17
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -35,7 +36,7 @@ _WORD_CODES = np.where(_IS_SPACE, np.uint64(0), _BYTE_CODES)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-                limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+                limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each slice holds at most ``limit`` bytes of text, or one row."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -82,18 +83,21 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
-    """64-bit hash of the bytes from each start to the next: a scrambled polynomial in their codes."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    begin = starts[0]
-    gaps = np.diff(np.append(starts, len(data)))
-    place = np.arange(begin, len(data)) - np.repeat(starts, gaps)
-    powers = np.full(int(gaps.max()), _STEP | np.uint64(1))
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    terms = codes[data[begin:]]
-    terms *= powers[place]
-    return mix(np.add.reduceat(terms, starts - begin))
+    """64-bit hash of the bytes from each start to the next: a scrambled polynomial in their codes.
+
+    The bytes are taken in blocks that fit a processor's cache.
+    """
+    out, ends, a = np.empty(len(starts), np.uint64), np.append(starts[1:], len(data)), 0
+    while a < len(starts):
+        b = max(a + 1, int(np.searchsorted(ends, starts[a] + _HASH_BLOCK)))
+        inner, gaps = starts[a:b] - starts[a], ends[a:b] - starts[a:b]
+        terms = codes[data[starts[a]:ends[b - 1]]]
+        powers = np.full(int(gaps.max()), _STEP | np.uint64(1))
+        powers[0] = 1
+        terms *= np.multiply.accumulate(powers)[np.arange(len(terms)) - np.repeat(inner, gaps)]
+        out[a:b] = np.add.reduceat(terms, inner)
+        a = b
+    return mix(out)
 
 
 def hash_words(data: np.ndarray, words: Words) -> np.ndarray:

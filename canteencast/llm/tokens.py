@@ -130,7 +130,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, number, start = TaskContext.get().partitionId(), 0, 0
-        for part in text_slices(batches, limit=16 << 20):
+        for part in text_slices(batches, limit=8 << 20):
             ids, bounds = add_end(*encode_texts(part.column("text"), tokenizer), end_id)
             group, rows, a = bounds[1:-1] // CHUNK_IDS, [], 0
             for b in [*(np.flatnonzero(np.diff(group, prepend=0)) + 1).tolist(), part.num_rows]:
