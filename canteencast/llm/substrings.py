@@ -49,11 +49,11 @@ def common_runs(docs: DataFrame, words: int = MINIMISER_WORDS) -> np.ndarray:
         yield pa.record_batch([pa.array(np.append(heavy, -1)), pa.array(np.append(cells[heavy], cells.sum()))],
                               ["cell", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    total = counts.where("cell = -1").select(F.col("n").alias("total"))
-    found = counts.where("cell >= 0").join(F.broadcast(total), F.col("n") * COMMON_SHARE > F.col("total")).select("cell")
+    counts = (docs.select("text").mapInArrow(count, "cell long, n long")
+              .groupBy("cell").agg(F.sum("n").alias("n")).checkpoint())
+    total = counts.where("cell = -1").agg(F.sum("n")).first()[0] or 0
     common = np.zeros(_CELLS, bool)
-    common[[r.cell for r in found.collect()]] = True
+    common[[r.cell for r in counts.where((F.col("cell") >= 0) & (F.col("n") * COMMON_SHARE > total)).collect()]] = True
     return common
 
 
