@@ -87,12 +87,15 @@ def _next_weekdays(last, count: int) -> list:
 def holt_winters(series: DataFrame, value: str = "filled_people", period: int = 5,
                  kinds: tuple[str, ...] = ("add", "mul"), horizon: int = 5) -> DataFrame:
     """Holt-Winters fit per site and seasonal kind: one-step fitted values for the
-    observed rows and ``horizon`` forecasts for the following weekdays."""
+    observed rows and ``horizon`` forecasts for the following weekdays.  A series that cannot
+    be fitted (too short, or not positive for the multiplicative kind) keeps its rows, with
+    NULL values and the reason in ``status``."""
     rows = (series.filter(F.col(value).isNotNull()).select("site_id", "date", F.col(value).alias("y"))
             .withColumn("seasonal", F.explode(F.array(*[F.lit(k) for k in kinds]))))
     schema = _schema(("site_id", T.LongType()), ("seasonal", T.StringType()), ("date", T.DateType()),
                      ("kind", T.StringType()), ("actual", T.DoubleType()), ("value", T.DoubleType()),
-                     ("alpha", T.DoubleType()), ("beta", T.DoubleType()), ("gamma", T.DoubleType()))
+                     ("alpha", T.DoubleType()), ("beta", T.DoubleType()), ("gamma", T.DoubleType()),
+                     ("status", T.StringType()))
 
     def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
@@ -100,13 +103,15 @@ def holt_winters(series: DataFrame, value: str = "filled_people", period: int =
         site, kind = pdf["site_id"].iloc[0], pdf["seasonal"].iloc[0]
         try:
             r = ts.holt_winters(y, period, kind, horizon)
-        except ValueError:
-            return pd.DataFrame(columns=[f.name for f in schema.fields])
+        except ValueError as reason:
+            r = {"fitted": np.full(len(y), np.nan), "forecast": np.full(horizon, np.nan), "alpha": np.nan,
+                 "beta": np.nan, "gamma": np.nan, "status": str(reason)}
         fitted = pd.DataFrame({"date": pdf["date"].to_numpy(), "kind": "fitted", "actual": y, "value": r["fitted"]})
         future = pd.DataFrame({"date": _next_weekdays(pdf["date"].iloc[-1], horizon), "kind": "forecast",
                                "actual": np.nan, "value": r["forecast"]})
         out = pd.concat([fitted, future], ignore_index=True)
-        return out.assign(site_id=site, seasonal=kind, alpha=r["alpha"], beta=r["beta"], gamma=r["gamma"])[
+        return out.assign(site_id=site, seasonal=kind, alpha=r["alpha"], beta=r["beta"], gamma=r["gamma"],
+                          status=r.get("status", "fitted"))[
             [f.name for f in schema.fields]]
 
     return spread(rows, "site_id", "seasonal").groupBy("site_id", "seasonal").applyInPandas(per_group, schema)
@@ -146,9 +151,9 @@ def fit_sarimax(series: DataFrame, value: str = "log_people", exog: list[str] |
 
 
 def forecast_sarimax(extended: DataFrame, value: str = "log_people", exog: list[str] | None = None,
-                     horizon: int = 5, order=SERVING_ORDER[0], seasonal_order=SERVING_ORDER[1]) -> DataFrame:
+                     horizon: int | None = 5, order=SERVING_ORDER[0], seasonal_order=SERVING_ORDER[1]) -> DataFrame:
     """Fit each site's observed prefix (rows up to the last non-null target, missing
-    targets skipped) and forecast the next ``horizon`` rows from their known calendar
+    targets skipped) and forecast the next ``horizon`` rows (``None``: all) from their known calendar
     flags; ``people`` is ``exp`` of the log forecast."""
     exog = EXOG if exog is None else exog
     rows = extended.select("site_id", "date", F.col(value).alias("y"), *[F.col(c).cast("double").alias(c) for c in exog])
@@ -163,7 +168,7 @@ def forecast_sarimax(extended: DataFrame, value: str = "log_people", exog: list[
         last = observed[-1]
         hist = pdf.iloc[:last + 1]
         hist = hist[hist["y"].notna()]
-        future = pdf.iloc[last + 1:last + 1 + horizon]
+        future = pdf.iloc[last + 1:][:horizon]
         if future.empty:
             return pd.DataFrame(columns=[f.name for f in schema.fields])
         try:

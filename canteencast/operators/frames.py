@@ -40,8 +40,8 @@ def between_dates(df: DataFrame, lo: str, hi: str, date_col: str = "date") -> Da
 
 
 def exclude_dates(df: DataFrame, dates: DataFrame, date_col: str = "date") -> DataFrame:
-    """Remove rows on listed dates (a small list of exceptional days, broadcast)."""
-    listed = F.broadcast(dates.select(F.col(dates.columns[0]).alias("_x")).distinct())
+    """Remove rows on listed dates of exceptional days."""
+    listed = dates.select(F.col(dates.columns[0]).alias("_x")).distinct()
     return df.join(listed, F.col(date_col) == F.col("_x"), "left_anti")
 
 

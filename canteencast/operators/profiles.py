@@ -78,7 +78,7 @@ def segment_means(workday_snapshots: DataFrame, calendar: DataFrame, origin: str
     segments = F.array(
         seg("all", F.lit(0)),
         seg("month_third", F.round((dom - 5) / 11.0)),
-        seg("weekday", wd),
+        F.when(wd.between(0, 4), seg("weekday", wd)),
         seg("month", F.month("date")),
         seg("week", F.round(F.datediff("date", F.lit(origin).cast("date")) / 7.0)),
         F.when(wd.between(1, 3), seg("event", F.col("is_event"))))

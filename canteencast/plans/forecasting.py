@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteencast.operators import forecasting as fc
-from canteencast.operators import metrics, regression
+from canteencast.operators import calendar_features, metrics, regression
 from canteencast.plans import features, ingest
 from canteencast.plans.training import _train_only
 from canteencast.sources.calendars import with_calendar_flags
@@ -36,8 +36,10 @@ def fit_sarimax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_sarimax(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next five weekday head counts per site from the serving table."""
-    return fc.forecast_sarimax(features.extend_calendar(spark, data_dir))
+    """Head counts of the five weekdays after each site's last one, from the serving table."""
+    table = calendar_features.fill_future_weekdays(features.extend_calendar(spark, data_dir),
+                                                   ingest.calendar_by_date(spark, data_dir))
+    return fc.forecast_sarimax(table)
 
 
 def sarimax_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

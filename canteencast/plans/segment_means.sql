@@ -7,7 +7,7 @@ WITH rows AS (
 ), tagged AS (
     SELECT site_id, 'all' AS dim, 0 AS value, people_1130, meals_sold FROM rows
     UNION ALL SELECT site_id, 'month_third', round((day(date) - 5) / 11.0)::INTEGER, people_1130, meals_sold FROM rows
-    UNION ALL SELECT site_id, 'weekday', wd::INTEGER, people_1130, meals_sold FROM rows
+    UNION ALL SELECT site_id, 'weekday', wd::INTEGER, people_1130, meals_sold FROM rows WHERE wd BETWEEN 0 AND 4
     UNION ALL SELECT site_id, 'month', month(date)::INTEGER, people_1130, meals_sold FROM rows
     UNION ALL SELECT site_id, 'week', round((date - DATE '2022-03-01') / 7.0)::INTEGER, people_1130, meals_sold FROM rows
     UNION ALL SELECT site_id, 'event', is_event::INTEGER, people_1130, meals_sold FROM rows WHERE wd BETWEEN 1 AND 3

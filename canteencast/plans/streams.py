@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from canteencast.operators import regression, seasonal
-from canteencast.plans import features
+from canteencast.operators import calendar_features, regression, seasonal
+from canteencast.plans import features, ingest
 from canteencast.plans.training import _train_only
 from canteencast.session import run_dir
 from canteencast.sources import tables
@@ -34,7 +34,8 @@ def daily_forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """For arriving head counts: append, refit the seasonal model, forecast each touched
     site's next workday and store head count and meals; returns the stored forecasts."""
     root = run_dir(spark, "forecast_stream")
-    extended = features.extend_calendar(spark, data_dir).checkpoint()
+    extended = calendar_features.fill_future_weekdays(features.extend_calendar(spark, data_dir),
+                                                      ingest.calendar_by_date(spark, data_dir)).checkpoint()
     base = seasonal.base_average(features.weekday_series(spark, data_dir)).checkpoint()
     model = regression.people_to_meals_model(_train_only(spark, data_dir)).checkpoint()
     holidays = tables.load(spark, data_dir, "calendar_days").filter(F.col("kind") == "holiday").select("day")

@@ -191,19 +191,23 @@ def people_to_meals_training(spark: SparkSession, data_dir: str, trials: int = 3
 def fit_random_forest(spark: SparkSession, data_dir: str, trees: int = 100, depth: int = 5) -> DataFrame:
     """Tree-ensemble alternative (MLlib random forest, distributed training) for meals
     from the 10:00 and 11:30 counts, weekday and event flag, trained on the train rows
-    of all sites with the site as a feature; returns test-row predictions."""
+    of all sites with each site's mean meals and mean count on train rows as features;
+    returns the predictions of all rows."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
 
     if not (50 <= trees <= 400 and 2 <= depth <= 8):
         raise ValueError("trees must be in 50..400 and depth in 2..8")
-    rows = _training_rows(spark, data_dir).withColumn("site_key", F.col("site_id").cast("string"))
-    stages = [StringIndexer(inputCol="site_key", outputCol="site_index", handleInvalid="keep"),
-              VectorAssembler(inputCols=["people_1000", "people_1130", "weekday", "is_event", "site_index"],
+    rows = _training_rows(spark, data_dir)
+    sites = (rows.filter(F.col("split") == "train").groupBy("site_id")
+             .agg(F.avg("meals_sold").alias("site_meals"), F.avg("people_1130").alias("site_people")))
+    # A site without train rows has no level of its own: 0.
+    rows = rows.join(sites, "site_id", "left").na.fill(0.0, ["site_meals", "site_people"])
+    stages = [VectorAssembler(inputCols=["people_1000", "people_1130", "weekday", "is_event", "site_meals", "site_people"],
                               outputCol="features"),
               RandomForestRegressor(featuresCol="features", labelCol="meals_sold", numTrees=trees,
-                                    maxDepth=depth, seed=42, maxBins=64)]
+                                    maxDepth=depth, seed=42)]
     model = Pipeline(stages=stages).fit(rows.filter(F.col("split") == "train"))
     model.write().overwrite().save(f"{run_dir(spark, 'models')}/{EXPERIMENT}_forest")
     return (model.transform(rows)

@@ -31,7 +31,7 @@ def next_workday_targets(table: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, extended: DataFrame,
-                  base: DataFrame, model: DataFrame, holidays: DataFrame, horizon: int = 10) -> None:
+                  base: DataFrame, model: DataFrame, holidays: DataFrame) -> None:
     merge_batch(spark, batch, batch_id, f"{root}/state")
     touched = batch.select("site_id").distinct()
     current = spark.read.parquet(f"{root}/state").drop("month").join(touched, "site_id", "left_semi")
@@ -39,12 +39,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     table = serving.append_observations(extended.join(touched, "site_id", "left_semi"), latest, base)
     flat = table.select("site_id", "date", "log_people", "is_event", "is_holiday_adjacent")
     targets = next_workday_targets(flat, holidays)
-    fc = forecasting.forecast_sarimax(flat, horizon=horizon)
+    fc = forecasting.forecast_sarimax(flat, horizon=None)
     picked = fc.join(targets, (fc.site_id == targets.site_id) & (fc.date == targets.target_date), "left_semi")
     # A quadratic meal model can turn negative far outside its training range; no
     # canteen sells fewer than zero meals.
     new_rows = (regression.predict_meals(picked, model, "people", "meals")
-                .withColumn("meals", F.greatest(F.col("meals"), F.lit(0.0)))
+                .withColumn("meals", F.when(F.col("meals").isNotNull(), F.greatest(F.col("meals"), F.lit(0.0))))
                 .select(*STORE_COLUMNS).checkpoint())
     path = f"{root}/forecasts"
     stored = spark.read.parquet(path).select(*STORE_COLUMNS).join(touched, "site_id", "left_semi")
