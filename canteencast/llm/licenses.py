@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -133,17 +132,12 @@ class LicenseTexts:
         return best
 
 
-@lru_cache(maxsize=1)
-def _known_texts() -> LicenseTexts:
-    return LicenseTexts(LICENSES)
-
-
-def find_notices(text: str) -> list[tuple[int, str, str, float, list[str]]]:
+def find_notices(text: str, known: LicenseTexts) -> list[tuple[int, str, str, float, list[str]]]:
     """``(place, sentence, license, saving, differences)`` of each notice in a text."""
     found = []
     for match in re.finditer(r"[^\s](?:[^\n.;]|[.;](?!\s))*", text):
-        if re.search(_HINT, match[0], re.I) and (known := _known_texts().identify(match[0])):
-            found.append((match.start(), match[0], *known))
+        if re.search(_HINT, match[0], re.I) and (license := known.identify(match[0])):
+            found.append((match.start(), match[0], *license))
     return found
 
 
@@ -157,9 +151,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = LicenseTexts(LICENSES)
         for part in text_slices(batches):
             part = part.filter(pc.match_substring_regex(part.column("text"), f"(?i){_HINT}"))
-            rows = [(i, *notice) for i, text in enumerate(part.column("text").to_pylist()) for notice in find_notices(text)]
+            rows = [(i, *notice) for i, text in enumerate(part.column("text").to_pylist()) for notice in find_notices(text, known)]
             if rows:
                 row, *columns = zip(*rows)
                 types = [pa.int64(), pa.string(), pa.string(), pa.float64(), pa.list_(pa.string())]

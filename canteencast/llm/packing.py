@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canteencast.llm.text import text_slices
-from canteencast.llm.tokens import add_end, encode_texts, from_planes, to_planes
+from canteencast.llm.tokens import add_end, encode_texts, from_planes, load_tokenizer, to_planes
 
 _PIECE = "doc_id long, piece int, start long, length int, ids_crc32 long, planes array<binary>, part int, place long"
 
@@ -95,9 +95,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep
     """Token pieces of every document, numbered by length within each partition."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        task, seen, loaded = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64), load_tokenizer(tokenizer)
         for part in text_slices(batches, limit=8 << 20):
-            ids, bounds = add_end(*encode_texts(part.column("text"), tokenizer), end_id)
+            ids, bounds = add_end(*encode_texts(part.column("text"), loaded), end_id)
             sizes = np.diff(bounds)
             number = -(-sizes // capacity)
             row = np.repeat(np.arange(len(sizes)), number)

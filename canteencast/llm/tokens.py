@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,6 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-@lru_cache(maxsize=2)
 def load_tokenizer(path: str):
     """The tokenizer of a file and the number of bytes behind each id."""
     from tokenizers import Tokenizer, pre_tokenizers
@@ -62,9 +60,12 @@ def _solid(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, ends
 
 
-def encode_texts(column: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all rows end to end, and where each row's ids begin (null: no ids)."""
-    tokenizer, sizes = load_tokenizer(path)
+def encode_texts(column: pa.Array, loaded: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all rows end to end, and where each row's ids begin (null: no ids).
+
+    ``loaded`` is what ``load_tokenizer`` returns.
+    """
+    tokenizer, sizes = loaded
     data, offsets = text_bytes(column)
     if not len(data):
         return np.zeros(0, np.uint32), np.zeros(len(column) + 1, np.int64)
@@ -129,9 +130,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     """
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, number, start = TaskContext.get().partitionId(), 0, 0
+        shard, number, start, loaded = TaskContext.get().partitionId(), 0, 0, load_tokenizer(tokenizer)
         for part in text_slices(batches, limit=8 << 20):
-            ids, bounds = add_end(*encode_texts(part.column("text"), tokenizer), end_id)
+            ids, bounds = add_end(*encode_texts(part.column("text"), loaded), end_id)
             group, rows, a = bounds[1:-1] // CHUNK_IDS, [], 0
             for b in [*(np.flatnonzero(np.diff(group, prepend=0)) + 1).tolist(), part.num_rows]:
                 own = ids[bounds[a]:bounds[b]]
