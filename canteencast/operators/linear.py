@@ -129,37 +129,41 @@ def predict(df: DataFrame, fits: DataFrame, keys: list[str], features: list[str]
     return joined.withColumn(out, pred).drop("intercept", "coef")
 
 
-def moment_sse(fits: DataFrame, test_mom: DataFrame, keys: list[str], fit_keys: list[str], p: int) -> DataFrame:
-    """Squared error of each fit over the rows summarised by ``test_mom`` (joined on
-    ``keys``), from their moments alone:
-    ``sum (y - c0 - c.x)^2 = syy - 2 (c0 sy + c.sxy) + n c0^2 + 2 c0 c.sx + c' Sxx c``.
+#: Trials solved together for one group: large enough to copy its moments rarely, small enough to spread.
+_TRIALS_PER_TASK = 50
 
-    Returns ``fit_keys``, ``alpha``, ``l1_ratio``, the test row count ``n`` and ``sse``,
-    so scoring many fits never goes back to the rows.
+
+def search_elastic_net(train_mom: DataFrame, test_mom: DataFrame, keys: list[str], p: int,
+                       grid: list[tuple[int, float, float]]) -> DataFrame:
+    """Fit every ``(trial, alpha, l1_ratio)`` of the grid on each group's train moments and score it on the test moments.
+
+    Returns the keys, ``trial``, ``alpha``, ``l1_ratio``, the test row count ``n`` and ``sse``.  A group without train or
+    test rows has no result.
     """
-    joined = (fits.select(*fit_keys, "alpha", "l1_ratio", "intercept", "coef")
-              .join(test_mom.select(*keys, "n", "sy", "syy", "sx", "sxx", "sxy"), keys))
-    key_fields = [f for f in joined.schema.fields if f.name in fit_keys]
-    schema = T.StructType([*key_fields, T.StructField("alpha", T.DoubleType()),
-                           T.StructField("l1_ratio", T.DoubleType()), T.StructField("n", T.LongType()),
-                           T.StructField("sse", T.DoubleType())])
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            n = pdf["n"].to_numpy(dtype=float)
-            c0 = pdf["intercept"].to_numpy(dtype=float)
-            c = np.stack(pdf["coef"].to_numpy()).astype(float).reshape(-1, p)
-            sx = np.stack(pdf["sx"].to_numpy()).astype(float).reshape(-1, p)
-            sxx = np.stack(pdf["sxx"].to_numpy()).astype(float).reshape(-1, p, p)
-            sxy = np.stack(pdf["sxy"].to_numpy()).astype(float).reshape(-1, p)
-            sse = (pdf["syy"].to_numpy(dtype=float) - 2 * (c0 * pdf["sy"].to_numpy(dtype=float)
-                                                           + np.einsum("kj,kj->k", c, sxy))
-                   + n * c0 * c0 + 2 * c0 * np.einsum("kj,kj->k", c, sx) + np.einsum("kj,kjl,kl->k", c, sxx, c))
-            out = pdf[fit_keys + ["alpha", "l1_ratio"]].copy()
-            out["n"] = pdf["n"].astype("int64")
-            out["sse"] = np.maximum(sse, 0.0)
-            yield out
+    names = ["n", "sy", "syy", "sx", "sxx", "sxy"]
+    test = test_mom.select(*keys, *[F.col(c).alias(f"t_{c}") for c in names])
+    starts = F.array(*[F.lit(start) for start in range(0, len(grid), _TRIALS_PER_TASK)])
+    groups = train_mom.join(test, keys).withColumn("first_trial", F.explode(starts))
+    groups = groups.repartition(*keys, "first_trial")
+    schema = T.StructType([*[f for f in groups.schema.fields if f.name in keys], T.StructField("trial", T.IntegerType()),
+                           *[T.StructField(c, T.DoubleType()) for c in ("alpha", "l1_ratio")],
+                           T.StructField("n", T.LongType()), T.StructField("sse", T.DoubleType())])
 
-    return joined.mapInPandas(score, schema)
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(len(batch)):
+                group = batch.iloc[[i]]
+                first = int(group["first_trial"].iloc[0])
+                trial, alpha, l1_ratio = map(np.array, zip(*grid[first:first + _TRIALS_PER_TASK]))
+                _, mx, my, cxx, cxy, _ = _centred(group, p)
+                coef = elastic_net_cd(np.repeat(cxx, len(trial), 0), np.repeat(cxy, len(trial), 0), alpha, l1_ratio)
+                test = group[[f"t_{c}" for c in names]].set_axis(names, axis=1)
+                n, t_mx, t_my, t_cxx, t_cxy, t_cyy = _centred(test, p)
+                # Mean squared error: variance of the residuals and the square of their mean.
+                bias = t_my - my - coef @ (t_mx - mx)[0]
+                spread = t_cyy - 2 * coef @ t_cxy[0] + np.einsum("kj,jl,kl->k", coef, t_cxx[0], coef)
+                out = pd.DataFrame({key: [group[key].iloc[0]] * len(trial) for key in keys})
+                yield out.assign(trial=trial.astype("int32"), alpha=alpha, l1_ratio=l1_ratio, n=int(n[0]),
+                                 sse=np.maximum(n * (spread + bias ** 2), 0.0))
+
+    return groups.mapInPandas(solve, schema)

@@ -186,31 +186,43 @@ def tune(train_rows: DataFrame, splits: DataFrame, trials: int = 300,
     keys = ["site_id", "seed"]
     train_m = linear.moments(rows.filter(F.col("role") == "train"), keys, ["b", "b2"], "meals_sold")
     test_m = linear.moments(rows.filter(F.col("role") == "test"), keys, ["b", "b2"], "meals_sold")
-    grid = F.array(*[F.struct(F.lit(t).alias("trial"), F.lit(a).alias("alpha"), F.lit(l).alias("l1_ratio"))
-                     for t, a, l in trial_grid(trials, log_alpha)])
-    per_trial = train_m.select("*", F.inline(grid))
-    # Solving is CPU-bound on a few bytes per row: spread the trials over all cores.
-    per_trial = per_trial.repartition(max(2 * per_trial.sparkSession.sparkContext.defaultParallelism, 1),
-                                      "site_id", "seed")
-    fits = linear.fit_elastic_net(per_trial, [*keys, "trial"], 2, F.col("alpha"), F.col("l1_ratio"))
-    t = test_m.select(*keys, F.col("n").alias("tn"), F.col("sy").alias("tsy"), F.col("syy").alias("tsyy"),
-                      F.col("sx").alias("tsx"), F.col("sxx").alias("tsxx"), F.col("sxy").alias("tsxy"))
-    scored = fits.join(t, keys)
-    c0, c1, c2 = F.col("intercept"), F.col("coef")[0], F.col("coef")[1]
-    sx, sxx, sxy = F.col("tsx"), F.col("tsxx"), F.col("tsxy")
-    # Sum over test rows of (y - c0 - c1 b - c2 b2)^2, expanded into the test moments.
-    fy = c0 * F.col("tsy") + c1 * sxy[0] + c2 * sxy[1]
-    ff = (F.col("tn") * c0 * c0 + 2 * c0 * (c1 * sx[0] + c2 * sx[1])
-          + c1 * c1 * sxx[0] + 2 * c1 * c2 * sxx[1] + c2 * c2 * sxx[3])
-    sse = F.greatest(F.col("tsyy") - 2 * fy + ff, F.lit(0.0))
-    per_split = scored.select("site_id", "seed", "trial", "alpha", "l1_ratio",
-                              F.sqrt(sse / F.col("tn")).alias("rmse"))
-    loss = (per_split.groupBy("site_id", "trial")
-            .agg(F.first("alpha").alias("alpha"), F.first("l1_ratio").alias("l1_ratio"),
-                 F.avg("rmse").alias("loss")))
+    return mean_losses(linear.search_elastic_net(train_m, test_m, keys, 2, trial_grid(trials, log_alpha)))
+
+
+def mean_losses(scored: DataFrame) -> DataFrame:
+    """Test RMSE of every trial per site, averaged over the splits; ``best`` marks the lowest."""
+    loss = (scored.groupBy("site_id", "trial", "alpha", "l1_ratio").agg(F.avg(F.sqrt(F.col("sse") / F.col("n"))).alias("loss")))
     rank = Window.partitionBy("site_id").orderBy(F.col("loss").asc_nulls_last(), "trial")
-    return loss.withColumn("best", F.row_number().over(rank) == 1).select(
-        "site_id", F.col("trial").cast("int").alias("trial"), "alpha", "l1_ratio", "loss", "best")
+    return loss.withColumn("best", F.row_number().over(rank) == 1)
+
+
+#: Yes-or-no features of the days-ahead model: quarters of the month, events and seasons.
+AHEAD_FLAGS = [*[f"month_part_{i}" for i in range(4)], "is_event", "is_spring_autumn", "is_summer", "is_winter"]
+
+
+def tune_days_ahead(rows: DataFrame, level: str, label: str, degree: int, trials: int = 150,
+                    log_alpha: tuple[float, float] = (-2.0, 2.0)) -> DataFrame:
+    """Penalty search of the days-ahead head-count model, per site.
+
+    The model predicts ``label`` from the seasonal average ``level`` and the calendar flags, which are known days
+    before.  The average is z-scored; with ``degree`` 2 all products of two features join in; then every feature is
+    z-scored.  Statistics come from the train rows of each of ten holdout splits, and a trial's loss is
+    its mean test RMSE.  A feature that does not vary among them counts as 0.
+    """
+    part, train = ["site_id", "seed"], F.col("role") == "train"
+    complete = rows.dropna(subset=[level, label])
+    wide = (holdout_splits(complete).join(complete.drop("weekday"), ["site_id", "date"])
+            .select(*part, "role", label, *AHEAD_FLAGS, _standardised(level, part, train)))
+    names = [level, *AHEAD_FLAGS]
+    terms = {name: F.col(name).cast("double") for name in names}
+    if degree == 2:
+        terms |= {f"{a}*{b}": F.col(a).cast("double") * F.col(b) for i, a in enumerate(names) for b in names[i:]}
+    features = {f"x{i}": term for i, term in enumerate(terms.values())}
+    scaled = (wide.select(*part, "role", label, *[term.alias(name) for name, term in features.items()])
+              .select(*part, "role", label, *[_standardised(name, part, train) for name in features]))
+    train_m = linear.moments(scaled.filter(train), part, list(features), label)
+    test_m = linear.moments(scaled.filter(~train), part, list(features), label)
+    return mean_losses(linear.search_elastic_net(train_m, test_m, part, len(features), trial_grid(trials, log_alpha)))
 
 
 def coefficient_summary(fits: DataFrame) -> DataFrame:
@@ -378,10 +390,12 @@ def tune_linear_backtest(snapshots: DataFrame, start: int = 150, trials: int = 1
             .withColumn("best", F.row_number().over(rank) == 1))
 
 
-def people_to_meals_model(train_rows: DataFrame, alpha: float = 1.0, l1_ratio: float = 0.5) -> DataFrame:
+def people_to_meals_model(train_rows: DataFrame, alpha: float = 1.0, l1_ratio: float = 0.5,
+                          params: DataFrame | None = None) -> DataFrame:
     """Per-site people-to-meals model with its scaler statistics, so that new head
     counts can be converted: ``m1, s1`` scale the count into ``b``; ``m2, s2`` scale
-    ``b^2`` into ``b2``; then ``meals = intercept + c_b * b + c_b2 * b2``."""
+    ``b^2`` into ``b2``; then ``meals = intercept + c_b * b + c_b2 * b2``.  With ``params``
+    each site uses its own penalty."""
     train = F.lit(True)
     rows = meal_features(train_rows, ["site_id"], train)
     stats = (train_rows.groupBy("site_id")
@@ -389,7 +403,7 @@ def people_to_meals_model(train_rows: DataFrame, alpha: float = 1.0, l1_ratio: f
                   F.stddev_pop(F.col("people_1130").cast("double")).alias("s1")))
     b = rows.select("site_id", (F.col("b") * F.col("b")).alias("bb")).groupBy("site_id").agg(
         F.avg("bb").alias("m2"), F.stddev_pop("bb").alias("s2"))
-    fits = fit_people_to_meals(rows, ["site_id"], alpha, l1_ratio)
+    fits = fit_people_to_meals(rows, ["site_id"], alpha, l1_ratio, params)
     return (stats.join(b, "site_id").join(fits, "site_id")
             .select("site_id", "m1", "s1", "m2", "s2", "intercept", F.col("coef")[0].alias("c_b"),
                     F.col("coef")[1].alias("c_b2")))
@@ -464,15 +478,8 @@ def tune_one_weekday(rows: DataFrame, trials: int = 1000, log_alpha: tuple[float
     scaled = keyed.select(*part, "role", "people_1220", *[_standardised(c, part, train) for c in features])
     train_m = linear.moments(scaled.filter(train), part, features, "people_1220")
     test_m = linear.moments(scaled.filter(~train), part, features, "people_1220")
-    grid = F.array(*[F.struct(F.lit(t).alias("trial"), F.lit(a).alias("alpha"), F.lit(l).alias("l1_ratio"))
-                     for t, a, l in trial_grid(trials, log_alpha)])
-    per_trial = train_m.select("*", F.inline(grid))
-    # Solving is CPU-bound on a few bytes per row: spread the trials over all cores.
-    per_trial = per_trial.repartition(max(2 * per_trial.sparkSession.sparkContext.defaultParallelism, 1), *part)
-    fit_keys = [*part, "trial"]
-    fits = linear.fit_elastic_net(per_trial, fit_keys, len(features), F.col("alpha"), F.col("l1_ratio"))
-    scored = linear.moment_sse(fits, test_m, part, fit_keys, len(features))
+    scored = linear.search_elastic_net(train_m, test_m, part, len(features), trial_grid(trials, log_alpha))
     rank = Window.partitionBy(*part).orderBy(F.col("loss").asc_nulls_last(), "trial")
-    return (scored.select(*part, F.col("trial").cast("int").alias("trial"), "alpha", "l1_ratio",
-                          F.col("n").alias("test_rows"), F.sqrt(F.col("sse") / F.col("n")).alias("loss"))
+    return (scored.select(*part, "trial", "alpha", "l1_ratio", F.col("n").alias("test_rows"),
+                          F.sqrt(F.col("sse") / F.col("n")).alias("loss"))
             .withColumn("best", F.row_number().over(rank) == 1))

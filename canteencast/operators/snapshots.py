@@ -18,14 +18,13 @@ def snapshot_at(curves: DataFrame, minutes: dict[str, int] | None = None,
     """One row per site and local day holding occupancy at exactly the given minutes.
 
     A day without a row at the anchor time is dropped; other absent times are NULL.
-    This is an exact lookup, not a nearest-time one.  One aggregation on
-    ``(site_id, date)``, which the curves are already partitioned by.
+    This is an exact lookup, not a nearest-time one, so only rows at those minutes are read.
     """
     minutes = minutes or SNAPSHOT_MINUTES
     aggs = [F.max(F.when(F.col("minute_of_day") == m, F.col("occupancy"))).alias(name)
             for name, m in minutes.items()]
     aggs.append(F.max((F.col("minute_of_day") == minutes[anchor]).cast("int")).alias("_has_anchor"))
-    return (curves.groupBy("site_id", "date").agg(*aggs)
+    return (curves.filter(F.col("minute_of_day").isin(*minutes.values())).groupBy("site_id", "date").agg(*aggs)
             .filter(F.col("_has_anchor") == 1).drop("_has_anchor"))
 
 

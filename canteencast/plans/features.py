@@ -10,7 +10,9 @@ from canteencast.operators import calendar_features as cf
 from canteencast.operators import seasonal, weather_features
 from canteencast.plans import ingest
 from canteencast.plans.occupancy import daily_snapshots
+from canteencast.plans.stages import CALENDARS, SNAPSHOTS, stage
 from canteencast.sources import tables
+from canteencast.sources.calendars import with_calendar_flags
 
 
 def noon_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,21 +82,17 @@ def slice_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log target with the event and holiday-adjacent flags per site weekday."""
-    from canteencast.sources.calendars import with_calendar_flags
-    targets = fill_closed_days(spark, data_dir)
-    flagged = with_calendar_flags(targets, ingest.calendar_by_date(spark, data_dir),
-                                  flags=["is_event", "is_holiday_adjacent"])
-    return flagged.select("site_id", "date", "log_people", "is_event", "is_holiday_adjacent")
+    def build() -> DataFrame:
+        flagged = with_calendar_flags(fill_closed_days(spark, data_dir), ingest.calendar_by_date(spark, data_dir),
+                                      flags=["is_event", "is_holiday_adjacent"])
+        return flagged.select("site_id", "date", "log_people", "is_event", "is_holiday_adjacent")
 
+    return stage(spark, data_dir, "serving_features", [*SNAPSHOTS, *CALENDARS], build)
 
-def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serving table plus future weekday rows (2023-07-03 to 2024-01-01) without target.
 
-    The serving table is read three times (sites, existing dates, rows), so it is
-    materialised once in the shared checkpoint folder; it is at daily grain.
-    """
-    return cf.extend_calendar(serving_features(spark, data_dir).checkpoint(),
-                              ingest.calendar_by_date(spark, data_dir))
+def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving table plus future weekday rows (2023-07-03 to 2024-01-01) without target."""
+    return cf.extend_calendar(serving_features(spark, data_dir), ingest.calendar_by_date(spark, data_dir))
 
 
 def build_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +102,7 @@ def build_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Every input is reduced to ``(site_id, date)`` grain before the joins; weather is
     attached through the site's station.
     """
-    # Daily snapshots feed six branches; materialise them once (daily grain) instead of
-    # recomputing the sensor pipeline per branch.
-    snaps = daily_snapshots(spark, data_dir).filter(C.is_weekday(F.col("date"))).checkpoint()
+    snaps = daily_snapshots(spark, data_dir).filter(C.is_weekday(F.col("date")))
     calendar = ingest.calendar_by_date(spark, data_dir)
     sites = tables.load(spark, data_dir, "sites").select("site_id", "station_code")
     series = seasonal.weekday_series(snaps)

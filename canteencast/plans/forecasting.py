@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from canteencast.operators import forecasting as fc
 from canteencast.operators import calendar_features, metrics, regression
 from canteencast.plans import features, ingest
-from canteencast.plans.training import _train_only
+from canteencast.plans.training import meals_model
 from canteencast.sources.calendars import with_calendar_flags
 
 
@@ -87,7 +87,7 @@ def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward head-count forecasts converted into meals with each site's
     people-to-meals model and scored against meals sold (actual first)."""
     preds = sarimax_predictions(spark, data_dir)
-    model = regression.people_to_meals_model(_train_only(spark, data_dir))
+    model = meals_model(spark, data_dir)
     sales = ingest.clean_meal_sales(spark, data_dir)
     meals = regression.predict_meals(preds.select("site_id", "date", F.col("pred").alias("people_pred")),
                                      model, "people_pred")

@@ -1,19 +1,31 @@
 """Jobs that load delivered tables into clean, keyed tables.
 
-Each job takes a session and the folder holding the delivered tables and returns a
-lazy DataFrame.
+Each job takes a session and the folder holding the delivered tables.  The clean tables are
+stored as stages, with the rejected rows beside them, and later jobs start from them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from canteencast.plans.stages import stage
 from canteencast.sources import calendars, flow, head_counts, pages, sales, tables, weather
 
 
 def clean_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered sensor rows as one clean table keyed by ``(sensor_id, ts)``."""
-    return flow.clean_flow_counts(tables.load(spark, data_dir, "flow_counts"))
+    def build() -> DataFrame:
+        flow_quarantine(spark, data_dir)
+        return flow.clean_flow_counts(tables.load(spark, data_dir, "flow_counts"))
+
+    return stage(spark, data_dir, "clean_flow", ["flow_counts"], build, F.date_format("ts", "yyyy-MM"))
+
+
+def flow_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor rows whose time does not parse, with file name and raw text."""
+    return stage(spark, data_dir, "flow_quarantine", ["flow_counts"],
+                 lambda: flow.flow_quarantine(tables.load(spark, data_dir, "flow_counts")))
 
 
 def flow_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +35,17 @@ def flow_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_meal_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meals sold per site and day with corrections applied."""
-    return sales.clean_meal_sales(tables.load(spark, data_dir, "meal_sales"))
+    def build() -> DataFrame:
+        sales_quarantine(spark, data_dir)
+        return sales.clean_meal_sales(tables.load(spark, data_dir, "meal_sales"))
+
+    return stage(spark, data_dir, "clean_sales", ["meal_sales"], build)
+
+
+def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows whose date does not parse."""
+    return stage(spark, data_dir, "sales_quarantine", ["meal_sales"],
+                 lambda: sales.sales_quarantine(tables.load(spark, data_dir, "meal_sales")))
 
 
 def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +55,8 @@ def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_head_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current manual head count per site and day."""
-    return head_counts.latest_head_counts(tables.load(spark, data_dir, "head_counts"))
+    return stage(spark, data_dir, "head_counts", ["head_counts"],
+                 lambda: head_counts.latest_head_counts(tables.load(spark, data_dir, "head_counts")))
 
 
 def extract_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canteencast.operators import coverage, profiles, snapshots
 from canteencast.operators import occupancy as occ
 from canteencast.plans import ingest
+from canteencast.plans.stages import SENSORS, SNAPSHOTS, stage
 from canteencast.sources import tables
 
 
 def occupancy_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running occupancy per site and local day, with local clock columns."""
-    return occ.occupancy_curves(ingest.clean_flow_counts(spark, data_dir),
-                                tables.load(spark, data_dir, "sites"))
+    return stage(spark, data_dir, "occupancy", SENSORS,
+                 lambda: occ.occupancy_curves(ingest.clean_flow_counts(spark, data_dir),
+                                              tables.load(spark, data_dir, "sites")),
+                 F.date_format("date", "yyyy-MM"))
 
 
 def smoothed_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +32,9 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy at 10:00, 11:30 and 12:20, meals sold and relative drops."""
-    curves = occ.occupancy_curves(ingest.clean_flow_counts(spark, data_dir), tables.load(spark, data_dir, "sites"),
-                                  until_minute=max(snapshots.SNAPSHOT_MINUTES.values()))
-    return snapshots.daily_snapshots(curves, ingest.clean_meal_sales(spark, data_dir))
+    return stage(spark, data_dir, "snapshots", SNAPSHOTS,
+                 lambda: snapshots.daily_snapshots(occupancy_curves(spark, data_dir),
+                                                   ingest.clean_meal_sales(spark, data_dir)))
 
 
 def classify_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from canteencast.operators import metrics, seasonal, serving
 from canteencast.plans import features, ingest
 from canteencast.operators import calendar_features as cf
-from canteencast.session import run_dir
-from canteencast.sources import tables
+from canteencast.plans.stages import CALENDARS, SNAPSHOTS, folder
+from canteencast.sources import stored, tables
 from canteencast.sources.calendars import with_calendar_flags
 
 
@@ -27,12 +27,16 @@ def _observed_table(spark: SparkSession, data_dir: str) -> DataFrame:
                                        based.select("site_id", "date", "base"))
 
 
+def _store(spark: SparkSession, data_dir: str, name: str) -> str:
+    """New head counts update the same store; other sensor, sales or calendar data start a new one."""
+    return folder(spark, data_dir, name, [*SNAPSHOTS, *CALENDARS])
+
+
 def append_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving table with each site's current manual head counts written in as the log
     target; the stored serving table is rewritten for the observed sites only."""
     table = _observed_table(spark, data_dir).checkpoint()
-    touched = table.filter("observed").select("site_id").distinct()
-    serving.write_sites(table.join(touched, "site_id", "left_semi"), f"{run_dir(spark, 'serving')}/table")
+    serving.update_serving(spark, _store(spark, data_dir, "serving"), table)
     return table
 
 
@@ -40,19 +44,14 @@ def upsert_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast store with each site's next unobserved date filled by the seasonal-naive
     forecast; the stored table is created when absent and rewritten for touched sites."""
     table = _observed_table(spark, data_dir).checkpoint()
-    extended = table.drop("observed")
-    new_rows = serving.naive_next_forecasts(table, metrics.next_unobserved(table))
-    path = f"{run_dir(spark, 'forecasts')}/store"
-    serving.write_sites(serving.empty_forecast_store(extended), path)
-    store = spark.read.parquet(path).select("site_id", "date", "log_people", "people", "meals")
-    result = serving.upsert(store, new_rows).checkpoint()
-    serving.write_sites(result.join(new_rows.select("site_id").distinct(), "site_id", "left_semi"), path)
-    return result
+    path = _store(spark, data_dir, "forecasts")
+    serving.create_forecasts(spark, path, table)
+    serving.update_forecasts(spark, path, serving.naive_next_forecasts(table, metrics.next_unobserved(table)))
+    store = stored.read(spark, path)
+    return serving.empty_forecast_store(table) if store is None else store
 
 
 def assign_service_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lunch day, forecast in force and display label of each stored page fetch."""
-    days = tables.load(spark, data_dir, "calendar_days")
-    holiday_count = days.filter(F.col("kind") == "holiday").select("day").distinct().count()
-    return serving.assign_service_slot(tables.load(spark, data_dir, "count_pages"),
-                                       tables.load(spark, data_dir, "sites"), days, holiday_count)
+    return serving.assign_service_slot(*[tables.load(spark, data_dir, name)
+                                         for name in ("count_pages", "sites", "calendar_days")])

@@ -1,4 +1,8 @@
-"""Streaming jobs over the delivered tables."""
+"""Streaming jobs over the delivered tables.
+
+Checkpoints and results stay in a folder named after the delivered files, so a job that was stopped
+resumes there, and one that is called again only returns its result.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from canteencast.operators import calendar_features, regression, seasonal
+from canteencast.operators import calendar_features, seasonal
 from canteencast.plans import features, ingest
-from canteencast.plans.training import _train_only
-from canteencast.session import run_dir
+from canteencast.plans.training import meals_model
+from canteencast.plans.stages import CALENDARS, SENSORS, SNAPSHOTS, folder
 from canteencast.sources import tables
 from canteencast.streaming import flow as flow_stream
 from canteencast.streaming import forecasts as forecast_stream
@@ -18,14 +22,14 @@ from canteencast.streaming import head_counts as head_count_stream_mod
 
 def head_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the head counts as a stream and return the current table per site and day."""
-    root = run_dir(spark, "head_count_stream")
+    root = folder(spark, data_dir, "head_count_stream", ["head_counts"])
     head_count_stream_mod.start(spark, data_dir, root, glob="head_counts.parquet")
     return head_count_stream_mod.current(spark, root)
 
 
 def flow_stream_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the sensor deliveries as a stream and return the occupancy table it keeps."""
-    root = run_dir(spark, "flow_stream")
+    root = folder(spark, data_dir, "flow_stream", SENSORS)
     flow_stream.start(spark, data_dir, tables.load(spark, data_dir, "sites"), root, glob="flow_counts.parquet")
     return flow_stream.current(spark, root)
 
@@ -33,11 +37,11 @@ def flow_stream_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """For arriving head counts: append, refit the seasonal model, forecast each touched
     site's next workday and store head count and meals; returns the stored forecasts."""
-    root = run_dir(spark, "forecast_stream")
+    root = folder(spark, data_dir, "forecast_stream", [*SNAPSHOTS, *CALENDARS, "head_counts"])
     extended = calendar_features.fill_future_weekdays(features.extend_calendar(spark, data_dir),
                                                       ingest.calendar_by_date(spark, data_dir)).checkpoint()
     base = seasonal.base_average(features.weekday_series(spark, data_dir)).checkpoint()
-    model = regression.people_to_meals_model(_train_only(spark, data_dir)).checkpoint()
+    model = meals_model(spark, data_dir)
     holidays = tables.load(spark, data_dir, "calendar_days").filter(F.col("kind") == "holiday").select("day")
     forecast_stream.start(spark, data_dir, root, extended, base, model, holidays, glob="head_counts.parquet")
     return forecast_stream.forecasts(spark, root).filter(F.col("people").isNotNull())

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteencast.functions import columns as C
-from canteencast.operators import linear, model_store, regression
+from canteencast.operators import model_store, regression, seasonal
 from canteencast.plans import ingest
+from canteencast.plans.features import date_flags, weekday_series
 from canteencast.plans.occupancy import daily_snapshots
+from canteencast.plans.stages import CALENDARS, SNAPSHOTS, folder, stage
 from canteencast.session import run_dir, store_dir
 from canteencast.sources import tables
 from canteencast.sources.calendars import with_calendar_flags
@@ -56,30 +58,23 @@ def impute_median(spark: SparkSession, data_dir: str, cutoff: str = regression.T
                                          for c in cols]))
 
 
-def _fit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _training_rows(spark, data_dir)
-    return regression.meal_features(rows, ["site_id"], F.col("split") == "train")
-
-
-def _final_fits(spark: SparkSession, data_dir: str, alpha=1.0, l1_ratio=0.5) -> tuple[DataFrame, DataFrame]:
-    rows = _fit_rows(spark, data_dir)
-    fits = regression.fit_people_to_meals(rows.filter(F.col("split") == "train"), ["site_id"], alpha, l1_ratio)
-    return rows, fits
+def meals_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's people-to-meals model (alpha 1, l1 ratio 0.5) with its scaler, fitted once and then loaded."""
+    return stage(spark, data_dir, "models/people_to_meals", [*SNAPSHOTS, *CALENDARS],
+                 lambda: regression.people_to_meals_model(_train_only(spark, data_dir)))
 
 
 def fit_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-site elastic net (alpha 1, l1 ratio 0.5) of meals on the scaled 11:30 count and
-    its square; the coefficients are also saved as the site's model."""
-    _, fits = _final_fits(spark, data_dir)
-    coefs = regression.coefficients_long(fits, ["site_id"]).checkpoint()
-    model_store.save_model(coefs, f"{run_dir(spark, 'models')}/{EXPERIMENT}")
-    return coefs
+    its square; the model is saved with its scaler, so that it can score later rows."""
+    return meals_model(spark, data_dir).select(
+        F.col("site_id"), F.inline(F.array(*[F.struct(F.lit(term).alias("term"), F.col(column).alias("coefficient"))
+                                             for term, column in zip(regression.TERMS, ["intercept", "c_b", "c_b2"])])))
 
 
 def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted meals for every training-set row with the per-site model."""
-    rows, fits = _final_fits(spark, data_dir)
-    scored = linear.predict(rows, fits, ["site_id"], FEATURES)
+    """Predicted meals for every training-set row with the saved per-site model."""
+    scored = regression.predict_meals(_training_rows(spark, data_dir), meals_model(spark, data_dir), "people_1130", "pred")
     return scored.select("site_id", "date", "split", F.col("meals_sold").alias("actual"), "pred")
 
 
@@ -102,6 +97,11 @@ def coefficient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.coefficient_summary(fits)
 
 
+def tuned_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the searches keep their best model, for :func:`model_store.load_model`."""
+    return folder(spark, data_dir, "models/people_to_meals_tuned", [*SNAPSHOTS, *CALENDARS])
+
+
 def tune_people_to_meals(spark: SparkSession, data_dir: str, trials: int = 300) -> DataFrame:
     """Search penalty strength and mix per site (300 trials); every trial is appended to
     the run log and the best is refitted on all train rows and saved."""
@@ -113,10 +113,7 @@ def tune_people_to_meals(spark: SparkSession, data_dir: str, trials: int = 300)
                                 f"{EXPERIMENT}_tuning", ["loss"], ["trial_d", "alpha", "l1_ratio"], FEATURES),
         store_dir(spark, "runs"))
     best = result.filter("best").select("site_id", "alpha", "l1_ratio")
-    rows = _fit_rows(spark, data_dir).filter(F.col("split") == "train")
-    fits = regression.fit_people_to_meals(rows, ["site_id"], params=best)
-    model_store.save_model(regression.coefficients_long(fits, ["site_id"]),
-                           f"{run_dir(spark, 'models')}/{EXPERIMENT}_tuned")
+    model_store.save_model(regression.people_to_meals_model(train, params=best), tuned_model_path(spark, data_dir))
     return result
 
 
@@ -136,6 +133,26 @@ def tune_one_weekday(spark: SparkSession, data_dir: str, trials: int = 1000) ->
     return regression.tune_one_weekday(regression.one_weekday_rows(daily_snapshots(spark, data_dir)), trials)
 
 
+def _days_ahead_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train rows with the seasonal average of the 11:30 count, the log of both, and the calendar flags."""
+    base = seasonal.base_average(weekday_series(spark, data_dir)).select("site_id", "date", "base")
+    flags = date_flags(spark, data_dir).select("site_id", "date", *regression.AHEAD_FLAGS)
+    return (_train_only(spark, data_dir).select("site_id", "date", "weekday", "people_1130")
+            .join(base, ["site_id", "date"]).join(flags, ["site_id", "date"])
+            .withColumns({"log_base": C.safe_log(F.col("base")), "log_people": C.safe_log(F.col("people_1130"))}))
+
+
+def tune_days_ahead(spark: SparkSession, data_dir: str, trials: int = 150) -> DataFrame:
+    """Head count days ahead from the seasonal average and calendar flags (degree two): 150
+    trials over ln(alpha) in [-2, 2], each scored by the mean test RMSE of ten holdout splits."""
+    return regression.tune_days_ahead(_days_ahead_rows(spark, data_dir), "base", "people_1130", 2, trials)
+
+
+def tune_log_days_ahead(spark: SparkSession, data_dir: str, trials: int = 150) -> DataFrame:
+    """The days-ahead model on the log scale, without products of features; errors are log errors."""
+    return regression.tune_days_ahead(_days_ahead_rows(spark, data_dir), "log_base", "log_people", 1, trials)
+
+
 def fit_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised 12:20-on-10:00 regression per site and weekday."""
     return regression.fit_by_weekday(daily_snapshots(spark, data_dir))
@@ -175,13 +192,12 @@ def people_to_meals_training(spark: SparkSession, data_dir: str, trials: int = 3
     splits = regression.holdout_splits(train)
     tuned = regression.tune(train, splits, trials).checkpoint()
     best = tuned.filter("best").select("site_id", "alpha", "l1_ratio", "loss")
-    rows = regression.meal_features(train, ["site_id"], F.lit(True))
-    fits = regression.fit_people_to_meals(rows, ["site_id"], params=best)
-    coefs = regression.coefficients_long(fits, ["site_id"])
-    model_store.save_model(coefs, f"{run_dir(spark, 'models')}/{EXPERIMENT}_final")
+    path = tuned_model_path(spark, data_dir)
+    model_store.save_model(regression.people_to_meals_model(train, params=best), path)
+    model = model_store.load_model(spark, path)
     run_id = model_store.new_run_id()
-    report = best.join(fits.select("site_id", "intercept", F.col("coef")[0].alias("coef_b"),
-                                   F.col("coef")[1].alias("coef_b2")), "site_id")
+    report = best.join(model.select("site_id", "intercept", F.col("c_b").alias("coef_b"),
+                                    F.col("c_b2").alias("coef_b2")), "site_id")
     model_store.append_runs(model_store.run_records(report, run_id, EXPERIMENT, ["loss"],
                                                     ["alpha", "l1_ratio", "intercept", "coef_b", "coef_b2"],
                                                     FEATURES), store_dir(spark, "runs"))
@@ -209,7 +225,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str, trees: int = 100, dept
               RandomForestRegressor(featuresCol="features", labelCol="meals_sold", numTrees=trees,
                                     maxDepth=depth, seed=42)]
     model = Pipeline(stages=stages).fit(rows.filter(F.col("split") == "train"))
-    model.write().overwrite().save(f"{run_dir(spark, 'models')}/{EXPERIMENT}_forest")
+    model.save(f"{run_dir(spark, 'models')}/{EXPERIMENT}_forest")
     return (model.transform(rows)
             .select("site_id", "date", "split", F.col("meals_sold").alias("actual"),
                     F.col("prediction").alias("pred")))

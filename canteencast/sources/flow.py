@@ -93,41 +93,22 @@ def flow_quarantine(raw: DataFrame) -> DataFrame:
     return split_flow(raw)[1]
 
 
-def write_clean_flow(clean: DataFrame, path: str) -> None:
-    """Store the clean table partitioned by month of ``ts``; a rerun replaces the
-    months it covers and leaves the others untouched."""
-    (clean.withColumn("month", F.date_format("ts", "yyyy-MM"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
-
-
 def flow_load_audit(raw: DataFrame) -> DataFrame:
     """Per delivered file: rows, bad timestamps, repeats, superseded rows, kept rows,
     rows with a null count and the number of months its times cover."""
-    parsed = raw.withColumn("ts", parse_flow_ts(F.col("ts_text")))
-    by_key = Window.partitionBy("sensor_id", "ts")
+    by_key = Window.partitionBy("sensor_id", "ts", "rejected_row")
     ordered = by_key.orderBy("loaded_at", "source_file", "count_in", "count_out")
-    good = (parsed.filter(F.col("ts").isNotNull())
-            .withColumn("repeat", F.coalesce(F.lag("loaded_at").over(ordered) == F.col("loaded_at"),
-                                             F.lit(False)))
-            .withColumn("superseded", ~F.col("repeat")
-                        & (F.col("loaded_at") < F.max("loaded_at").over(by_key))))
-    good_stats = (good.groupBy("source_file")
-                  .agg(F.count_if("repeat").alias("repeats"),
-                       F.count_if("superseded").alias("superseded"),
-                       F.count_distinct(F.date_trunc("month", "ts")).alias("ts_months")))
-    all_stats = (parsed.groupBy("source_file")
-                 .agg(F.count(F.lit(1)).alias("rows"),
-                      F.count_if(F.col("ts").isNull()).alias("bad_ts"),
-                      F.count_if(F.col("count_in").isNull() | F.col("count_out").isNull())
-                      .alias("null_counts")))
-    out = all_stats.join(good_stats, "source_file", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "source_file", "rows", "bad_ts",
-        F.coalesce("repeats", zero).alias("repeats"),
-        F.coalesce("superseded", zero).alias("superseded"),
-        (F.col("rows") - F.col("bad_ts") - F.coalesce("repeats", zero)
-         - F.coalesce("superseded", zero)).alias("kept"),
-        "null_counts",
-        F.coalesce("ts_months", zero).alias("ts_months"))
+    bad = F.col("ts").isNull()
+    rows = (raw.withColumn("ts", parse_flow_ts(F.col("ts_text")))
+            # Rejected rows are spread by their text, so that they don't meet in one window.
+            .withColumn("rejected_row", F.when(bad, F.struct("ts_text", "loaded_at", "source_file")))
+            .withColumn("repeat", ~bad & F.coalesce(F.lag("loaded_at").over(ordered) == F.col("loaded_at"), F.lit(False)))
+            .withColumn("superseded", ~bad & ~F.col("repeat") & (F.col("loaded_at") < F.max("loaded_at").over(by_key))))
+    return (rows.groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad_ts"),
+                 F.count_if("repeat").alias("repeats"), F.count_if("superseded").alias("superseded"),
+                 F.count_if(F.col("count_in").isNull() | F.col("count_out").isNull()).alias("null_counts"),
+                 F.count_distinct(F.date_trunc("month", "ts")).alias("ts_months"))
+            .select("source_file", "rows", "bad_ts", "repeats", "superseded",
+                    (F.col("rows") - F.col("bad_ts") - F.col("repeats") - F.col("superseded")).alias("kept"),
+                    "null_counts", "ts_months"))

@@ -1,9 +1,8 @@
 """Reading and writing stage tables.
 
 ``load`` reads one delivered table (Parquet by default) from a data folder with its
-declared schema.  ``write_table`` / ``read_table`` store stage outputs as Parquet
-(partitioned, with dynamic partition overwrite so a rerun replaces only the
-partitions it touches) or as CSV for exchange with other tools.
+declared schema.  ``write_table`` / ``read_table`` exchange tables with other tools as
+Parquet or CSV; tables that jobs keep up to date are in :mod:`canteencast.sources.stored`.
 """
 
 from __future__ import annotations
@@ -23,13 +22,9 @@ def load(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") ->
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Store a stage table.  With ``partition_by`` an overwrite replaces only the
-    partitions present in ``df`` (dynamic partition overwrite)."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+    """Write a table to a new folder; an existing one is an error."""
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":

@@ -1,10 +1,9 @@
 """Sensor deliveries as a stream: the occupancy table kept current.
 
 Per micro-batch: unparseable rows go to quarantine (keyed by batch, so a replay
-rewrites the same rows); parsed rows are merged into the clean table, rewriting only
+replaces the same rows); parsed rows are merged into the clean table, replacing only
 the months of ``ts`` the batch touches; then the occupancy of every local day the
-batch touches is recomputed from the clean table and those day partitions are
-replaced.  Late files and corrections therefore update the days they belong to, and
+batch touches is recomputed from the clean table and those days are replaced.  Late files and corrections therefore update the days they belong to, and
 repeats or replays change nothing.
 """
 
@@ -17,31 +16,23 @@ from pyspark.sql import functions as F
 
 from canteencast.functions import columns as C
 from canteencast.operators.occupancy import occupancy_curves
-from canteencast.sources import flow, schemas
-from canteencast.streaming import store
+from canteencast.sources import flow, schemas, stored
 
 OUTPUT_COLUMNS = ["site_id", "ts", "date", "count_in", "count_out", "cum_in", "cum_out", "occupancy"]
-
-
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+_OUTPUT_TYPES = ["bigint", "timestamp", "date", *["bigint"] * 5]
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, sites: DataFrame) -> None:
     """Apply one delivered batch to the quarantine, clean and occupancy tables."""
     good, bad = flow.split_flow(batch)
-    _overwrite_partitions(bad.withColumn("batch_id", F.lit(batch_id)), f"{root}/quarantine", "batch_id")
-    rows = flow.flow_rows(good).withColumn("month", F.date_format("ts", "yyyy-MM")).checkpoint()
-    months = sorted(r["month"] for r in rows.select("month").distinct().collect())
+    stored.write(bad, f"{root}/quarantine", F.lit(batch_id))
+    rows, month = flow.flow_rows(good), F.date_format("ts", "yyyy-MM")
+    months = [row["month"] for row in rows.select(month.alias("month")).distinct().collect()]
     if not months:
         return
     clean_path = f"{root}/clean"
-    merged_input = rows.drop("month")
-    if store.path_exists(spark, clean_path):
-        previous = spark.read.parquet(clean_path).filter(F.col("month").isin(months)).drop("month")
-        merged_input = previous.unionByName(merged_input)
-    merged = flow.merge_flow_rows(merged_input).withColumn("month", F.date_format("ts", "yyyy-MM")).checkpoint()
-    _overwrite_partitions(merged, clean_path, "month")
+    previous = stored.read(spark, clean_path, months)
+    stored.write(flow.merge_flow_rows(rows if previous is None else previous.unionByName(rows)), clean_path, month)
 
     zones = sites.select("site_id", "time_zone")
     touched = (rows.join(zones, "site_id")
@@ -50,9 +41,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     # Local days can start in the previous UTC month or end in the next one.
     day = datetime.timedelta(days=1)
     near = sorted({(r["date"] + shift).strftime("%Y-%m") for r in touched.collect() for shift in (-day, 0 * day, day)})
-    clean = spark.read.parquet(clean_path).filter(F.col("month").isin(near)).drop("month")
-    curves = occupancy_curves(clean, sites).join(F.broadcast(touched), "date", "left_semi")
-    _overwrite_partitions(curves.select(*OUTPUT_COLUMNS).checkpoint(), f"{root}/occupancy", "date")
+    curves = occupancy_curves(stored.read(spark, clean_path, near), sites).join(touched, "date", "left_semi")
+    stored.write(curves.select(*OUTPUT_COLUMNS), f"{root}/occupancy", F.col("date"))
 
 
 def start(spark: SparkSession, source: str, sites: DataFrame, root: str, glob: str | None = None,
@@ -74,8 +64,12 @@ def start(spark: SparkSession, source: str, sites: DataFrame, root: str, glob: s
 
 def current(spark: SparkSession, root: str) -> DataFrame:
     """The occupancy table as it stands."""
-    return spark.read.parquet(f"{root}/occupancy").select(*OUTPUT_COLUMNS)
+    table = stored.read(spark, f"{root}/occupancy")
+    if table is None:
+        return spark.createDataFrame([], ", ".join(map(" ".join, zip(OUTPUT_COLUMNS, _OUTPUT_TYPES))))
+    return table
 
 
-def quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/quarantine")
+def quarantine(spark: SparkSession, root: str) -> DataFrame | None:
+    """Rejected rows; None where there are none."""
+    return stored.read(spark, f"{root}/quarantine")

@@ -1,10 +1,10 @@
 """The daily forecasting step as a stream over arriving head counts.
 
-For each micro-batch: merge the counts into the versioned head-count state, write the
+For each micro-batch: merge the counts into the head-count state, write the
 current counts into the serving table, refit each touched site's seasonal model on
 its observed history, forecast its next workday (skipping listed holidays), convert
 head count to meals with the site's people-to-meals model and upsert the result into
-the forecast store, rewriting only the touched sites' partitions.
+the forecast store, replacing only the touched sites' rows.
 """
 
 from __future__ import annotations
@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteencast.operators import forecasting, regression, serving
-from canteencast.sources import head_counts, schemas
-from canteencast.streaming import store
-from canteencast.streaming.head_counts import merge_batch
+from canteencast.sources import head_counts, schemas, stored
+from canteencast.streaming.head_counts import merge_batch, state
 
 STORE_COLUMNS = ["site_id", "date", "log_people", "people", "meals"]
 
@@ -34,8 +33,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
                   base: DataFrame, model: DataFrame, holidays: DataFrame) -> None:
     merge_batch(spark, batch, batch_id, f"{root}/state")
     touched = batch.select("site_id").distinct()
-    current = spark.read.parquet(f"{root}/state").drop("month").join(touched, "site_id", "left_semi")
-    latest = head_counts.state_to_latest(current)
+    latest = head_counts.state_to_latest(state(spark, root).join(touched, "site_id", "left_semi"))
     table = serving.append_observations(extended.join(touched, "site_id", "left_semi"), latest, base)
     flat = table.select("site_id", "date", "log_people", "is_event", "is_holiday_adjacent")
     targets = next_workday_targets(flat, holidays)
@@ -46,10 +44,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     new_rows = (regression.predict_meals(picked, model, "people", "meals")
                 .withColumn("meals", F.when(F.col("meals").isNotNull(), F.greatest(F.col("meals"), F.lit(0.0))))
                 .select(*STORE_COLUMNS).checkpoint())
-    path = f"{root}/forecasts"
-    stored = spark.read.parquet(path).select(*STORE_COLUMNS).join(touched, "site_id", "left_semi")
-    updated = serving.upsert(stored, new_rows).checkpoint()
-    serving.write_sites(updated, path)
+    serving.update_forecasts(spark, f"{root}/forecasts", new_rows)
 
 
 def start(spark: SparkSession, source: str, root: str, extended: DataFrame, base: DataFrame, model: DataFrame,
@@ -57,9 +52,7 @@ def start(spark: SparkSession, source: str, root: str, extended: DataFrame, base
     """Run the forecasting stream over head-count files until all available files are
     processed.  The forecast store is created (one empty row per serving date) when
     absent."""
-    path = f"{root}/forecasts"
-    if not store.path_exists(spark, path):
-        serving.write_sites(serving.empty_forecast_store(extended), path)
+    serving.create_forecasts(spark, f"{root}/forecasts", extended)
     reader = spark.readStream.schema(schemas.HEAD_COUNTS)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -75,4 +68,4 @@ def start(spark: SparkSession, source: str, root: str, extended: DataFrame, base
 
 def forecasts(spark: SparkSession, root: str) -> DataFrame:
     """The forecast store as it stands."""
-    return spark.read.parquet(f"{root}/forecasts").select(*STORE_COLUMNS)
+    return stored.read(spark, f"{root}/forecasts")

@@ -2,9 +2,9 @@
 
 Each micro-batch is reduced to merge state (winner plus the set of seen observation
 ids per site and day).  The stored state is partitioned by month of the observed day;
-a batch reads only the months it touches, merges, and replaces those partitions.  The
+a batch reads only the months it touches, merges, and stores new versions of them.  The
 merge is idempotent (latest arrival wins, id sets are unions), so a replayed batch or a
-restart after a partial write leaves the same table, and late rows update their own day.
+restart after a broken write leaves the same table, and late rows update their own day.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canteencast.sources import head_counts, schemas
-from canteencast.streaming import store
+from canteencast.sources import head_counts, schemas, stored
 
 
 def _month(col: str = "obs_date"):
@@ -23,15 +22,11 @@ def _month(col: str = "obs_date"):
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_path: str) -> None:
     """Merge one batch of raw head counts into the stored state."""
     batch_state = head_counts.head_count_state(batch).withColumn("month", _month()).checkpoint()
-    months = sorted(r["month"] for r in batch_state.select("month").distinct().collect())
-    if not months:
-        return
-    merged = batch_state.drop("month")
-    if store.path_exists(spark, state_path):
-        previous = spark.read.parquet(state_path).filter(F.col("month").isin(months)).drop("month")
+    months = [row["month"] for row in batch_state.select("month").distinct().collect()]
+    merged, previous = batch_state.drop("month"), stored.read(spark, state_path, months)
+    if previous is not None:
         merged = head_counts.merge_head_count_state(previous, merged)
-    (merged.withColumn("month", _month()).checkpoint()
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(state_path))
+    stored.write(merged, state_path, _month())
 
 
 def start(spark: SparkSession, source: str, root: str, glob: str | None = None,
@@ -54,7 +49,8 @@ def start(spark: SparkSession, source: str, root: str, glob: str | None = None,
 
 def state(spark: SparkSession, root: str) -> DataFrame:
     """The stored merge state (one row per site and day, with the seen ids)."""
-    return spark.read.parquet(f"{root}/state").drop("month")
+    table = stored.read(spark, f"{root}/state")
+    return head_counts.head_count_state(spark.createDataFrame([], schemas.HEAD_COUNTS)) if table is None else table
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
