@@ -205,8 +205,8 @@ def tune_days_ahead(rows: DataFrame, level: str, label: str, degree: int, trials
     """Penalty search of the days-ahead head-count model, per site.
 
     The model predicts ``label`` from the seasonal average ``level`` and the calendar flags, which are known days
-    before.  The average is z-scored; with ``degree`` 2 all products of two features join in; then every feature is
-    z-scored.  Statistics come from the train rows of each of ten holdout splits, and a trial's loss is
+    before.  The average is z-scored; with ``degree`` 2 its products with itself and with each flag join in; then
+    every feature is z-scored.  Statistics come from the train rows of each of ten holdout splits, and a trial's loss is
     its mean test RMSE.  A feature that does not vary among them counts as 0.
     """
     part, train = ["site_id", "seed"], F.col("role") == "train"
@@ -216,7 +216,7 @@ def tune_days_ahead(rows: DataFrame, level: str, label: str, degree: int, trials
     names = [level, *AHEAD_FLAGS]
     terms = {name: F.col(name).cast("double") for name in names}
     if degree == 2:
-        terms |= {f"{a}*{b}": F.col(a).cast("double") * F.col(b) for i, a in enumerate(names) for b in names[i:]}
+        terms |= {f"{level}*{name}": F.col(level) * F.col(name) for name in names}
     features = {f"x{i}": term for i, term in enumerate(terms.values())}
     scaled = (wide.select(*part, "role", label, *[term.alias(name) for name, term in features.items()])
               .select(*part, "role", label, *[_standardised(name, part, train) for name in features]))
