@@ -1,7 +1,8 @@
 """Token ids of texts, and a compact file format for them.
 
 **Encoding.**  A byte-level tokenizer never joins two words over a single space, so a batch is
-cut there, each different unit is encoded once, and the ids are laid out in text order.
+cut there, each different unit is encoded once, and the ids are laid out in text order.  A special
+token spelled out in a text gets its own id, as the tokenizer does by default.
 
 **Files.**  A token data set is a Parquet folder written by Spark, so lost tasks are repeated
 and only whole results count.  Each row is a chunk of whole documents.  Its ids stand in
@@ -43,10 +44,12 @@ def load_tokenizer(path: str):
     tokenizer = Tokenizer.from_file(path)
     if not isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) or tokenizer.pre_tokenizer.add_prefix_space:
         raise ValueError(f"{path} is not a byte-level tokenizer without a prefix space")
-    tokenizer.encode_special_tokens = True
-    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    vocabulary, added = tokenizer.get_vocab(with_added_tokens=True), tokenizer.get_added_tokens_decoder()
+    if any(t.lstrip or t.rstrip or " " in t.content for t in added.values()):
+        raise ValueError(f"{path} has added tokens that take in spaces, where texts are cut")
     sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    sizes[list(added)] = [len(t.content.encode()) for t in added.values()]
     return tokenizer, sizes
 
 
