@@ -5,6 +5,9 @@ comments), and ``article`` or ``main`` mark the text itself.  Where a page marks
 remaining lines are compared with the page of the nearest URL on the same host: both are
 aligned by their longest common subsequence, and the lines they share are the site's, not the page's.
 
+Names and forms may also enclose a whole page.  So text in furniture is read too, with the number of
+furniture elements around it: an article inside such a container, or a form with most of the text, is the page's.
+
 Pages are sorted by host and URL path over the whole cluster, so near URLs are neighbours and
 a host with very many pages spreads over many tasks.
 """
@@ -30,45 +33,62 @@ _BLOCKS = frozenset("address article aside blockquote body center dd details dia
                     "form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th "
                     "thead tr ul".split())
 _MAIN = frozenset(["article", "main"])
-_FURNITURE = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg "
-                       "template textarea title".split())
+_UNSEEN = frozenset("button canvas head iframe noscript object script select style svg template textarea title".split())
+_FURNITURE = frozenset("aside dialog footer menu nav".split())
 _ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
-#: Whole words of class names and ids that mark furniture.
+#: Whole words of class names and ids that mark furniture; "has-sidebar" tells of a layout, and page builders call any block a widget.
 _NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?<!\bwithout[_-])(?<!\belementor-(?=widget))(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notices?|notification|popup|promo\w*|related|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
 
+class Line(NamedTuple):
+    """A text block: whether it stands in an article or main element or in a form, and how many furniture elements enclose it."""
+
+    text: str
+    main: bool
+    form: bool
+    depth: int
+
+
+class _Open(NamedTuple):
+    tag: str = ""
+    unseen: bool = False
+    main: bool = False
+    form: bool = False
+    depth: int = 0
+
+
 class _Lines(HTMLParser):
-    """Text blocks in page order, each with whether it stands in the page's main element."""
+    """Text blocks in page order."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool, bool]] = []
-        self.lines: list[tuple[str, bool]] = []
+        self.stack: list[_Open] = []
+        self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.hidden = self.main = False
+        self.at = _Open()
 
     def _enter(self) -> None:
-        _, self.hidden, self.main = self.stack[-1] if self.stack else ("", False, False)
+        self.at = self.stack[-1] if self.stack else _Open()
 
     def end_block(self) -> None:
         line = " ".join("".join(self.parts).split())
         if line:
-            self.lines.append((line, self.main))
+            self.lines.append(Line(line, self.at.main, self.at.form, self.at.depth))
         self.parts = []
 
     def _close(self, tag: str) -> None:
         for at in range(len(self.stack) - 1, -1, -1):
-            if self.stack[at][0] == tag:
+            if self.stack[at].tag == tag:
                 del self.stack[at:]
                 break
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_block()
-            if self.stack and self.stack[-1][0] == "p":  # a block ends an open paragraph
+            if self.stack and self.stack[-1].tag == "p":  # a block ends an open paragraph
                 self.stack.pop()
                 self._enter()
         elif tag == "br":
@@ -77,10 +97,13 @@ class _Lines(HTMLParser):
             return
         values = dict(attrs)
         names = f"{values.get('class') or ''} {values.get('id') or ''}"
+        main = tag in _MAIN or values.get("role") == "main"
         furniture = tag not in ("html", "body", *_MAIN) and (
-            tag in _FURNITURE or tag == "header" and not self.main or "hidden" in values
+            tag in _FURNITURE or tag == "header" and not self.at.main
             or (values.get("role") or "").lower() in _ROLES or bool(_NAMES.search(names)))
-        self.stack.append((tag, self.hidden or furniture, self.main or tag in _MAIN or values.get("role") == "main"))
+        unseen = tag in _UNSEEN or "hidden" in values and tag not in ("html", "body", *_MAIN)
+        self.stack.append(_Open(tag, self.at.unseen or unseen, self.at.main or main, not main and (self.at.form or tag == "form"),
+                                self.at.depth + furniture))
         self._enter()
 
     def handle_endtag(self, tag: str) -> None:
@@ -91,7 +114,7 @@ class _Lines(HTMLParser):
             self._enter()
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.at.unseen:
             self.parts.append(data)
 
 
@@ -102,13 +125,29 @@ class Page(NamedTuple):
     marked: bool
 
 
+def _size(lines: list[Line]) -> int:
+    return sum(len(line.text) for line in lines)
+
+
+def _without_forms(lines: list[Line]) -> list[Line]:
+    """The lines outside forms, or all if forms hold most of the text."""
+    outside = [line for line in lines if not line.form]
+    return outside if 2 * _size(outside) >= _size(lines) else lines
+
+
 def read_page(html: str | None) -> Page:
     reader = _Lines()
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    main = [line for line, in_main in reader.lines if in_main]
-    return Page(main, True) if main else Page([line for line, _ in reader.lines], False)
+    main = [line for line in reader.lines if line.main]
+    depth = min((line.depth for line in main), default=0)
+    main = _without_forms([line for line in main if line.depth == depth])
+    rest = _without_forms([line for line in reader.lines if not line.main and not line.depth])
+    # An article in furniture may be a teaser; then there is more text outside.
+    sure = not depth and any(not line.form for line in main)
+    marked = bool(main) and (sure or _size(main) > _size(rest))
+    return Page([line.text for line in (main if marked else rest)], marked)
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
