@@ -5,7 +5,7 @@ card number with a valid check digit for one that had it, a woman's name in Cyri
 Cyrillic.  The same entity gets the same surrogate in every text, so references stay intact.
 
 Formats map onto numbers, and a keyed permutation of these numbers without fixed points gives the
-surrogate.  Family names are drawn from syllables instead, where two could meet.  A family name
+surrogate.  So different entities can't meet, in one text or in two, and none stays as it was.  A family name
 found once in a text is replaced wherever else it stands in that text.
 """
 
@@ -51,8 +51,8 @@ FIRST_NAMES = {
 }
 #: Forms of address in English, German, French and Spanish.
 TITLES = ("Mr.", "Mrs.", "Ms.", "Miss", "Mr", "Mrs", "Ms", "Dr.", "Prof.", "Herr", "Herrn", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sr.", "Sra.")
-_SYLLABLES = {"latin": "bar ber dan del fer gar hol kan lan len mar mel nor pel ran ros sal sen tal ten tor val ver wen".split(),
-              "cyrillic": "бар вер дан зор кал лен мар нов пав рос сав тар".split()}
+#: Letters of names that stand for each other, so that surrogates can be spoken.
+_SOUNDS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäãåéèêëíìîïóòôöõúùûü", "çñ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
 #: Capitalised words that may follow a first name but are no family name.
 _COMMON = frozenset("The And But Or For Nor Of In On At To From By With Is Was Has Had He She It They We You His Her This That When Who "
                     "Und Der Die Das Ist Et Le La Les Des El Los Las Y И В На".split())
@@ -104,6 +104,11 @@ def like_signs(sign: str) -> str:
     return "".join(c for c in map(chr, range(max(128, block), block + 256)) if kind(c) == kind(sign))
 
 
+@lru_cache(maxsize=None)
+def like_sounds(sign: str) -> str:
+    return next((sounds for sounds in _SOUNDS if sign in sounds), None) or like_signs(sign)
+
+
 class Surrogates:
     """Surrogates under one secret key."""
 
@@ -181,10 +186,9 @@ class Surrogates:
         return lead + self.signs(value, f"secret{hexadecimal}", lambda c: hexadecimal if c in hexadecimal else like_signs(c))
 
     def family(self, text: str) -> str:
-        syllables = _SYLLABLES["cyrillic" if re.search("[А-я]", text) else "latin"]
-        number = int.from_bytes(blake2b(text.lower().encode(), key=self.key, digest_size=16).digest(), "big")
-        new = "".join(syllables[number // len(syllables) ** i % len(syllables)] for i in range(3))
-        return new.upper() if text.isupper() else new.capitalize()
+        """Vowels become vowels and other letters such letters; the case of each place stays."""
+        low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+        return "".join(new.upper() if old.isupper() and len(new.upper()) == 1 else new for old, new in zip(text, self.signs(low, "family", like_sounds)))
 
     def first(self, text: str) -> str:
         """Common first names change within their script and gender, others by their letters."""
