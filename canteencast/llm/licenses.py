@@ -4,6 +4,8 @@ A sentence that may be a notice is compressed on its own and once more with each
 text as a raw zstandard dictionary.  What a license text helps most is most likely taken from it.  The
 licenses that help most are then compared word by word with the sentence; the one with the
 fewest differences wins, if they are few and touch neither its name nor its version.
+
+Usual notices, titles and SPDX lines that name one license word for word need no comparison.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ MIN_SAVING = 0.3
 MIN_WORDS = 4
 QUOTED_WORDS = 8
 _COMPARED = 4
-_HINT = "licen[sc]e|copyright|permission is hereby|public domain|without warranty|redistribution and use"
+#: Telling words that stand in many other texts too.
+_COMMON = frozenset("mit isc general lesser attribution".split())
 
 _GRANTS = ["Licensed under {}", "Released under {}", "This work is licensed under {}", "This project is released under {}",
            "This software is distributed under the terms of {}", "Available under {}"]
@@ -80,6 +83,28 @@ def plain(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
 
 
+def whole_notices(name: str) -> list[str]:
+    """Sentences and lines that name a license in full."""
+    names, _, wording = LICENSES[name]
+    bare = [re.sub("^(?:the|a) ", "", n) for n in names]
+    ids = [name, *([f"{name}-only", f"{name}-or-later"] if "GPL" in name else [])]
+    return [*(g.format(n) for g in [*_GRANTS, "License: {}"] for n in {*names, *bare}), *(f"SPDX-License-Identifier: {i}" for i in ids),
+            *(title for b in bare if len(plain(b)) > 1 for title in (b, f"The {b}")), *(w for w in re.split(r"(?<!\bv)[.;]\s", wording) if w)]
+
+
+def _hint() -> str:
+    """Pattern of the words without which no sentence is compared; each whole notice has some of them."""
+    telling = {w for _, words, _ in LICENSES.values() for w in plain(words) if len(w) > 2 and w.isalnum() and w not in _COMMON}
+    phrases = ["licen[sc]e", "copyright", "permission is hereby", "public domain", "without warranty", "redistribution and use", *sorted(telling)]
+    phrases += [r"\W+".join(plain(n)) for names, *_ in LICENSES.values() for n in names if len(plain(n)) > 1]
+    hint = rf"(?i:{'|'.join(phrases)})|\b(?:MIT|ISC)\b"
+    rest = {r"\W+".join(plain(s)[:MIN_WORDS]) for name in LICENSES for s in whole_notices(name) if not re.search(hint, s)}
+    return "|".join([hint, *(f"(?i:{start})" for start in sorted(rest))])
+
+
+_HINT = _hint()
+
+
 class LicenseTexts:
     """Wording, telling words and compressor of each license."""
 
@@ -90,6 +115,11 @@ class LicenseTexts:
             sentences = [plain(s) for s in [*(g.format(n) for g in _GRANTS for n in names), *re.split(r"[.;:]\s", wording)] if s]
             raw = zstandard.ZstdCompressionDict(" ".join(sum(sentences, [])).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             self.known[name] = (sentences, {*plain(telling)}, zstandard.ZstdCompressor(level=19, dict_data=raw))
+        owners: dict[tuple[str, ...], set[str]] = {}
+        for name in licenses:
+            for notice in whole_notices(name):
+                owners.setdefault(tuple(plain(notice)), set()).add(name)
+        self.whole = {words: min(names) for words, names in owners.items() if len(names) == 1}
         self.telling = set().union(*(t for _, t, _ in self.known.values()))
 
     def savings(self, words: list[str]) -> list[tuple[float, str]]:
@@ -118,6 +148,8 @@ class LicenseTexts:
     def identify(self, sentence: str) -> tuple[str, float, list[str]] | None:
         """License of a notice, the saving, and the words that differ; None if it is no known notice."""
         words = plain(sentence)
+        if name := self.whole.get(tuple(words)):
+            return name, next(saving for saving, other in self.savings(words) if other == name), []
         if len(words) < MIN_WORDS:
             return None
         best = None
@@ -135,8 +167,8 @@ class LicenseTexts:
 def find_notices(text: str, known: LicenseTexts) -> list[tuple[int, str, str, float, list[str]]]:
     """``(place, sentence, license, saving, differences)`` of each notice in a text."""
     found = []
-    for match in re.finditer(r"[^\s](?:[^\n.;]|[.;](?!\s))*", text):
-        if re.search(_HINT, match[0], re.I) and (license := known.identify(match[0])):
+    for match in re.finditer(r"[^\s](?:[^\n.;]|[.;](?!\s)|(?<=\bv)\.)*", text):
+        if re.search(_HINT, match[0]) and (license := known.identify(match[0])):
             found.append((match.start(), match[0], *license))
     return found
 
@@ -153,7 +185,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = LicenseTexts(LICENSES)
         for part in text_slices(batches):
-            part = part.filter(pc.match_substring_regex(part.column("text"), f"(?i){_HINT}"))
+            part = part.filter(pc.match_substring_regex(part.column("text"), _HINT))
             rows = [(i, *notice) for i, text in enumerate(part.column("text").to_pylist()) for notice in find_notices(text, known)]
             if rows:
                 row, *columns = zip(*rows)
