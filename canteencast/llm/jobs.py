@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canteencast.llm import benchmarks, language, licenses, packing, pages, quality, simhash, substrings, surrogates, tokens
+from canteencast.llm import (benchmarks, byte_pairs, infilling, language, licenses, packing, pages, phrases, quality, simhash,
+                             substrings, surrogates, tokens)
 from canteencast.session import run_dir, shared_dir
 
 #: Secret for surrogates where the session sets none in ``spark.canteencast.surrogateKey``.
@@ -80,3 +81,21 @@ def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in documents."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def byte_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level BPE ids of every document and the text decoded from them, as digests."""
+    ranks = byte_pairs.default_ranks()
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_corpus(read_table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with digests of the output and the restored text."""
+    return infilling.fill_in_middle(read_table(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of two to five words that stand together more often than chance explains, per language."""
+    return phrases.find_phrases(read_table(spark, data_dir, "documents"))

@@ -49,8 +49,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of all rows end to end, and the offset of each row (null: empty)."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    """Bytes of all rows of a text or binary column end to end, and the offset of each row (null: empty)."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = column.buffers()[2]
     if data is None or len(offsets) == 0:

@@ -1,8 +1,9 @@
 """Token ids of texts, and a compact file format for them.
 
 **Encoding.**  A byte-level tokenizer never joins two words over a single space, so a batch is
-cut there, each different unit is encoded once, and the ids are laid out in text order.  A special
-token spelled out in a text gets its own id, as the tokenizer does by default.
+cut there, each different unit is encoded once, and the ids are laid out in text order.  Units that
+a Python worker has met before, in this task or an earlier one, keep their ids in a table of bounded
+size.  A special token spelled out in a text gets its own id, as the tokenizer does by default.
 
 **Files.**  A token data set is a Parquet folder written by Spark, so lost tasks are repeated
 and only whole results count.  Each row is a chunk of whole documents.  Its ids stand in
@@ -14,6 +15,7 @@ other columns are the index: shard, chunk, place of the chunk in its shard, the
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,21 +38,49 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def load_tokenizer(path: str):
-    """The tokenizer of a file and the number of bytes behind each id."""
-    from tokenizers import Tokenizer, pre_tokenizers
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core already
-    tokenizer = Tokenizer.from_file(path)
-    if not isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) or tokenizer.pre_tokenizer.add_prefix_space:
-        raise ValueError(f"{path} is not a byte-level tokenizer without a prefix space")
-    vocabulary, added = tokenizer.get_vocab(with_added_tokens=True), tokenizer.get_added_tokens_decoder()
-    if any(t.lstrip or t.rstrip or " " in t.content for t in added.values()):
-        raise ValueError(f"{path} has added tokens that take in spaces, where texts are cut")
-    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-    sizes[list(added)] = [len(t.content.encode()) for t in added.values()]
-    return tokenizer, sizes
+class KnownWords:
+    """A tokenizer, and the ids of the words that it has encoded so far, at most ``limit`` of them."""
+
+    def __init__(self, path: str, limit: int = 1 << 20):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core already
+        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        splitter = self.tokenizer.pre_tokenizer
+        if not isinstance(splitter, pre_tokenizers.ByteLevel) or splitter.add_prefix_space:
+            raise ValueError(f"{path} is not a byte-level tokenizer without a prefix space")
+        vocabulary, added = self.tokenizer.get_vocab(with_added_tokens=True), self.tokenizer.get_added_tokens_decoder()
+        if any(t.lstrip or t.rstrip or " " in t.content for t in added.values()):
+            raise ValueError(f"{path} has added tokens that take in spaces, where texts are cut")
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.token_bytes[list(added)] = [len(t.content.encode()) for t in added.values()]
+        self.hashes, self.starts, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.uint32)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each hash in the table, and whether it is there."""
+        at = np.searchsorted(self.hashes, hashes)
+        seen = at < len(self.hashes)
+        seen[seen] = self.hashes[at[seen]] == hashes[seen]
+        return at, seen
+
+    def add(self, at: np.ndarray, hashes: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
+        """Keep new words, as long as there is room."""
+        room = max(0, self.limit - len(self.hashes))
+        at, hashes, counts = at[:room], hashes[:room], counts[:room]
+        starts = len(self.ids) + np.cumsum(counts) - counts
+        self.hashes, self.starts = np.insert(self.hashes, at, hashes), np.insert(self.starts, at, starts)
+        self.counts, self.ids = np.insert(self.counts, at, counts), np.append(self.ids, ids[:counts.sum()])
+
+
+def load_tokenizer(path: str) -> KnownWords:
+    """The tokenizer of a file; the tasks that a Python worker runs one after another share it with its words."""
+    shared = sys.__dict__.setdefault("_canteencast_tokenizers", {})
+    key = path, os.path.getmtime(path)
+    if key not in shared:
+        shared[key] = KnownWords(path)
+    return shared[key]
 
 
 def _solid(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,24 +93,19 @@ def _solid(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, ends
 
 
-def encode_texts(column: pa.Array, loaded: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all rows end to end, and where each row's ids begin (null: no ids).
-
-    ``loaded`` is what ``load_tokenizer`` returns.
-    """
-    tokenizer, sizes = loaded
-    data, offsets = text_bytes(column)
-    if not len(data):
-        return np.zeros(0, np.uint32), np.zeros(len(column) + 1, np.int64)
+def find_units(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts may be cut: their starts, and single spaces between two other characters."""
     starts_word, ends_word = _solid(data)
     cut = np.zeros(len(data), bool)
     cut[1:-1] = (data[1:-1] == 32) & ends_word[:-2] & starts_word[2:]
     cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
-    starts = np.flatnonzero(cut)
-    ends = np.append(starts[1:], len(data))
-    _, first, which = np.unique(hash_spans(data, starts), return_index=True, return_inverse=True)
+    return np.flatnonzero(cut)
+
+
+def _encode_units(data: np.ndarray, head: np.ndarray, tail: np.ndarray, known: KnownWords) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the units from ``head`` to ``tail``, end to end, and their number for each unit."""
+    starts_word, ends_word = _solid(data)
     # Units of one space and a word may follow each other in a text that is encoded at once.
-    head, tail = starts[first], ends[first]
     plain = (data[head] == 32) & (tail - head > 1) & starts_word[np.minimum(head + 1, len(data) - 1)] & ends_word[tail - 1]
     raw = data.tobytes()
     order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
@@ -90,16 +115,40 @@ def encode_texts(column: pa.Array, loaded: tuple) -> tuple[np.ndarray, np.ndarra
     bounds = [*np.flatnonzero(np.append(True, group[1:] != group[:-1])).tolist(), joined] if joined else [0]
     spans = [raw[a:b] for a, b in zip(head[order].tolist(), tail[order].tolist())]
     texts = [b"".join(spans[a:b]).decode() for a, b in zip(bounds, bounds[1:])] + [s.decode() for s in spans[joined:]]
-    ids = np.concatenate([np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    ids = np.concatenate([np.array(e.ids, np.uint32) for e in known.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
     # Tokens keep within their units, so bytes tell where a unit's ids end.
-    reached = np.append(0, np.cumsum(sizes[ids]))
+    reached = np.append(0, np.cumsum(known.token_bytes[ids]))
     edge = np.searchsorted(reached, np.append(0, np.cumsum(sizes_in_bytes)))
-    unit_start, unit_size = np.zeros(len(first), np.int64), np.zeros(len(first), np.int64)
-    unit_start[order], unit_size[order] = edge[:-1], np.diff(edge)
+    starts, counts = np.empty(len(head), np.int64), np.empty(len(head), np.int64)
+    starts[order], counts[order] = edge[:-1], np.diff(edge)
+    return ids[spread(starts, counts)], counts
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Indexes of the spans of these sizes, end to end."""
+    total = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    return np.repeat(starts - total[:-1], sizes) + np.arange(total[-1])
+
+
+def encode_texts(column: pa.Array, known: KnownWords) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all rows end to end, and where each row's ids begin (null: no ids)."""
+    data, offsets = text_bytes(column)
+    if not len(data):
+        return np.zeros(0, np.uint32), np.zeros(len(column) + 1, np.int64)
+    starts = find_units(data, offsets)
+    hashes, first, which = np.unique(hash_spans(data, starts), return_index=True, return_inverse=True)
+    at, seen = known.find(hashes)
+    unit_start, unit_size, ids = np.zeros(len(first), np.int64), np.zeros(len(first), np.int64), known.ids
+    unit_start[seen], unit_size[seen] = known.starts[at[seen]], known.counts[at[seen]]
+    if not seen.all():
+        new = ~seen
+        new_ids, counts = _encode_units(data, starts[first[new]], np.append(starts[1:], len(data))[first[new]], known)
+        unit_start[new], unit_size[new] = len(ids) + np.cumsum(counts) - counts, counts
+        ids = np.append(ids, new_ids)
+        known.add(at[new], hashes[new], counts, new_ids)
     counts = unit_size[which]
     total = np.append(0, np.cumsum(counts))
-    place = np.repeat(unit_start[which] - total[:-1], counts) + np.arange(total[-1])
-    return ids[place], total[np.searchsorted(starts, offsets)]
+    return ids[spread(unit_start[which], counts)], total[np.searchsorted(starts, offsets)]
 
 
 def add_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
