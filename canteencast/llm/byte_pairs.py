@@ -1,7 +1,7 @@
 """Byte-level BPE for a whole corpus: every different word is encoded once.
 
 1. Texts are cut into words at single spaces, which the split pattern never joins over, so a word is one or
-   more whole pre-tokens.  A block of texts is stored as its different words and, for each place, a word's number.
+   more whole pre-tokens.  A block of texts becomes its different words and, for each place, a word's number.
 2. The different words of all blocks are shuffled by their hash.  A task meets every block's copy of a
    word, encodes it at the first one, and sends the ids back to each block.
 3. Ids join their block again and are laid out by place.
@@ -15,24 +15,25 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canteencast.llm.text import hash_spans, text_bytes, text_slices
 from canteencast.llm.tokens import find_units, from_planes, spread, to_planes
-from canteencast.session import run_dir
 
 #: Split pattern of the rank files: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 16 << 20
-_WORDS_IN_TASK = 1 << 20
+_BYTES_IN_TASK = 32 << 20
 _WORDS_AT_ONCE = 1 << 18
-_BLOCK = ("block long, doc_ids array<long>, bounds array<binary>, places array<binary>, n_words long, "
-          "hashes array<binary>, sizes array<binary>, words binary")
+_PLACES = "block long, check long, doc_ids array<long>, bounds array<binary>, places array<binary>, n_words long"
+_WORDS = "part int, block long, check long, sizes array<binary>, words binary"
 
 
 def default_ranks() -> str:
@@ -71,20 +72,38 @@ def _runs(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         a = b
 
 
-def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts as their different words, in order of hash, and the word at each place."""
-    block = TaskContext.get().partitionId() << 33
+class Block(NamedTuple):
+    """Some texts as their different words, in order of hash, and the word at each place."""
+
+    number: int
+    check: int
+    doc_ids: pa.Array
+    data: np.ndarray
+    bounds: np.ndarray
+    places: np.ndarray
+    hashes: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    number = TaskContext.get().partitionId() << 33
     for part in text_slices(batches, limit=BLOCK_BYTES):
         data, offsets = text_bytes(part.column("text"))
         starts = find_units(data, offsets)
-        hashes, first, which = np.unique(hash_spans(data, starts), return_index=True, return_inverse=True)
+        hashes, first, places = np.unique(hash_spans(data, starts), return_index=True, return_inverse=True)
         sizes = np.append(starts[1:], len(data))[first] - starts[first]
-        row = (block, part.column("doc_id").to_pylist(), to_planes(np.searchsorted(starts, offsets), 1), to_planes(which, 1),
-               len(first), to_planes(hashes >> np.uint64(32), 1), to_planes(sizes, 1), data[spread(starts[first], sizes)].tobytes())
-        planes = pa.list_(pa.binary())
-        types = [pa.int64(), pa.list_(pa.int64()), planes, planes, pa.int64(), planes, planes, pa.binary()]
-        yield pa.record_batch([pa.array([v], t) for v, t in zip(row, types)], [c.split()[0] for c in _BLOCK.split(", ")])
-        block += 1
+        check = int(np.bitwise_xor.reduce(hashes, initial=np.uint64(0)) >> np.uint64(1))
+        yield Block(number, check, part.column("doc_id"), data, np.searchsorted(starts, offsets), places, hashes, starts[first], sizes)
+        number += 1
+
+
+def _list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    planes = pa.list_(pa.binary())
+    types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), planes, planes, pa.int64()]
+    for b in _blocks(batches):
+        row = b.number, b.check, b.doc_ids.to_pylist(), to_planes(b.bounds, 1), to_planes(b.places, 1), len(b.hashes)
+        yield pa.record_batch([pa.array([v], t) for v, t in zip(row, types)], [c.split()[0] for c in _PLACES.split(", ")])
 
 
 def encode_corpus(docs: DataFrame, ranks: str) -> DataFrame:
@@ -92,37 +111,33 @@ def encode_corpus(docs: DataFrame, ranks: str) -> DataFrame:
 
     ``ids`` are little-endian unsigned 32-bit integers, those that the ``tiktoken`` library gives for the whole
     text without special tokens.  Null and empty texts have none.  Repeated rows and null keys are
-    kept; other columns are ignored.
+    kept; other columns are ignored.  ``docs`` is read twice and must give its rows in the same order, as a stored
+    table does; otherwise the job stops with an error.
     """
-    spark = docs.sparkSession
-    path = run_dir(spark, "words")
-    (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_list_words, _BLOCK)
-     .write.option("compression", "zstd").parquet(path))
-    blocks = spark.read.parquet(path)
-    entries = blocks.agg(F.sum("n_words")).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-entries // _WORDS_IN_TASK))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // _BYTES_IN_TASK))
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A block's words, packed for each range of hashes."""
-        for batch in batches:
-            for block, hashes, sizes, words in zip(*(c.to_pylist() for c in batch.columns)):
-                sizes, part = from_planes(sizes), (from_planes(hashes).astype(np.uint64) * np.uint64(parts)) >> np.uint64(32)
-                edges = np.flatnonzero(np.diff(part, prepend=-1)).tolist() + [len(part)]
-                ends = np.append(0, np.cumsum(sizes, dtype=np.int64))
-                rows = [(int(part[a]), block, to_planes(sizes[a:b], 1), words[ends[a]:ends[b]]) for a, b in zip(edges, edges[1:])]
-                if rows:
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64(), pa.list_(pa.binary()), pa.binary()])],
-                                          ["part", "block", "sizes", "words"])
+        types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.binary()), pa.binary()]
+        for b in _blocks(batches):
+            part = ((b.hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            edges = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]
+            rows = [(int(part[i]), b.number, b.check, to_planes(b.sizes[i:j], 1),
+                     zstandard.compress(b.data[spread(b.starts[i:j], b.sizes[i:j])].tobytes(), 3)) for i, j in zip(edges, edges[1:])]
+            if rows:
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], [c.split()[0] for c in _WORDS.split(", ")])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None
         for batch in batches:
             known = known or WordIds(ranks)
-            for part, block, sizes, words in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = [known[w] for w in _strings(from_planes(sizes), words).to_pylist()]
+            for part, block, check, sizes, words in zip(*(c.to_pylist() for c in batch.columns)):
+                ids = [known[w] for w in _strings(from_planes(sizes), zstandard.decompress(words)).to_pylist()]
                 counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-                yield pa.record_batch([pa.array([part], pa.int32()), pa.array([block]), pa.array([to_planes(counts, 1)]),
-                                       pa.array([to_planes(np.frombuffer(b"".join(ids), "<u4"), 1)])], ["part", "block", "counts", "ids"])
+                yield pa.record_batch([pa.array([part], pa.int32()), pa.array([block]), pa.array([check]), pa.array([to_planes(counts, 1)]),
+                                       pa.array([to_planes(np.frombuffer(b"".join(ids), "<u4"), 1)])], ["part", "block", "check", "counts", "ids"])
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,6 +146,8 @@ def encode_corpus(docs: DataFrame, ranks: str) -> DataFrame:
                 answers = answers or []
                 counts = np.concatenate([from_planes(a["counts"]) for a in answers] or [np.zeros(0)]).astype(np.int64)
                 ids = np.concatenate([from_planes(a["ids"]) for a in answers] or [np.zeros(0, np.uint32)])
+                if len(counts) != batch.column("n_words")[row].as_py():
+                    raise RuntimeError("the texts changed between two reads; store them first")
                 starts, places, bounds = np.cumsum(counts) - counts, from_planes(places), from_planes(bounds).astype(np.int64)
                 for a, b in _runs(bounds):
                     own = places[bounds[a]:bounds[b]]
@@ -140,11 +157,10 @@ def encode_corpus(docs: DataFrame, ranks: str) -> DataFrame:
                     yield pa.record_batch([pa.array(docs[a:b], pa.int64()), pa.LargeBinaryArray.from_buffers(
                         pa.large_binary(), b - a, [None, pa.py_buffer(ends), pa.py_buffer(out)]).cast(pa.binary())], ["doc_id", "ids"])
 
-    answers = (blocks.select("block", "hashes", "sizes", "words").mapInArrow(deal, "part int, block long, sizes array<binary>, words binary")
-               .repartition(parts, "part").mapInArrow(encode, "part int, block long, counts array<binary>, ids array<binary>")
-               .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "counts", "ids"))).alias("answers")))
-    return (blocks.select("block", "doc_ids", "bounds", "places").join(answers, "block", "left")
-            .mapInArrow(lay_out, "doc_id long, ids binary"))
+    answers = (texts.mapInArrow(list_words, _WORDS).repartition(parts, "part")
+               .mapInArrow(encode, "part int, block long, check long, counts array<binary>, ids array<binary>")
+               .groupBy("block", "check").agg(F.sort_array(F.collect_list(F.struct("part", "counts", "ids"))).alias("answers")))
+    return texts.mapInArrow(_list_places, _PLACES).join(answers, ["block", "check"], "left").mapInArrow(lay_out, "doc_id long, ids binary")
 
 
 def decode_ids(encoded: DataFrame, ranks: str, column: str = "decoded") -> DataFrame:
