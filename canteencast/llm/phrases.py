@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -34,6 +35,8 @@ _INVERSE = pow(_BASE, -1, 2 ** 64)
 _BREAKS = b".,;:!?\n\v\f\r"
 _BLOCK = "block long, lang string, n_words long, text binary"
 _GRAMS = "block long, size int, heads array<binary>, tails array<binary>, counts array<binary>, places array<binary>"
+_SPELLED = "part int, lang string, sizes array<binary>, counts array<binary>, lengths array<binary>, text binary"
+_COUNTED = "lang string, size int, phrase string, n long"
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
@@ -144,7 +147,7 @@ def count_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5) -> tu
     words = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
     total = blocks.agg(F.sum("n_words")).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // _GRAMS_IN_TASK))
-    dealt, grams = _arrow(f"part int, {_GRAMS}"), _arrow(_GRAMS)
+    dealt, grams, spelled_out, counted = _arrow(f"part int, {_GRAMS}"), _arrow(_GRAMS), _arrow(_SPELLED), _arrow(_COUNTED)
 
     def short_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Different words and pairs of a block."""
@@ -205,18 +208,39 @@ def count_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5) -> tu
                     yield _batch(list(_deal(block, size, fingerprints, counts, first, places[at[order]], False, parts)), dealt)
 
     def read_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words of a block's remaining runs, packed for each range of their hashes."""
         for batch in batches:
             for lang, packed, found in zip(*(batch.column(c).to_pylist() for c in ("lang", "text", "found"))):
                 data, starts, ends, _ = _read_words(packed)
+                sizes, counts, places = [], [], []
                 for one in found:
-                    counts, places = from_planes(one["counts"]).astype(np.int64), from_planes(one["places"]).astype(np.int64)
-                    if one["size"] == 2:
-                        places = places[np.cumsum(counts) - counts]
-                    sizes = ends[places + one["size"] - 1] - starts[places]
-                    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
-                    phrases = pa.StringArray.from_buffers(len(places), pa.py_buffer(offsets), pa.py_buffer(data[spread(starts[places], sizes)]))
-                    yield pa.record_batch([pa.array([lang] * len(places), pa.string()), pa.array(np.full(len(places), one["size"], np.int32)),
-                                           phrases, pa.array(counts)], ["lang", "size", "phrase", "n"])
+                    n, at = from_planes(one["counts"]).astype(np.int64), from_planes(one["places"]).astype(np.int64)
+                    sizes.append(np.full(len(n), one["size"]))
+                    counts.append(n)
+                    places.append(at[np.cumsum(n) - n] if one["size"] == 2 else at)
+                sizes, counts, places = (np.concatenate(c) for c in (sizes, counts, places))
+                lengths = ends[places + sizes - 1] - starts[places]
+                hashes = hash_spans(data[spread(starts[places], lengths)], np.cumsum(lengths) - lengths)
+                part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                edges = [*np.flatnonzero(np.diff(part[order], prepend=-1)).tolist(), len(order)]
+                yield _batch([(int(part[own[0]]), lang, to_planes(sizes[own], 1), to_planes(counts[own], 1), to_planes(lengths[own], 1),
+                               zstandard.compress(data[spread(starts[places[own]], lengths[own])].tobytes(), 1))
+                              for own in (order[a:b] for a, b in zip(edges, edges[1:]))], spelled_out)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Exact counts of the phrases of some ranges."""
+        tables = []
+        for batch in batches:
+            for _, lang, sizes, counts, lengths, text in zip(*(c.to_pylist() for c in batch.columns)):
+                ends = np.append(0, np.cumsum(from_planes(lengths), dtype=np.int64))
+                phrases = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(zstandard.decompress(text)))
+                tables.append(pa.table({"lang": pa.array([lang] * len(phrases)).dictionary_encode(), "phrase": phrases,
+                                        "size": from_planes(sizes).astype(np.int32), "n": from_planes(counts).astype(np.int64)}))
+        if tables:
+            total = pa.concat_tables(tables).unify_dictionaries().group_by(["lang", "size", "phrase"]).aggregate([("n", "sum")])
+            total = total.filter(pc.greater_equal(total["n_sum"], min_count)).rename_columns({"n_sum": "n"})
+            yield from total.select(["lang", "size", "phrase", "n"]).cast(counted).to_batches()
 
     packed = [F.col(c) for c in ("heads", "tails", "counts", "places")]
     short = (blocks.select("block", "lang", "text").mapInArrow(short_runs, f"part int, {_GRAMS}")
@@ -224,10 +248,9 @@ def count_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5) -> tu
     long = (short.where("size = 2").groupBy("block").agg(F.collect_list(F.struct(*packed)).alias("found"))
             .mapInArrow(longer_runs, f"part int, {_GRAMS}").repartition(parts, "part").mapInArrow(frequent, _GRAMS))
     found = short.unionByName(long).groupBy("block").agg(F.collect_list(F.struct("size", "counts", "places")).alias("found"))
-    counted = (blocks.select("block", "lang", "text").join(found, "block")
-               .mapInArrow(read_phrases, "lang string, size int, phrase string, n long")
-               .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
-    return counted.checkpoint(), words
+    phrases = (blocks.select("block", "lang", "text").join(found, "block")
+               .mapInArrow(read_phrases, _SPELLED).repartition(parts, "part").mapInArrow(add_up, _COUNTED))
+    return phrases.checkpoint(), words
 
 
 def score_phrases(counted: DataFrame, words: DataFrame, top: int = 2000) -> DataFrame:
