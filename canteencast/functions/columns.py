@@ -44,3 +44,8 @@ def safe_log(x: Column) -> Column:
 def is_weekday(date: Column) -> Column:
     """Monday to Friday."""
     return F.weekday(date) < 5
+
+
+def month_of(column: str) -> Column:
+    """Calendar month as ``yyyy-MM``, the partition of stored daily and sensor tables."""
+    return F.date_format(column, "yyyy-MM")

@@ -9,9 +9,9 @@ from canteencast.functions import columns as C
 from canteencast.operators import calendar_features as cf
 from canteencast.operators import seasonal, weather_features
 from canteencast.plans import ingest
-from canteencast.plans.occupancy import daily_snapshots
-from canteencast.plans.stages import CALENDARS, SNAPSHOTS, stage
-from canteencast.sources import tables
+from canteencast.plans.occupancy import daily_snapshots, snapshots_stage
+from canteencast.plans.stages import CALENDARS, follow, inputs_key
+from canteencast.sources import stored, tables
 from canteencast.sources.calendars import with_calendar_flags
 
 
@@ -80,14 +80,23 @@ def slice_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.slice_series(weekday_series(spark, data_dir))
 
 
-def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log target with the event and holiday-adjacent flags per site weekday."""
-    def build() -> DataFrame:
+def serving_stage(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the serving features by month.  Averages reach back over a site's history, so all rows are computed."""
+    source = snapshots_stage(spark, data_dir)
+
+    def build(_: list[str] | None) -> DataFrame:
         flagged = with_calendar_flags(fill_closed_days(spark, data_dir), ingest.calendar_by_date(spark, data_dir),
                                       flags=["is_event", "is_holiday_adjacent"])
         return flagged.select("site_id", "date", "log_people", "is_event", "is_holiday_adjacent")
 
-    return stage(spark, data_dir, "serving_features", [*SNAPSHOTS, *CALENDARS], build)
+    return follow(spark, f"{source}/serving-{inputs_key(spark, data_dir, CALENDARS)}", [source], build, C.month_of("date"))
+
+
+def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log target with the event and holiday-adjacent flags per site weekday."""
+    table = stored.read(spark, serving_stage(spark, data_dir))
+    layout = "site_id bigint, date date, log_people double, is_event int, is_holiday_adjacent int"
+    return spark.createDataFrame([], layout) if table is None else table
 
 
 def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,23 +9,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canteencast.plans.stages import stage
-from canteencast.sources import calendars, flow, head_counts, pages, sales, tables, weather
+from canteencast.functions.columns import month_of
+from canteencast.plans.stages import take_files
+from canteencast.sources import calendars, flow, head_counts, pages, sales, stored, tables, weather
+
+
+def flow_stage(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the clean sensor rows by month, with rejected rows in ``quarantine``."""
+    def take(raw: DataFrame, root: str) -> None:
+        good, bad = flow.split_flow(raw)
+        stored.merge(bad, f"{root}/quarantine", month_of("loaded_at"), DataFrame.distinct)
+        stored.merge(flow.flow_rows(good), root, month_of("ts"), flow.merge_flow_rows)
+
+    return take_files(spark, data_dir, "flow_counts", take)
 
 
 def clean_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered sensor rows as one clean table keyed by ``(sensor_id, ts)``."""
-    def build() -> DataFrame:
-        flow_quarantine(spark, data_dir)
-        return flow.clean_flow_counts(tables.load(spark, data_dir, "flow_counts"))
-
-    return stage(spark, data_dir, "clean_flow", ["flow_counts"], build, F.date_format("ts", "yyyy-MM"))
+    table = stored.read(spark, flow_stage(spark, data_dir))
+    return flow.clean_flow_counts(tables.load(spark, data_dir, "flow_counts")) if table is None else table
 
 
 def flow_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensor rows whose time does not parse, with file name and raw text."""
-    return stage(spark, data_dir, "flow_quarantine", ["flow_counts"],
-                 lambda: flow.flow_quarantine(tables.load(spark, data_dir, "flow_counts")))
+    """Different sensor rows whose time does not parse, with file name and raw text."""
+    table = stored.read(spark, f"{flow_stage(spark, data_dir)}/quarantine")
+    return flow.flow_quarantine(tables.load(spark, data_dir, "flow_counts")) if table is None else table
 
 
 def flow_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +41,19 @@ def flow_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.flow_load_audit(tables.load(spark, data_dir, "flow_counts"))
 
 
-def clean_meal_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Meals sold per site and day with corrections applied."""
-    def build() -> DataFrame:
-        sales_quarantine(spark, data_dir)
-        return sales.clean_meal_sales(tables.load(spark, data_dir, "meal_sales"))
+def sales_stage(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the clean sales by month, with rejected rows in ``quarantine``."""
+    def take(raw: DataFrame, root: str) -> None:
+        stored.merge(sales.sales_quarantine(raw), f"{root}/quarantine", F.lit("all"), DataFrame.distinct)
+        stored.merge(sales.sales_rows(raw), root, month_of("date"), sales.merge_sales)
 
-    return stage(spark, data_dir, "clean_sales", ["meal_sales"], build)
+    return take_files(spark, data_dir, "meal_sales", take)
 
 
-def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales rows whose date does not parse."""
-    return stage(spark, data_dir, "sales_quarantine", ["meal_sales"],
-                 lambda: sales.sales_quarantine(tables.load(spark, data_dir, "meal_sales")))
+def clean_meal_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meals sold per site and day with corrections applied."""
+    table = stored.read(spark, sales_stage(spark, data_dir))
+    return sales.clean_meal_sales(tables.load(spark, data_dir, "meal_sales")) if table is None else table.drop("corrected")
 
 
 def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +63,11 @@ def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_head_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current manual head count per site and day."""
-    return stage(spark, data_dir, "head_counts", ["head_counts"],
-                 lambda: head_counts.latest_head_counts(tables.load(spark, data_dir, "head_counts")))
+    def take(raw: DataFrame, root: str) -> None:
+        stored.merge(head_counts.head_count_state(raw), root, month_of("obs_date"), head_counts.merge_states)
+
+    table = stored.read(spark, take_files(spark, data_dir, "head_counts", take))
+    return head_counts.latest_head_counts(tables.load(spark, data_dir, "head_counts")) if table is None else head_counts.state_to_latest(table)
 
 
 def extract_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:

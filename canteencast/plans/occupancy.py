@@ -3,21 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from canteencast.functions.columns import month_of
 from canteencast.operators import coverage, profiles, snapshots
 from canteencast.operators import occupancy as occ
 from canteencast.plans import ingest
-from canteencast.plans.stages import SENSORS, SNAPSHOTS, stage
-from canteencast.sources import tables
+from canteencast.plans.stages import follow, inputs_key
+from canteencast.sources import stored, tables
+
+
+def _around(months: list[str]) -> list[str]:
+    """The months and their neighbours: a local day can begin or end in the next UTC month."""
+    numbers = {12 * int(m[:4]) + int(m[5:]) - 1 + shift for m in months for shift in (-1, 0, 1)}
+    return [f"{n // 12:04d}-{n % 12 + 1:02d}" for n in sorted(numbers)]
+
+
+def occupancy_stage(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the occupancy curves by month of the local date."""
+    source, sites = ingest.flow_stage(spark, data_dir), tables.load(spark, data_dir, "sites")
+
+    def build(months: list[str] | None) -> DataFrame:
+        if months is None:
+            return occ.occupancy_curves(stored.read(spark, source), sites)
+        days = _around(months)
+        return occ.occupancy_curves(stored.read(spark, source, _around(days)), sites).where(month_of("date").isin(days))
+
+    return follow(spark, f"{source}/occupancy-{inputs_key(spark, data_dir, ['sites'])}", [source], build, month_of("date"))
 
 
 def occupancy_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running occupancy per site and local day, with local clock columns."""
-    return stage(spark, data_dir, "occupancy", SENSORS,
-                 lambda: occ.occupancy_curves(ingest.clean_flow_counts(spark, data_dir),
-                                              tables.load(spark, data_dir, "sites")),
-                 F.date_format("date", "yyyy-MM"))
+    table = stored.read(spark, occupancy_stage(spark, data_dir))
+    if table is None:
+        return occ.occupancy_curves(ingest.clean_flow_counts(spark, data_dir), tables.load(spark, data_dir, "sites"))
+    return table
 
 
 def smoothed_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +49,24 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return occ.daily_totals(occupancy_curves(spark, data_dir))
 
 
+def snapshots_stage(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the daily snapshots by month."""
+    curves, sold = occupancy_stage(spark, data_dir), ingest.sales_stage(spark, data_dir)
+
+    def build(months: list[str] | None) -> DataFrame:
+        parts = [stored.read(spark, root, months) for root in (curves, sold)]
+        whole = occupancy_curves(spark, data_dir), ingest.clean_meal_sales(spark, data_dir)
+        return snapshots.daily_snapshots(*[table.where("false") if part is None else part for part, table in zip(parts, whole)])
+
+    return follow(spark, f"{curves}/snapshots-{sold.rsplit('=', 1)[1]}", [curves, sold], build, month_of("date"))
+
+
 def daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy at 10:00, 11:30 and 12:20, meals sold and relative drops."""
-    return stage(spark, data_dir, "snapshots", SNAPSHOTS,
-                 lambda: snapshots.daily_snapshots(occupancy_curves(spark, data_dir),
-                                                   ingest.clean_meal_sales(spark, data_dir)))
+    table = stored.read(spark, snapshots_stage(spark, data_dir))
+    if table is None:
+        return snapshots.daily_snapshots(occupancy_curves(spark, data_dir), ingest.clean_meal_sales(spark, data_dir))
+    return table
 
 
 def classify_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from canteencast.operators import metrics, seasonal, serving
 from canteencast.plans import features, ingest
 from canteencast.operators import calendar_features as cf
-from canteencast.plans.stages import CALENDARS, SNAPSHOTS, folder
+from canteencast.plans.occupancy import snapshots_stage
 from canteencast.sources import stored, tables
 from canteencast.sources.calendars import with_calendar_flags
 
@@ -28,13 +28,13 @@ def _observed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, data_dir: str, name: str) -> str:
-    """New head counts update the same store; other sensor, sales or calendar data start a new one."""
-    return folder(spark, data_dir, name, [*SNAPSHOTS, *CALENDARS])
+    """A store that outlives new deliveries; it belongs to the snapshots, so other input data start a new one."""
+    return f"{snapshots_stage(spark, data_dir)}/{name}"
 
 
 def append_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving table with each site's current manual head counts written in as the log
-    target; the stored serving table is rewritten for the observed sites only."""
+    target; in the stored serving table only groups of sites with changed rows are written again."""
     table = _observed_table(spark, data_dir).checkpoint()
     serving.update_serving(spark, _store(spark, data_dir, "serving"), table)
     return table

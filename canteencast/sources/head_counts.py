@@ -33,8 +33,12 @@ def head_count_state(batch: DataFrame) -> DataFrame:
 
 def merge_head_count_state(state: DataFrame, batch_state: DataFrame) -> DataFrame:
     """Combine stored state with the state of a new batch, keyed by site and day."""
-    both = state.unionByName(batch_state)
-    return (both.groupBy("site_id", "obs_date")
+    return merge_states(state.unionByName(batch_state))
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """Combine rows of any number of states."""
+    return (states.groupBy("site_id", "obs_date")
             .agg(F.max_by(F.struct("people", "obs_id", "received_at"), _winner()).alias("w"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_list("obs_ids")))).alias("obs_ids"))
             .select("site_id", "obs_date", "w.people", "w.obs_id", "w.received_at", "obs_ids"))

@@ -26,11 +26,20 @@ def parse_sale_date(text: Column) -> Column:
 def clean_meal_sales(raw: DataFrame) -> DataFrame:
     """One row per ``(site_id, date)``: a ``_corr.csv`` file wins over the others;
     among equal candidates a non-null value wins."""
-    rows = raw.withColumn("date", parse_sale_date(F.col("sale_date"))).filter(F.col("date").isNotNull())
-    order = F.struct(F.col("file_name").endswith("_corr.csv"), F.col("sold_menus").isNotNull(),
-                     F.col("sold_menus"))
-    return (rows.groupBy("site_id", "date")
-            .agg(F.max_by("sold_menus", order).alias("meals_sold")))
+    return merge_sales(sales_rows(raw)).drop("corrected")
+
+
+def sales_rows(raw: DataFrame) -> DataFrame:
+    """Rows whose date parses, with a mark for those from a correction file."""
+    return (raw.select("site_id", parse_sale_date(F.col("sale_date")).alias("date"), F.col("sold_menus").alias("meals_sold"),
+                       F.col("file_name").endswith("_corr.csv").alias("corrected")).filter(F.col("date").isNotNull()))
+
+
+def merge_sales(rows: DataFrame) -> DataFrame:
+    """Collapse rows, delivered or already merged, to one per ``(site_id, date)``."""
+    order = F.struct("corrected", F.col("meals_sold").isNotNull(), "meals_sold")
+    return (rows.groupBy("site_id", "date").agg(F.max_by(F.struct("meals_sold", "corrected"), order).alias("w"))
+            .select("site_id", "date", "w.meals_sold", "w.corrected"))
 
 
 def sales_quarantine(raw: DataFrame) -> DataFrame:

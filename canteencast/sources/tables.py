@@ -22,6 +22,15 @@ def load(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") ->
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file name pattern from which a stream reads table ``name``: a single file or a folder of files."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return path, None
+    return data_dir, f"{name}.parquet"
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Write a table to a new folder; an existing one is an error."""
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write

@@ -4,7 +4,7 @@ import numpy as np
 
 from canteencast.operators import regression
 from canteencast.plans import features, occupancy, streams, training
-from canteencast.plans.stages import folder
+from canteencast.plans.stages import stream_root
 
 
 def _table(df, *columns):
@@ -47,7 +47,7 @@ def test_the_run_log_keeps_earlier_runs(spark, data_dir):
 
 def test_a_stream_called_again_processes_nothing_new(spark, data_dir):
     def versions():
-        root = folder(spark, data_dir, "head_count_stream", ["head_counts"])
+        root = stream_root(spark, data_dir, "head_counts")
         return set(spark.read.parquet(f"{root}/state").inputFiles())
 
     first, files = streams.head_count_stream(spark, data_dir).toPandas(), versions()

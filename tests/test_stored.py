@@ -67,22 +67,25 @@ def test_new_forecasts_leave_other_sites_alone(spark, tmp_path):
     values = "site_id bigint, date date, log_people double, people double, meals double"
     serving.create_forecasts(spark, path, days)
     serving.update_forecasts(spark, path, spark.createDataFrame([(1, DAY, 1.0, 2.0, 3.0)], values))
-    kept = set(stored.read(spark, path, ["1"]).inputFiles())
+    group = [str(days.where("site_id = 1").select(serving.group_of()).first()[0])]
+    kept = set(stored.read(spark, path, group).inputFiles())
     new = spark.createDataFrame([(2, DAY, 4.0, 5.0, 6.0)], values)
     for _ in range(2):  # the same forecasts again change nothing
         serving.create_forecasts(spark, path, days)
         serving.update_forecasts(spark, path, new)
         people = {(row.site_id, row.date): row.people for row in stored.read(spark, path).collect()}
         assert people == {(1, DAY): 2.0, (1, DAY + dt.timedelta(1)): None, (2, DAY): 5.0, (2, DAY + dt.timedelta(1)): None}
-    assert set(stored.read(spark, path, ["1"]).inputFiles()) == kept
+    assert set(stored.read(spark, path, group).inputFiles()) == kept
 
 
 def test_observations_store_only_the_observed_sites_again(spark, tmp_path):
     path = str(tmp_path / "serving")
     layout = "site_id bigint, date date, log_people double, observed boolean"
     serving.update_serving(spark, path, spark.createDataFrame([(1, DAY, 1.0, False), (2, DAY, 2.0, False)], layout))
-    serving.update_serving(spark, path, spark.createDataFrame([(1, DAY, 9.0, False), (2, DAY, 3.0, True)], layout))
+    before = set(stored.read(spark, path).inputFiles())
+    serving.update_serving(spark, path, spark.createDataFrame([(1, DAY, 1.0, False), (2, DAY, 3.0, True)], layout))
     assert _rows(stored.read(spark, path).select("site_id", "log_people")) == [(1, 1.0), (2, 3.0)]
+    assert len(before & set(stored.read(spark, path).inputFiles())) == 1
 
 
 def test_next_workday_after_a_long_closure(spark):
