@@ -29,7 +29,7 @@ def _active_set_solution(cxx, cxy, b, lam1, lam2):
         ok = np.ones(rows.size, dtype=bool)
         if act.any():
             m = int(act.sum())
-            sub = cxx[rows][:, act][:, :, act] + lam2[rows, 0][:, None, None] * np.eye(m)
+            sub = cxx[rows][:, act][:, :, act] + lam2[rows][:, act][:, :, None] * np.eye(m)
             signs = np.sign(b[rows][:, act])
             rhs = cxy[rows][:, act] - lam1[rows, 0][:, None] * signs
             try:
@@ -47,7 +47,8 @@ def _active_set_solution(cxx, cxy, b, lam1, lam2):
 
 
 def elastic_net_cd(cxx: np.ndarray, cxy: np.ndarray, alpha: np.ndarray, l1_ratio: np.ndarray,
-                   tol: float = 1e-14, max_sweeps: int = 200_000, check_every: int = 10) -> np.ndarray:
+                   tol: float = 1e-14, max_sweeps: int = 200_000, check_every: int = 10,
+                   copies: np.ndarray | None = None) -> np.ndarray:
     """Coordinate descent for ``P`` elastic-net problems given centred moments.
 
     Minimises ``(1/2n)|yc - Xc b|^2 + alpha*l1*|b|_1 + alpha*(1-l1)/2*|b|^2`` where
@@ -56,11 +57,14 @@ def elastic_net_cd(cxx: np.ndarray, cxy: np.ndarray, alpha: np.ndarray, l1_ratio
     Every ``check_every`` sweeps the unfinished problems try the exact solution on
     their current active set (:func:`_active_set_solution`); correlated features make
     plain coordinate descent crawl, while the active set settles after a few sweeps.
+
+    With ``copies`` a feature stands for that many equal ones, and its coefficient is their sum.  The optimum gives equal
+    features equal shares, which costs the square penalty ``copies`` times less.
     """
     n_prob, p = cxy.shape
     b = np.zeros((n_prob, p))
     lam1 = (alpha * l1_ratio)[:, None]
-    lam2 = (alpha * (1.0 - l1_ratio))[:, None]
+    lam2 = (alpha * (1.0 - l1_ratio))[:, None] / (np.ones(p) if copies is None else copies)
     diag = np.einsum("kii->ki", cxx) + lam2
     active = np.ones(n_prob, dtype=bool)
     for sweep in range(max_sweeps):

@@ -83,9 +83,9 @@ def polynomial_features(encoded: DataFrame) -> DataFrame:
 def meal_features(rows: DataFrame, part: list[str], train: Column, people: str = "people_1130") -> DataFrame:
     """Features of the people-to-meals model: ``b`` = z-scored head count (11:30 by
     default; 10:00 for the same-day model) and ``b2`` = its square z-scored again, both
-    with the train statistics of ``part``."""
-    first = rows.withColumn("b", zscore(people, part, train, "b"))
-    return first.withColumn("_bb", F.col("b") * F.col("b")).withColumn("b2", zscore("_bb", part, train, "b2")).drop("_bb")
+    with the train statistics of ``part``.  A count that does not vary there has no effect: it is only centred."""
+    first = rows.withColumn("b", _standardised(people, part, train))
+    return first.withColumn("_bb", F.col("b") * F.col("b")).withColumn("b2", _standardised("_bb", part, train)).drop("_bb")
 
 
 def fit_people_to_meals(rows: DataFrame, keys: list[str], alpha: float = 1.0, l1_ratio: float = 0.5,
@@ -196,35 +196,6 @@ def mean_losses(scored: DataFrame) -> DataFrame:
     return loss.withColumn("best", F.row_number().over(rank) == 1)
 
 
-#: Yes-or-no features of the days-ahead model: quarters of the month, events and seasons.
-AHEAD_FLAGS = [*[f"month_part_{i}" for i in range(4)], "is_event", "is_spring_autumn", "is_summer", "is_winter"]
-
-
-def tune_days_ahead(rows: DataFrame, level: str, label: str, degree: int, trials: int = 150,
-                    log_alpha: tuple[float, float] = (-2.0, 2.0)) -> DataFrame:
-    """Penalty search of the days-ahead head-count model, per site.
-
-    The model predicts ``label`` from the seasonal average ``level`` and the calendar flags, which are known days
-    before.  The average is z-scored; with ``degree`` 2 its products with itself and with each flag join in; then
-    every feature is z-scored.  Statistics come from the train rows of each of ten holdout splits, and a trial's loss is
-    its mean test RMSE.  A feature that does not vary among them counts as 0.
-    """
-    part, train = ["site_id", "seed"], F.col("role") == "train"
-    complete = rows.dropna(subset=[level, label])
-    wide = (holdout_splits(complete).join(complete.drop("weekday"), ["site_id", "date"])
-            .select(*part, "role", label, *AHEAD_FLAGS, _standardised(level, part, train)))
-    names = [level, *AHEAD_FLAGS]
-    terms = {name: F.col(name).cast("double") for name in names}
-    if degree == 2:
-        terms |= {f"{level}*{name}": F.col(level) * F.col(name) for name in names}
-    features = {f"x{i}": term for i, term in enumerate(terms.values())}
-    scaled = (wide.select(*part, "role", label, *[term.alias(name) for name, term in features.items()])
-              .select(*part, "role", label, *[_standardised(name, part, train) for name in features]))
-    train_m = linear.moments(scaled.filter(train), part, list(features), label)
-    test_m = linear.moments(scaled.filter(~train), part, list(features), label)
-    return mean_losses(linear.search_elastic_net(train_m, test_m, part, len(features), trial_grid(trials, log_alpha)))
-
-
 def coefficient_summary(fits: DataFrame) -> DataFrame:
     """Mean of each coefficient over the split fits and its values in seed order."""
     long = coefficients_long(fits, ["site_id", "seed"])
@@ -412,8 +383,8 @@ def people_to_meals_model(train_rows: DataFrame, alpha: float = 1.0, l1_ratio: f
 def predict_meals(df: DataFrame, model: DataFrame, people: str, out: str = "meals_pred") -> DataFrame:
     """Convert a head-count column into predicted meals with :func:`people_to_meals_model`."""
     joined = df.join(model, "site_id", "left")
-    b = F.when(F.col("s1") != 0, (F.col(people) - F.col("m1")) / F.col("s1"))
-    b2 = F.when(F.col("s2") != 0, (b * b - F.col("m2")) / F.col("s2"))
+    b = (F.col(people) - F.col("m1")) / F.when(F.col("s1") != 0, F.col("s1")).otherwise(1.0)
+    b2 = (b * b - F.col("m2")) / F.when(F.col("s2") != 0, F.col("s2")).otherwise(1.0)
     pred = F.col("intercept") + F.col("c_b") * b + F.col("c_b2") * b2
     return joined.withColumn(out, pred).drop("m1", "s1", "m2", "s2", "intercept", "c_b", "c_b2")
 

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteencast.operators import forecasting as fc
-from canteencast.operators import calendar_features, metrics, regression
+from canteencast.functions import columns as C
+from canteencast.operators import calendar_features, meal_orders, metrics, regression, serving
 from canteencast.plans import features, ingest
+from canteencast.plans.occupancy import daily_snapshots, snapshots_stage
 from canteencast.plans.training import meals_model
 from canteencast.sources.calendars import with_calendar_flags
 
@@ -105,3 +107,31 @@ def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFram
     model beats that forecast).
     """
     return metrics.horizon_accuracy(fc.horizon_backtest(model_series(spark, data_dir)))
+
+
+def order_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekdays up to each site's last observed one and the weekdays of the week after it, with people, meals and calendar flags.
+
+    Listed holidays carry no values, as they say nothing about open days.
+    """
+    snaps = daily_snapshots(spark, data_dir)
+    last = (features.serving_features(spark, data_dir).where("log_people is not null").groupBy("site_id").agg(F.max("date").alias("last_date")))
+    past = (snaps.where(C.is_weekday(F.col("date"))).join(last, "site_id").where("date <= last_date")
+            .select("site_id", "date", F.col("people_1130").cast("double").alias("people"), F.col("meals_sold").alias("meals"),
+                    F.lit(None).cast("int").alias("order_ahead")))
+    coming = meal_orders.next_week(last).select(
+        "site_id", "date", *[F.lit(None).cast("double").alias(c) for c in ("people", "meals")], F.col("days_ahead").alias("order_ahead"))
+    days = with_calendar_flags(past.unionByName(coming), ingest.calendar_by_date(spark, data_dir),
+                               flags=["is_event", "is_holiday_adjacent", "is_holiday"])
+    return days.withColumns({c: F.when(F.col("is_holiday") == 0, F.col(c)) for c in ("people", "meals")})
+
+
+def weekly_meal_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head count and meals to expect at each site on every workday of the seven days after its last observed one."""
+    days = order_days(spark, data_dir).checkpoint()
+    open_days = days.where("order_ahead is not null and is_holiday = 0").select("site_id", "date", F.col("order_ahead").alias("days_ahead"))
+    people, meals = (meal_orders.forecast(days, value, F.col("days_ahead") == F.col("order_ahead")) for value in ("people", "meals"))
+    orders = (open_days.join(people, ["site_id", "date", "days_ahead"], "left").join(meals, ["site_id", "date", "days_ahead"], "left")
+              .select("site_id", "date", "days_ahead", "people", "meals").checkpoint())
+    serving.update_forecasts(spark, f"{snapshots_stage(spark, data_dir)}/meal_orders", orders)
+    return orders

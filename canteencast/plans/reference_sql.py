@@ -61,6 +61,7 @@ DEPENDS = {
     "fit_by_weekday": ["daily_snapshots"],
     "linear_backtest": ["daily_snapshots"],
     "acf": ["fill_closed_days"],
+    "head_count_agreement": ["latest_head_counts", "daily_snapshots"],
     "append_observations": ["extend_calendar", "latest_head_counts", "base_average"],
     "upsert_forecasts": ["extend_calendar", "append_observations"],
     "assign_service_slot": [],

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteencast.functions import columns as C
-from canteencast.operators import model_store, regression, seasonal
+from canteencast.operators import agreement, days_ahead, model_store, regression, seasonal
+from canteencast.operators.serving import group_of
 from canteencast.plans import ingest
 from canteencast.plans.features import date_flags, weekday_series
-from canteencast.plans.occupancy import daily_snapshots
+from canteencast.plans.occupancy import daily_snapshots, snapshots_stage
 from canteencast.plans.stages import CALENDARS, SNAPSHOTS, folder, stage
 from canteencast.session import run_dir, store_dir
-from canteencast.sources import tables
+from canteencast.sources import stored, tables
 from canteencast.sources.calendars import with_calendar_flags
 
 FEATURES = ["b", "b2"]
@@ -78,6 +79,21 @@ def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("site_id", "date", "split", F.col("meals_sold").alias("actual"), "pred")
 
 
+def head_count_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How manual head counts and sensor occupancy at 11:30 agree at each site; a ratio far from 1 means different scales."""
+    return agreement.head_count_agreement(ingest.latest_head_counts(spark, data_dir), daily_snapshots(spark, data_dir))
+
+
+def meals_from_head_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meals that the saved model of each site expects for every manual head count, once it is on the sensors' scale."""
+    scaled = agreement.on_sensor_scale(ingest.latest_head_counts(spark, data_dir), head_count_agreement(spark, data_dir))
+    meals = regression.predict_meals(scaled, meals_model(spark, data_dir), "sensor_people", "meals")
+    path = f"{snapshots_stage(spark, data_dir)}/meals_from_head_counts"
+    stored.write_changed(meals, path, group_of())
+    table = stored.read(spark, path)
+    return meals if table is None else table
+
+
 def holdout_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten stratified 75/25 holdout splits of each site's train rows."""
     return regression.holdout_splits(_train_only(spark, data_dir))
@@ -134,23 +150,52 @@ def tune_one_weekday(spark: SparkSession, data_dir: str, trials: int = 1000) ->
 
 
 def _days_ahead_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train rows with the seasonal average of the 11:30 count, the log of both, and the calendar flags."""
-    base = seasonal.base_average(weekday_series(spark, data_dir)).select("site_id", "date", "base")
-    flags = date_flags(spark, data_dir).select("site_id", "date", *regression.AHEAD_FLAGS)
-    return (_train_only(spark, data_dir).select("site_id", "date", "weekday", "people_1130")
-            .join(base, ["site_id", "date"]).join(flags, ["site_id", "date"])
-            .withColumns({"log_base": C.safe_log(F.col("base")), "log_people": C.safe_log(F.col("people_1130"))}))
+    """Weekday snapshots with the seasonal average, the filled log count and the calendar flags; ``train`` marks complete
+    rows up to the cutoff outside holidays."""
+    based = seasonal.with_base(weekday_series(spark, data_dir)).checkpoint()
+    targets = seasonal.fill_closed_days(based).select("site_id", "date", "log_people")
+    holidays = tables.load(spark, data_dir, "calendar_days").where("kind = 'holiday'").select(F.col("day").alias("date"), F.lit(True).alias("off"))
+    complete = F.lit(True)
+    for column in regression.SNAPSHOT_VALUES:
+        complete = complete & F.col(column).isNotNull()
+    train = complete & F.col("off").isNull() & (F.col("date") <= F.lit(regression.TRAIN_CUTOFF).cast("date"))
+    return (daily_snapshots(spark, data_dir).where(C.is_weekday(F.col("date")))
+            .join(based.select("site_id", "date", "base"), ["site_id", "date"]).join(targets, ["site_id", "date"])
+            .join(date_flags(spark, data_dir).select("site_id", "date", "weekday", *days_ahead.FLAGS), ["site_id", "date"])
+            .join(F.broadcast(holidays.distinct()), "date", "left")
+            .select("site_id", "date", "weekday", "people_1130", "base", C.safe_log(F.col("base")).alias("log_base"), "log_people",
+                    *days_ahead.FLAGS, train.alias("train")))
+
+
+def _train_days_ahead(spark: SparkSession, data_dir: str, name: str, level: str, label: str, products: bool, trials: int) -> DataFrame:
+    """Search, refit and save the best model of each site, predict every weekday with it, and record the run."""
+    rows, logs = _days_ahead_rows(spark, data_dir).checkpoint(), label.startswith("log_")
+    # The search leaves out rows without a level or label, so the fit sees the same rows.
+    train = rows.where("train").dropna(subset=[level, label])
+    result = days_ahead.tune(train, level, label, products, logs, trials).checkpoint()
+    best, path = result.where("best"), f"{snapshots_stage(spark, data_dir)}/{name}"
+    model_store.save_model(days_ahead.fit(train, best.select("site_id", "alpha", "l1_ratio"), level, label, products), f"{path}/model")
+    model = model_store.load_model(spark, f"{path}/model")
+    if model is not None:
+        stored.write_changed(days_ahead.predict(rows, model, level, products), f"{path}/predictions", group_of())
+        features = days_ahead.feature_names(level, products)
+        report = best.join(model.select("site_id", "intercept", *[F.col("coef")[i].alias(f"coef_{i}") for i in range(len(features))]), "site_id")
+        model_store.append_runs(
+            model_store.run_records(report, model_store.new_run_id(), name, ["loss", *(["people_rmse"] if logs else [])],
+                                    ["alpha", "l1_ratio", "intercept", *[f"coef_{i}" for i in range(len(features))]], features),
+            store_dir(spark, "runs"))
+    return result
 
 
 def tune_days_ahead(spark: SparkSession, data_dir: str, trials: int = 150) -> DataFrame:
-    """Head count days ahead from the seasonal average and calendar flags (degree two): 150
-    trials over ln(alpha) in [-2, 2], each scored by the mean test RMSE of ten holdout splits."""
-    return regression.tune_days_ahead(_days_ahead_rows(spark, data_dir), "base", "people_1130", 2, trials)
+    """Head count days ahead from the seasonal average, calendar flags and all their products: 150
+    trials over ln(alpha) in [-2, 2], each scored by the mean test RMSE of ten holdout splits.  The best is saved and used."""
+    return _train_days_ahead(spark, data_dir, "days_ahead", "base", "people_1130", True, trials).drop("people_rmse")
 
 
-def tune_log_days_ahead(spark: SparkSession, data_dir: str, trials: int = 150) -> DataFrame:
-    """The days-ahead model on the log scale, without products of features; errors are log errors."""
-    return regression.tune_days_ahead(_days_ahead_rows(spark, data_dir), "log_base", "log_people", 1, trials)
+def tune_days_ahead_log(spark: SparkSession, data_dir: str, trials: int = 150) -> DataFrame:
+    """The days-ahead model on the log scale, closed days filled, without products; errors of logs and of head counts."""
+    return _train_days_ahead(spark, data_dir, "days_ahead_log", "log_base", "log_people", False, trials)
 
 
 def fit_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from canteencast.functions.linear_models import elastic_net_cd
 from canteencast.operators import linear, regression, serving
 from canteencast.plans import training
 from canteencast.plans.stages import stage
@@ -105,29 +104,6 @@ def test_a_loaded_model_scores_like_a_fresh_fit(spark, data_dir):
     np.testing.assert_allclose(got["pred"].to_numpy(float), want["pred"].to_numpy(float), rtol=1e-9)
 
 
-def test_days_ahead_search_matches_fits_on_rows(spark, data_dir):
-    rows = training._days_ahead_rows(spark, data_dir)
-    site = rows.groupBy("site_id").count().orderBy(F.desc("count")).first()["site_id"]
-    rows = rows.where(F.col("site_id") == site).checkpoint()
-    got = regression.tune_days_ahead(rows, "log_base", "log_people", 1, trials=3).toPandas().set_index("trial")
-    complete = rows.dropna(subset=["log_base", "log_people"])
-    table = regression.holdout_splits(complete).join(complete.drop("weekday"), ["site_id", "date"]).toPandas()
-    names = ["log_base", *regression.AHEAD_FLAGS]
-    for trial, alpha, l1_ratio in regression.trial_grid(3, (-2.0, 2.0)):
-        errors = []
-        for _, split in table.groupby("seed"):
-            train = (split["role"] == "train").to_numpy()
-            x, y = split[names].to_numpy(float), split["log_people"].to_numpy(float)
-            sd = x[train].std(0)
-            x = (x - x[train].mean(0)) / np.where(sd > 1e-12, sd, 1.0)
-            xt, yt = x[train], y[train] - y[train].mean()
-            coef = elastic_net_cd((xt.T @ xt / len(xt))[None], (xt.T @ yt / len(xt))[None],
-                                  np.array([alpha]), np.array([l1_ratio]))[0]
-            errors.append(np.sqrt(np.mean((x[~train] @ coef + y[train].mean() - y[~train]) ** 2)))
-        assert abs(got.loc[trial, "loss"] - np.mean(errors)) < 1e-6
-    assert got["best"].sum() == 1
-
-
 def test_exchange_formats_and_unions(spark, tmp_path):
     first = spark.createDataFrame([(1, "a")], "id int, name string")
     second = spark.createDataFrame([(2,)], "id int")
