@@ -113,3 +113,14 @@ def ols_solve(xtx: np.ndarray, xty: np.ndarray, rcond: float = 1e-12) -> tuple[n
         coef[k] = np.linalg.solve(a, xty[k])
         ok[k] = True
     return coef, ok
+
+
+def least_norm_solve(xtx: np.ndarray, xty: np.ndarray, rcond: float = 1e-10) -> np.ndarray:
+    """Least squares per problem from normal equations, redundant columns allowed.
+
+    Columns are put on one scale first; of all best coefficients there, the shortest are returned.
+    """
+    scale = np.sqrt(np.einsum("kii->ki", xtx))
+    scale = np.where(scale > 0, scale, 1.0)
+    inverse = np.linalg.pinv(xtx / (scale[:, :, None] * scale[:, None, :]), rcond=rcond, hermitian=True)
+    return np.einsum("kij,kj->ki", inverse, xty / scale) / scale

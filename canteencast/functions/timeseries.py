@@ -259,7 +259,7 @@ def _logit(p):
 
 
 def _sigmoid(x):
-    return 1.0 / (1.0 + math.exp(-x))
+    return 0.5 * (1.0 + math.tanh(0.5 * x))  # never overflows
 
 
 def holt_winters(y: np.ndarray, period: int = 5, seasonal: str = "add", horizon: int = 5):

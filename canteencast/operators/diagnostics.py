@@ -180,3 +180,23 @@ def autoregression(targets: DataFrame, value: str = "log_people", lags: int = 5,
     scored = linear.predict(rows.join(fits.select("site_id"), "site_id", "left_semi"), fits, ["site_id"], feats,
                             "fitted")
     return scored.select("site_id", "date", "x", "fitted", F.exp(F.col("fitted") + F.col("prev_log")).alias("level"))
+
+
+def seasonal_autoregression(targets: DataFrame, value: str = "log_people", lags: tuple[int, ...] = (1, 2, 3, 4, 5),
+                            period: int = 5) -> DataFrame:
+    """Autoregression on first differences of the log target with an effect for each place in the season.
+
+    ``lags`` may be any positive numbers.  Fitted values are in-sample; they are the same whichever coefficients a site with
+    redundant columns gets.  A site needs one row for each coefficient and one more.
+    """
+    w, lags = by_site(), sorted(set(lags))
+    diffs = targets.select("site_id", "date", (F.col(value) - F.lag(value).over(w)).alias("x"),
+                           F.lag(value).over(w).alias("prev_log"))
+    rows = diffs.where("x is not null").withColumn("pos", F.row_number().over(w) - 1)
+    effects = {f"season_{s}": (F.col("pos") % period == s).cast("double") for s in range(1, period)}
+    terms = {f"x_lag_{k}": F.lag("x", k).over(w) for k in lags} | effects
+    rows = rows.withColumns(terms).where(F.col("pos") >= lags[-1])
+    fits = linear.fit_ols(linear.moments(rows, ["site_id"], list(terms), "x"), ["site_id"], len(terms), redundant=True)
+    fits = fits.where(F.col("n") >= len(terms) + 2)
+    scored = linear.predict(rows, fits, ["site_id"], list(terms), "fitted").where("fitted is not null")
+    return scored.select("site_id", "date", "x", "fitted", F.exp(F.col("fitted") + F.col("prev_log")).alias("level"))

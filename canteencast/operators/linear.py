@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from canteencast.functions.linear_models import elastic_net_cd, ols_solve
+from canteencast.functions.linear_models import elastic_net_cd, least_norm_solve, ols_solve
 
 
 def moments(df: DataFrame, keys: list[str], features: list[str], label: str) -> DataFrame:
@@ -91,11 +91,12 @@ def fit_elastic_net(mom: DataFrame, keys: list[str], p: int, alpha: Column | flo
     return src.select(*keys, "n", "sy", "syy", "sx", "sxx", "sxy", "alpha", "l1_ratio").mapInPandas(solve, schema)
 
 
-def fit_ols(mom: DataFrame, keys: list[str], p: int) -> DataFrame:
+def fit_ols(mom: DataFrame, keys: list[str], p: int, redundant: bool = False) -> DataFrame:
     """Ordinary least squares with an intercept per group from :func:`moments`.
 
     Returns keys, ``n``, ``intercept``, ``coef`` and ``rss``; NULL coefficients when the
-    design is rank deficient.
+    design is rank deficient.  With ``redundant`` such a design gets one of its best solutions,
+    which all give the same fitted values.
     """
     key_fields = [f for f in mom.schema.fields if f.name in keys]
     schema = T.StructType([*key_fields, T.StructField("n", T.LongType()),
@@ -108,7 +109,10 @@ def fit_ols(mom: DataFrame, keys: list[str], p: int) -> DataFrame:
             if pdf.empty:
                 continue
             n, mx, my, cxx, cxy, cyy = _centred(pdf, p)
-            b, ok = ols_solve(cxx * n[:, None, None], cxy * n[:, None])
+            if redundant:
+                b, ok = least_norm_solve(cxx, cxy), np.ones(len(pdf), dtype=bool)
+            else:
+                b, ok = ols_solve(cxx * n[:, None, None], cxy * n[:, None])
             rss = n * (cyy - np.einsum("kj,kj->k", cxy, b))
             out = pdf[keys].copy()
             out["n"] = pdf["n"].astype("int64")

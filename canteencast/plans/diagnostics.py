@@ -39,3 +39,8 @@ def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def autoregression(spark: SparkSession, data_dir: str) -> DataFrame:
     """AR(5) on log head-count differences with fitted one-step values."""
     return diag.autoregression(features.fill_closed_days(spark, data_dir))
+
+
+def seasonal_autoregression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AR(5) on log head-count differences with weekday-cycle effects."""
+    return diag.seasonal_autoregression(features.fill_closed_days(spark, data_dir))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from canteencast.functions import columns as C
 from canteencast.operators import calendar_features as cf
-from canteencast.operators import seasonal, weather_features
+from canteencast.operators import arrivals, seasonal, weather_features
 from canteencast.plans import ingest
-from canteencast.plans.occupancy import daily_snapshots, snapshots_stage
+from canteencast.plans.occupancy import daily_snapshots, occupancy_curves, snapshots_stage
 from canteencast.plans.stages import CALENDARS, follow, inputs_key
 from canteencast.sources import stored, tables
 from canteencast.sources.calendars import with_calendar_flags
@@ -80,6 +80,11 @@ def slice_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.slice_series(weekday_series(spark, data_dir))
 
 
+def arrival_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Morning arrivals by hour and earlier days' lunch leavers, for same-day models."""
+    return arrivals.arrival_features(occupancy_curves(spark, data_dir), daily_snapshots(spark, data_dir))
+
+
 def serving_stage(spark: SparkSession, data_dir: str) -> str:
     """Folder of the serving features by month.  Averages reach back over a site's history, so all rows are computed."""
     source = snapshots_stage(spark, data_dir)

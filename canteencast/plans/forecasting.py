@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from canteencast.operators import forecasting as fc
 from canteencast.functions import columns as C
-from canteencast.operators import calendar_features, meal_orders, metrics, regression, serving
+from canteencast.operators import calendar_features, comparison, meal_orders, metrics, regression, serving
 from canteencast.plans import features, ingest
 from canteencast.plans.occupancy import daily_snapshots, snapshots_stage
 from canteencast.plans.training import meals_model
+from canteencast.plans.stages import follow
+from canteencast.sources import stored
 from canteencast.sources.calendars import with_calendar_flags
 
 
@@ -109,6 +111,24 @@ def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFram
     return metrics.horizon_accuracy(fc.horizon_backtest(model_series(spark, data_dir)))
 
 
+def model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward predictions of every forecasting model, stored by month."""
+    source = features.serving_stage(spark, data_dir)
+
+    def build(_: list[str] | None) -> DataFrame:
+        series = features.serving_features(spark, data_dir).where("log_people is not null")
+        return comparison.backtest_models(series.withColumn("people", F.exp("log_people")).checkpoint())
+
+    table = stored.read(spark, follow(spark, f"{source}/model_predictions", [source], build, C.month_of("date")))
+    layout = "site_id bigint, date date, model string, actual double, pred double"
+    return spark.createDataFrame([], layout) if table is None else table
+
+
+def compare_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the forecasting models on the same days from row 150, and the best one of each site."""
+    return comparison.rank_models(model_predictions(spark, data_dir))
+
+
 def order_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekdays up to each site's last observed one and the weekdays of the week after it, with people, meals and calendar flags.
 

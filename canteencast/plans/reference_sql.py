@@ -41,6 +41,7 @@ DEPENDS = {
     "lagged_deviation": ["weekday_series", "base_average"],
     "fill_closed_days": ["weekday_series", "base_average"],
     "calendar_lags": ["daily_snapshots"],
+    "arrival_features": ["occupancy_curves", "daily_snapshots"],
     "rolling_features": ["fill_closed_days"],
     "ewma": ["fill_closed_days"],
     "difference_series": ["fill_closed_days"],

@@ -33,6 +33,12 @@ def run_duckdb(sql: str, data_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _numbers(values) -> tuple:
+    """Elements of an array column, None where one is missing."""
+    values = np.ma.filled(np.ma.asarray(values, dtype=float), np.nan)
+    return tuple(None if np.isnan(v) else round(float(v), 9) for v in values)
+
+
 def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
     out = frame.copy()
     for c in out.columns:
@@ -44,7 +50,7 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
         elif s.dtype == object:
             sample = s.dropna()
             if len(sample) and isinstance(sample.iloc[0], (list, np.ndarray)):
-                out[c] = s.map(lambda v: None if v is None else tuple(np.round(np.asarray(v, dtype=float), 9)))
+                out[c] = s.map(lambda v: None if v is None else _numbers(v))
             elif len(sample) and hasattr(sample.iloc[0], "isoformat") and not isinstance(sample.iloc[0], str):
                 out[c] = pd.to_datetime(s).astype("datetime64[us]")
     return out
