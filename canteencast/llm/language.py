@@ -5,8 +5,8 @@ forward algorithm, so no single best segmentation has to be right.  The piece pr
 language are expected counts over the segmentations of its training words (one
 expectation step from equal probabilities).  Each batch scores its different words once.
 
-Only letters count: texts are lower-cased and everything else separates words.  Runs of more
-than ``LONGEST_WORD`` bytes, as in scripts without spaces, are scored in parts of that length.
+Only letters count: texts are lower-cased and everything else separates words.  In scripts without
+spaces a word may be a whole line, so the sums are brought back to a common size every ``SCALED_BYTES`` bytes.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from canteencast.llm.text import Words, find_words, hash_words, text_bytes, text_slices
 
 UNKNOWN = "und"
-LONGEST_WORD = 32
+SCALED_BYTES = 16
 SMOOTHING = 0.1
 
 
@@ -95,7 +95,9 @@ class Lattice:
             at, node = at[more], node[more]
         at, size, piece = (np.concatenate(x) for x in zip(*found))
         # Within a step, all edges start equally far into their words and are equally long.
-        step = inner[at].astype(np.uint16) * np.uint16(size.max()) + size.astype(np.uint16)
+        self.reach = int(size.max())
+        kind = np.uint16 if int(sizes.max()) * (self.reach + 1) < 2 ** 16 else np.int64
+        step = inner[at].astype(kind) * kind(self.reach) + size.astype(kind) - kind(1)
         order = np.argsort(step, kind="stable")
         step = step[order]
         self.word, self.piece = word[at[order]], piece[order]
@@ -104,38 +106,67 @@ class Lattice:
         self.steps = np.append(np.flatnonzero(np.append(True, step[1:] != step[:-1])), len(step)).tolist()
         self.first, self.last = heads[:-1] + np.arange(len(sizes)), heads[1:] + np.arange(len(sizes))
         self.places = int(total) + len(sizes)
-
-    def forward(self, weights: np.ndarray) -> np.ndarray:
-        """Summed weight of all ways from a word's start to each place."""
-        sums = np.zeros((self.places, weights.shape[1]))
+        # The block of SCALED_BYTES bytes in which each step starts.
+        self.blocks = (step[self.steps[:-1]].astype(np.int64) // self.reach // SCALED_BYTES).tolist()
+
+    def _rescale(self, sums: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+        """Bring the sums still in use at the start of a block to at most one; returns the words and the logs taken out."""
+        start = block * SCALED_BYTES
+        words = np.flatnonzero(self.last - self.first > start)
+        places = np.minimum((self.first[words] + start)[:, None] + np.arange(self.reach), self.last[words][:, None])
+        sizes = sums[places].max(axis=1)
+        sizes[sizes == 0] = 1
+        sums[places] /= sizes[:, None]
+        return words, np.log(sizes)
+
+    def forward(self, weights: np.ndarray, scales: dict[int, tuple] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Summed weight of all ways from a word's start to each place, and the logs taken out of each word.
+
+        ``scales`` gets the words and logs of each block.
+        """
+        sums, logs, now = np.zeros((self.places, weights.shape[1])), np.zeros((len(self.first), weights.shape[1])), 0
         sums[self.first] = 1
-        for a, b in zip(self.steps, self.steps[1:]):
+        for block, a, b in zip(self.blocks, self.steps, self.steps[1:]):
+            if block > now:
+                words, taken = self._rescale(sums, block)
+                logs[words] += taken
+                now = block
+                if scales is not None:
+                    scales[block] = words, taken[:, 0]
             sums[self.head[a:b]] += sums[self.tail[a:b]] * weights[self.piece[a:b]]
-        return sums
+        return sums, logs
+
+    def likelihood(self, weights: np.ndarray) -> np.ndarray:
+        """Log-probability of each word, summed over all its segmentations."""
+        sums, logs = self.forward(weights)
+        return np.log(sums[self.last]) + logs
 
     def expected(self, weights: np.ndarray) -> np.ndarray:
         """Probability that a segmentation of its word uses each edge."""
-        ahead = self.forward(weights)[:, 0]
-        behind = np.zeros(self.places)
-        behind[self.last] = 1
-        flat = weights[self.piece, 0]
-        for a, b in reversed(list(zip(self.steps, self.steps[1:]))):
-            behind[self.tail[a:b]] += behind[self.head[a:b]] * flat[a:b]
-        return ahead[self.tail] * flat * behind[self.head] / ahead[self.last][self.word]
+        scales: dict[int, tuple] = {}
+        ahead = self.forward(weights, scales)[0][:, 0]
+        # Going back, each block takes out what the forward sums lost at its start, so that the products stay probabilities.
+        behind, flat = np.zeros(self.places), weights[self.piece, 0]
+        behind[self.last] = 1 / ahead[self.last]
+        used, now = np.zeros(len(self.piece)), self.blocks[-1]
+        for block, a, b in reversed(list(zip(self.blocks, self.steps, self.steps[1:]))):
+            while now > block:
+                words, taken = scales[now]
+                start = self.first[words] + now * SCALED_BYTES
+                places = np.minimum(start[:, None] + np.arange(self.reach), self.last[words][:, None])
+                behind[places] /= np.exp(taken)[:, None]
+                now -= 1
+            way = behind[self.head[a:b]] * flat[a:b]
+            used[a:b] = ahead[self.tail[a:b]] * way
+            behind[self.tail[a:b]] += way
+        return used
 
 
 def letters(column: pa.Array) -> tuple[np.ndarray, Words]:
-    """Lower-case text and its runs of letters, cut to ``LONGEST_WORD`` bytes."""
+    """Lower-case text and its runs of letters."""
     plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(column, "")), r"[^\p{L}]+", " ")
     data, offsets = text_bytes(plain)
-    words = find_words(data, offsets)
-    parts = (words.ends - words.starts + LONGEST_WORD - 1) // LONGEST_WORD
-    if len(parts) and parts.max() > 1:
-        whole = np.repeat(np.arange(len(parts)), parts)
-        totals = np.append(0, np.cumsum(parts))
-        starts = words.starts[whole] + LONGEST_WORD * (np.arange(len(whole)) - totals[whole])
-        words = Words(starts, np.minimum(starts + LONGEST_WORD, words.ends[whole]), totals[words.bounds])
-    return data, words
+    return data, find_words(data, offsets)
 
 
 def _different(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -194,7 +225,7 @@ def score_texts(column: pa.Array, model: PieceModel) -> tuple[list[str], np.ndar
         return [UNKNOWN] * len(column), np.zeros(len(column))
     first, which = _different(data, words)
     lattice = Lattice(model, data, words.starts[first], (words.ends - words.starts)[first])
-    likelihood = np.log(lattice.forward(model.weights)[lattice.last])
+    likelihood = lattice.likelihood(model.weights)
     scores[filled] += np.add.reduceat(likelihood[which], words.bounds[:-1][filled])
     best = scores.argmax(axis=1)
     certain = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)

@@ -1,11 +1,12 @@
 """License notices in texts, found by conditional compression.
 
 A sentence that may be a notice is compressed on its own and once more with each known license
-text as a raw zstandard dictionary.  What a license text helps most is most likely taken from it.  The
-licenses that help most are then compared word by word with the sentence; the one with the
-fewest differences wins, if they are few and touch neither its name nor its version.
+text as a raw zstandard dictionary.  What a license text helps most is most likely taken from it.  In that
+order the licenses are compared word by word with the sentence; the one with the fewest differences
+wins, if they are few and touch neither its name nor its version.
 
-Usual notices, titles and SPDX lines that name one license word for word need no comparison.
+Freely worded notices and short titles are confirmed by the license's whole name instead.  A sentence may run
+over several lines, and sentences of one license that follow each other are one notice.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ MAX_DIFFERENCE = 0.25
 MIN_SAVING = 0.3
 MIN_WORDS = 4
 QUOTED_WORDS = 8
-_COMPARED = 4
+#: A license's name after one of these words, fillers aside, puts something under the license.
+_GRANTING = frozenset("under license licence licensed".split())
+_FILLERS = frozenset("a an and conditions of terms the".split())
 #: Telling words that stand in many other texts too.
 _COMMON = frozenset("mit isc general lesser attribution".split())
 
@@ -48,7 +51,9 @@ LICENSES = {
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
         "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
         "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice "
-        "and this permission notice shall be included in all copies or substantial portions of the Software."),
+        "and this permission notice shall be included in all copies or substantial portions of the Software. "
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+        "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."),
     "BSD-3-Clause": (
         ["the BSD 3-Clause License", "the New BSD License", "BSD-3-Clause"], "bsd 3",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -64,14 +69,19 @@ LICENSES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         f"License as published by the Free Software Foundation, either version {v} of the License, or (at your option) any "
         "later version.") for v in (2, 3)},
-    "LGPL-3.0": (["the GNU Lesser General Public License, version 3", "the GNU LGPL v3"], "lgpl lesser 3 v3", ""),
+    **{f"LGPL-{v}": (
+        [f"the GNU Lesser General Public License, version {short}", f"the GNU Lesser General Public License v{v}", f"the GNU LGPL v{short}"],
+        f"lgpl lesser {short} v{short}",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        f"License as published by the Free Software Foundation, either version {short} of the License, or (at your option) any "
+        "later version.") for v, short in (("2.1", "2.1"), ("3.0", "3"))},
     "AGPL-3.0": (["the GNU Affero General Public License, version 3", "the GNU AGPL v3"], "agpl affero 3 v3", ""),
     "MPL-2.0": (
         ["the Mozilla Public License, v. 2.0", "the Mozilla Public License 2.0", "MPL-2.0"], "mozilla mpl 2 0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    **{f"CC-{kind.upper()}-4.0": (
-        [f"CC {kind.upper()} 4.0", f"CC-{kind.upper()}-4.0", f"a Creative Commons {name} 4.0 International License"], f"{kind.replace('-', ' ')} 4 0 {name.lower()}", "")
-       for kind, name in (("by", "Attribution"), ("by-sa", "Attribution-ShareAlike"), ("by-nc", "Attribution-NonCommercial"),
+    **{f"CC-{kind.upper()}-{v}": (
+        [f"CC {kind.upper()} {v}", f"CC-{kind.upper()}-{v}", f"a Creative Commons {name} {v} {scope} License"], f"{kind.replace('-', ' ')} {v} {name.lower()}", "")
+       for v, scope in (("3.0", "Unported"), ("4.0", "International")) for kind, name in (("by", "Attribution"), ("by-sa", "Attribution-ShareAlike"), ("by-nc", "Attribution-NonCommercial"),
                           ("by-nd", "Attribution-NoDerivatives"), ("by-nc-sa", "Attribution-NonCommercial-ShareAlike"))},
     "CC0-1.0": (["CC0 1.0", "the CC0 1.0 Universal Public Domain Dedication"], "cc0 1 0", ""),
     "Unlicense": (["the Unlicense"], "unlicense", "This is free and unencumbered software released into the public domain."),
@@ -89,7 +99,7 @@ def whole_notices(name: str) -> list[str]:
     bare = [re.sub("^(?:the|a) ", "", n) for n in names]
     ids = [name, *([f"{name}-only", f"{name}-or-later"] if "GPL" in name else [])]
     return [*(g.format(n) for g in [*_GRANTS, "License: {}"] for n in {*names, *bare}), *(f"SPDX-License-Identifier: {i}" for i in ids),
-            *(title for b in bare if len(plain(b)) > 1 for title in (b, f"The {b}")), *(w for w in re.split(r"(?<!\bv)[.;]\s", wording) if w)]
+            *(title for b in bare if len(plain(b)) > 1 for title in (b, f"The {b}")), *(w for w in re.split(r"(?<!\bv)[.]\s", wording) if w)]
 
 
 def _hint() -> str:
@@ -120,6 +130,8 @@ class LicenseTexts:
             for notice in whole_notices(name):
                 owners.setdefault(tuple(plain(notice)), set()).add(name)
         self.whole = {words: min(names) for words, names in owners.items() if len(names) == 1}
+        self.names = {name: {tuple(words) for n in names if len(words := plain(re.sub("^(?:the|a) ", "", n))) > 1}
+                      for name, (names, *_) in licenses.items()}
         self.telling = set().union(*(t for _, t, _ in self.known.values()))
 
     def savings(self, words: list[str]) -> list[tuple[float, str]]:
@@ -145,31 +157,73 @@ class LicenseTexts:
             best = min(best, found, key=lambda f: sum(map(len, f)))
         return best
 
-    def identify(self, sentence: str) -> tuple[str, float, list[str]] | None:
-        """License of a notice, the saving, and the words that differ; None if it is no known notice."""
-        words = plain(sentence)
-        if name := self.whole.get(tuple(words)):
-            return name, next(saving for saving, other in self.savings(words) if other == name), []
-        if len(words) < MIN_WORDS:
+    def grants(self, words: list[str], name: str) -> bool:
+        """Whether the words put something under the license, which they name in full."""
+        for own in self.names[name]:
+            for at in range(1, len(words) - len(own) + 1):
+                if tuple(words[at:at + len(own)]) == own:
+                    before = [w for w in words[:at] if w not in _FILLERS]
+                    if before and before[-1] in _GRANTING:
+                        return True
+        return False
+
+    def identify(self, sentence: str, wording: bool = False) -> tuple[str, float, list[str]] | None:
+        """License of a notice, the saving, and the words that differ; None if it is no known notice.
+
+        With ``wording`` the license's name alone does not confirm it.
+        """
+        words, best = plain(sentence), None
+        whole = self.whole.get(tuple(words))
+        if whole is None and len(words) < MIN_WORDS:
             return None
-        best = None
-        for saving, name in self.savings(words)[:_COMPARED]:
+        for saving, name in self.savings(words):
+            if name == whole:
+                return name, saving, []
+            granted = not wording and self.grants(words, name)
+            if whole or saving < MIN_SAVING and not granted:
+                continue
             added, missing = self.differences(words, name)
             # A notice names its license or quotes a good part of its wording.
             named = self.known[name][1] & {*words} or not added and len(words) >= QUOTED_WORDS
             wrong = self.telling & {*added, *missing}
-            if saving >= MIN_SAVING and named and not wrong and len(added) <= MAX_DIFFERENCE * len(words):
+            if granted or named and not wrong and len(added) <= MAX_DIFFERENCE * len(words):
                 if best is None or len(added) + len(missing) < len(best[2]):
                     best = (name, saving, added + missing)
         return best
 
 
+#: A sentence goes on in the next line where that starts with a small letter, comment marks aside.
+_SENTENCE = re.compile(r"[^\s](?:[^\n.]|\.(?!\s)|(?<=\bv)\.|\n[ \t]*(?:[#*/;%-]+[ \t]*)?(?=[a-z(\"]))*")
+
+
+def _notices(start: int, sentence: str, known: LicenseTexts) -> list[tuple]:
+    """The notice that a sentence is; else those that its single lines are."""
+    if not re.search(_HINT, sentence):
+        return []
+    lines = [(start + m.start(), m[0]) for m in re.finditer(r"\S.*", sentence)]
+    if len(lines) > 1:
+        if license := known.identify(sentence, wording=True):
+            return [(start, sentence, *license)]
+        if found := [(at, line, *license) for at, line in lines if re.search(_HINT, line) and (license := known.identify(line))]:
+            return found
+    license = known.identify(sentence)
+    return [(start, sentence, *license)] if license else []
+
+
 def find_notices(text: str, known: LicenseTexts) -> list[tuple[int, str, str, float, list[str]]]:
-    """``(place, sentence, license, saving, differences)`` of each notice in a text."""
-    found = []
-    for match in re.finditer(r"[^\s](?:[^\n.;]|[.;](?!\s)|(?<=\bv)\.)*", text):
-        if re.search(_HINT, match[0]) and (license := known.identify(match[0])):
-            found.append((match.start(), match[0], *license))
+    """``(place, notice, license, saving, differences)`` of each notice in a text.
+
+    Sentences of one license with nothing but marks between them are one notice, with the largest saving of its parts.
+    """
+    found: list[tuple] = []
+    for match in _SENTENCE.finditer(text):
+        for place, notice, license, saving, differences in _notices(match.start(), match[0], known):
+            if found:
+                first, earlier, same, most, others = found[-1]
+                if same == license and not plain(text[first + len(earlier):place]):
+                    found[-1] = (first, text[first:place + len(notice)], license, max(most, saving), others + differences)
+                    continue
+            found.append((place, notice, license, saving, differences))
     return found
 
 

@@ -42,6 +42,19 @@ _NAMES = re.compile(
     r"modal|nav|navbar|navigation|newsletter|notices?|notification|popup|promo\w*|related|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
+#: Words that go with those in furniture's names; "share-price" is a subject, "share-buttons" is furniture.
+_PARTS = frozenset("area articles bar block body bottom box btn button buttons container count form group icons inline inner item items left "
+                   "link links list outer posts primary reply respond right row secondary section signup site slot stories thread top unit "
+                   "wrap wrapper".split())
+
+
+def _is_furniture_name(names: str, in_main: bool) -> bool:
+    """Whether class names and ids mark furniture; within the text itself all words of a name have to."""
+    if not in_main:
+        return bool(_NAMES.search(names))
+    return any(_NAMES.search(name) and all(word.lower() in _PARTS or word[:1].isdigit() or _NAMES.search(word)
+                                           for word in re.split("[_-]+", name.strip("_-"))) for name in names.split())
+
 
 class Line(NamedTuple):
     """A text block: whether it stands in an article or main element or in a form, and how many furniture elements enclose it."""
@@ -100,7 +113,7 @@ class _Lines(HTMLParser):
         main = tag in _MAIN or values.get("role") == "main"
         furniture = tag not in ("html", "body", *_MAIN) and (
             tag in _FURNITURE or tag == "header" and not self.at.main
-            or (values.get("role") or "").lower() in _ROLES or bool(_NAMES.search(names)))
+            or (values.get("role") or "").lower() in _ROLES or _is_furniture_name(names, self.at.main))
         unseen = tag in _UNSEEN or "hidden" in values and tag not in ("html", "body", *_MAIN)
         self.stack.append(_Open(tag, self.at.unseen or unseen, self.at.main or main, not main and (self.at.form or tag == "form"),
                                 self.at.depth + furniture))
@@ -180,8 +193,11 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def without_shared(page: Page, url: str, others: Iterable[tuple[str, Page]]) -> str:
-    """Text of a page, its lines compared with the neighbour whose URL agrees longest, if need be."""
-    near = max(others, key=lambda o: len(commonprefix([o[0], url])), default=None)
+    """Text of a page, its lines compared with the neighbour whose URL agrees longest, if need be.
+
+    A copy of the page tells nothing about which lines are the site's, so it is no neighbour.
+    """
+    near = max((o for o in others if o[1].lines != page.lines), key=lambda o: len(commonprefix([o[0], url])), default=None)
     if page.marked or near is None:
         return "\n".join(page.lines)
     shared = shared_lines(page.lines, near[1].lines)
@@ -193,7 +209,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks are lines; white space within a block is one space.  Null or empty pages have the text
     ``""``.  Pages without a URL form a host of their own.  Neighbours are sought within a
-    task's part of the sorted pages; a page alone there is not compared.
+    task's part of the sorted pages: the last page before with other lines, and the next page.  A page
+    without either is not compared.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*:", "")
     parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -203,24 +220,26 @@ def extract_text(pages: DataFrame) -> DataFrame:
               .repartitionByRange(parts, "host", "path", "page_id").sortWithinPartitions("host", "path", "page_id"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def finished(rows: list[tuple], last: bool) -> tuple[pa.RecordBatch, list[tuple]]:
-            # The last row waits for its successor; the one before it stays as a neighbour.
-            out, stop = [], len(rows) if last else len(rows) - 1
-            for i in range(stop):
-                page_id, url, host, path, page, done = rows[i]
-                if not done:
-                    near = [(r[3], r[4]) for r in rows[max(0, i - 1):i] + rows[i + 1:i + 2] if r[2] == host]
-                    out.append((page_id, url, without_shared(page, path, near)))
-            kept = [(*r[:5], i < stop) for i, r in enumerate(rows)][-2:]
+        before: tuple | None = None  # the last finished row whose lines differ from those of the row after it
+
+        def finished(rows: list[tuple], last: bool) -> pa.RecordBatch:
+            nonlocal before
+            out = []
+            for i in range(len(rows) if last else len(rows) - 1):  # the last row waits for its successor
+                page_id, url, host, path, page = rows[i]
+                near = [(r[3], r[4]) for r in [before, *rows[i + 1:i + 2]] if r and r[2] == host]
+                out.append((page_id, url, without_shared(page, path, near)))
+                if i + 1 < len(rows) and rows[i + 1][4].lines != page.lines:
+                    before = rows[i]
             columns = list(zip(*out)) or [[], [], []]
             return pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
-                                    pa.array(columns[2], pa.string())], ["page_id", "url", "text"]), kept
+                                    pa.array(columns[2], pa.string())], ["page_id", "url", "text"])
 
         rows: list[tuple] = []
         for part in text_slices(batches, "html"):
-            rows += [(p, u, h, path, read_page(html), False) for p, u, html, h, path in zip(*(c.to_pylist() for c in part.columns))]
-            batch, rows = finished(rows, last=False)
-            yield batch
-        yield finished(rows, last=True)[0]
+            rows += [(p, u, h, path, read_page(html)) for p, u, html, h, path in zip(*(c.to_pylist() for c in part.columns))]
+            yield finished(rows, last=False)
+            rows = rows[-1:]
+        yield finished(rows, last=True)
 
     return placed.mapInArrow(extract, "page_id long, url string, text string")
