@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from canteencast.operators import forecasting as fc
 from canteencast.functions import columns as C
-from canteencast.operators import calendar_features, comparison, meal_orders, metrics, regression, serving
+from canteencast.operators import calendar_features, comparison, meal_orders, metrics, order_levels, regression, serving
 from canteencast.plans import features, ingest
 from canteencast.plans.occupancy import daily_snapshots, snapshots_stage
 from canteencast.plans.training import meals_model
-from canteencast.plans.stages import follow
+from canteencast.plans.stages import CALENDARS, follow, inputs_key
 from canteencast.sources import stored
 from canteencast.sources.calendars import with_calendar_flags
 
@@ -129,6 +129,25 @@ def compare_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.rank_models(model_predictions(spark, data_dir))
 
 
+def food_waste_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meals left over and missing per site if orders had sufficed on 50, 80, 90 or 95% of days.
+
+    The orders of each day are stored by month beside the sales.
+    """
+    source = ingest.sales_stage(spark, data_dir)
+
+    def build(_: list[str] | None) -> DataFrame:
+        sales = ingest.clean_meal_sales(spark, data_dir).where("meals_sold is not null")
+        days = sales.select("site_id", "date", F.col("meals_sold").cast("double").alias("meals"))
+        return order_levels.daily_orders(with_calendar_flags(days, ingest.calendar_by_date(spark, data_dir),
+                                                             flags=["is_event", "is_holiday_adjacent"]).checkpoint())
+
+    table = stored.read(spark, follow(spark, f"{source}/order_levels-{inputs_key(spark, data_dir, CALENDARS)}", [source], build,
+                                      C.month_of("date")))
+    layout = "site_id bigint, date date, level double, sold double, ordered double"
+    return order_levels.waste_tradeoff(spark.createDataFrame([], layout) if table is None else table)
+
+
 def order_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekdays up to each site's last observed one and the weekdays of the week after it, with people, meals and calendar flags.
 
