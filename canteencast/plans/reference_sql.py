@@ -68,6 +68,7 @@ DEPENDS = {
     "assign_service_slot": [],
     "head_count_stream": ["latest_head_counts"],
     "flow_stream_occupancy": ["occupancy_curves"],
+    "live_count_stream": ["extract_page_counts"],
 }
 
 #: Statements that only serve as inputs of others.

@@ -19,6 +19,7 @@ from canteencast.sources import tables
 from canteencast.streaming import flow as flow_stream
 from canteencast.streaming import forecasts as forecast_stream
 from canteencast.streaming import head_counts as head_count_stream_mod
+from canteencast.streaming import live_counts
 
 
 def head_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,14 @@ def flow_stream_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_stream.current(spark, root)
 
 
+def live_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stored live-count pages as a stream and return each site's head count at 11:30 per day."""
+    root = stream_root(spark, data_dir, "count_pages", ["sites"])
+    source, glob = tables.stream_source(spark, data_dir, "count_pages")
+    live_counts.start(spark, source, tables.load(spark, data_dir, "sites"), root, glob)
+    return live_counts.current(spark, root)
+
+
 def daily_forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """For arriving head counts: append, refit the seasonal model, forecast each touched
     site's next workday and store head count and meals; returns the stored forecasts."""

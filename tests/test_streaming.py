@@ -9,6 +9,7 @@ from canteencast.operators.occupancy import occupancy_curves
 from canteencast.sources import flow, head_counts, tables
 from canteencast.streaming import flow as flow_stream
 from canteencast.streaming import head_counts as hc_stream
+from canteencast.streaming import live_counts
 from tests.support import assert_frames_match
 
 
@@ -68,3 +69,20 @@ def test_flow_stream_equals_batch_occupancy(spark, data_dir):
     assert_frames_match(got, want, keys=["site_id", "ts"])
     bad = flow_stream.quarantine(spark, root).select("ts_text").distinct().count()
     assert bad == flow.flow_quarantine(raw).select("ts_text").distinct().count()
+
+
+def test_live_counts_are_the_same_in_any_order_and_after_restarts(spark, data_dir):
+    sites, found = tables.load(spark, data_dir, "sites"), []
+    for order in ("fetched_at", "html"):
+        src, paths = _stage(data_dir, "count_pages", order, 4)
+        hidden, root = tempfile.mkdtemp(prefix="stream-hold-"), tempfile.mkdtemp(prefix="stream-run-")
+        late = os.path.join(hidden, "late.parquet")
+        os.rename(paths[1], late)
+        live_counts.start(spark, src, sites, root, max_files_per_trigger=1)
+        os.rename(late, os.path.join(src, "late.parquet"))
+        live_counts.start(spark, src, sites, root)
+        found.append(live_counts.current(spark, root).toPandas())
+    expected = live_counts.closest(live_counts.observations(tables.load(spark, data_dir, "count_pages"), sites)).toPandas()
+    assert len(expected)
+    for table in found:
+        assert_frames_match(table, expected)
