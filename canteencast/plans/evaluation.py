@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteencast.functions import columns as C
-from canteencast.operators import metrics, seasonal, snapshots
+from canteencast.operators import attendance, metrics, seasonal, snapshots, weather_features
+from canteencast.operators.calendar_features import adjacent_event_flags
 from canteencast.plans import features, ingest
 from canteencast.plans.occupancy import daily_snapshots
 from canteencast.sources import tables
+from canteencast.sources.calendars import with_calendar_flags
 
 
 def _naive_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,25 @@ def attendance_noise_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.attendance_noise_floor(work, tables.load(spark, data_dir, "sites"))
 
 
+def attendance_days(spark: SparkSession, data_dir: str, least: float = 30) -> DataFrame:
+    """Manual head counts of at least ``least`` people on weekdays with known weather, with calendar and weather terms."""
+    sites = tables.load(spark, data_dir, "sites").select("site_id", "station_code")
+    clean = ingest.clean_weather(spark, data_dir).checkpoint()
+    weather = (weather_features.noon_weather(clean).where("temp_deviation is not null")
+               .join(weather_features.rain_features(clean), ["station_code", "date"])
+               .select("station_code", "date", "temp_deviation", "is_rain"))
+    days = (ingest.latest_head_counts(spark, data_dir).withColumnRenamed("obs_date", "date")
+            .where((F.col("people") >= least) & C.is_weekday(F.col("date")))
+            .select("site_id", "date", "people").join(sites, "site_id").join(weather, ["station_code", "date"]))
+    calendar = ingest.calendar_by_date(spark, data_dir)
+    return adjacent_event_flags(with_calendar_flags(days, calendar), calendar)
+
+
+def attendance_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much events, holidays, school breaks, rain and temperature move attendance, over all sites together."""
+    return attendance.attendance_effects(attendance_days(spark, data_dir).checkpoint())
+
+
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal-naive predictions of head count and meals beside the actual values."""
     snaps = daily_snapshots(spark, data_dir).filter(C.is_weekday(F.col("date")))
@@ -53,5 +74,5 @@ def next_unobserved(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.next_unobserved(features.extend_calendar(spark, data_dir))
 
 
-__all__ = ["seasonal_naive_scores", "log_forecast_scores", "residual_report", "attendance_noise_floor",
+__all__ = ["seasonal_naive_scores", "log_forecast_scores", "residual_report", "attendance_noise_floor", "attendance_effects",
            "align_predictions", "next_unobserved", "seasonal"]
