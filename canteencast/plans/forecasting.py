@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from canteencast.operators import forecasting as fc
 from canteencast.functions import columns as C
-from canteencast.operators import calendar_features, comparison, meal_orders, metrics, order_levels, regression, serving
+from canteencast.operators import calendar_features, comparison, meal_orders, metrics, order_levels, regression, same_day, serving
 from canteencast.plans import features, ingest
 from canteencast.plans.occupancy import daily_snapshots, snapshots_stage
 from canteencast.plans.training import meals_model
@@ -174,3 +174,10 @@ def weekly_meal_orders(spark: SparkSession, data_dir: str) -> DataFrame:
               .select("site_id", "date", "days_ahead", "people", "meals").checkpoint())
     serving.update_forecasts(spark, f"{snapshots_stage(spark, data_dir)}/meal_orders", orders)
     return orders
+
+
+def same_day_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head counts at 11:30 and 12:20 and meals of each weekday, as forecast at 10:00; stored by site and day."""
+    forecasts = same_day.same_day_forecasts(daily_snapshots(spark, data_dir)).checkpoint()
+    serving.update_forecasts(spark, f"{snapshots_stage(spark, data_dir)}/same_day_forecasts", forecasts)
+    return forecasts
