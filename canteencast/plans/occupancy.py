@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from canteencast.functions.columns import month_of
-from canteencast.operators import coverage, profiles, snapshots
+from canteencast.operators import coverage, profiles, repair, snapshots
 from canteencast.operators import occupancy as occ
 from canteencast.plans import ingest
 from canteencast.plans.stages import follow, inputs_key
@@ -105,3 +105,16 @@ def occupancy_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.occupancy_gaps(ingest.clean_flow_counts(spark, data_dir),
                                    tables.load(spark, data_dir, "door_sensors"),
                                    tables.load(spark, data_dir, "sites"))
+
+
+def repaired_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running occupancy every five minutes, with failed and impossible sensor counts replaced; stored by month."""
+    source = ingest.flow_stage(spark, data_dir)
+
+    def build(_: list[str] | None) -> DataFrame:  # what a sensor usually counts comes from all its rows
+        return repair.repaired_occupancy(ingest.clean_flow_counts(spark, data_dir), tables.load(spark, data_dir, "door_sensors"),
+                                         tables.load(spark, data_dir, "sites"))
+
+    root = f"{source}/repaired-{inputs_key(spark, data_dir, ['sites', 'door_sensors'])}"
+    table = stored.read(spark, follow(spark, root, [source], build, month_of("date")))
+    return build(None) if table is None else table
