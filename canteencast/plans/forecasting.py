@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from canteencast.operators import forecasting as fc
 from canteencast.functions import columns as C
-from canteencast.operators import calendar_features, comparison, meal_orders, metrics, order_levels, regression, same_day, serving
+from canteencast.operators import calendar_features, comparison, meal_orders, metrics, new_sites, order_levels, regression, same_day, serving
 from canteencast.plans import features, ingest
 from canteencast.plans.occupancy import daily_snapshots, snapshots_stage
 from canteencast.plans.training import meals_model
 from canteencast.plans.stages import CALENDARS, follow, inputs_key
-from canteencast.sources import stored
+from canteencast.sources import stored, tables
 from canteencast.sources.calendars import with_calendar_flags
 
 
@@ -181,3 +181,8 @@ def same_day_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts = same_day.same_day_forecasts(daily_snapshots(spark, data_dir)).checkpoint()
     serving.update_forecasts(spark, f"{snapshots_stage(spark, data_dir)}/same_day_forecasts", forecasts)
     return forecasts
+
+
+def new_site_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance and meals to expect at each office if it had no history, from the other offices and its capacity."""
+    return new_sites.new_site_estimates(daily_snapshots(spark, data_dir), tables.load(spark, data_dir, "sites"))
