@@ -72,10 +72,8 @@ def difference_poly(d: int, big_d: int, period: int) -> np.ndarray:
 def apply_difference(x: np.ndarray, poly: np.ndarray) -> np.ndarray:
     """``poly(B) x``; the first ``len(poly) - 1`` values are dropped."""
     k = len(poly) - 1
-    if x.ndim == 1:
-        return np.array([np.dot(poly, x[t - np.arange(k + 1)]) for t in range(k, len(x))])
-    return np.stack([apply_difference(x[:, j], poly) for j in range(x.shape[1])], axis=1) \
-        if x.shape[1] else np.zeros((max(len(x) - k, 0), 0))
+    kept = max(len(x) - k, 0)
+    return sum((c * x[k - lag:k - lag + kept] for lag, c in enumerate(poly) if c != 0.0), np.zeros((kept, *x.shape[1:])))
 
 
 @dataclass

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from canteencast.functions import timeseries as ts
+from canteencast.functions import many_series
 from canteencast.operators import forecasting as fc
 from canteencast.operators import metrics
 
 PREDICTION = ["site_id", "date", "model", "actual", "pred"]
+#: Fits that take each step of a search together.
+LANES = 1024
 
 
 def naive_backtest(series: DataFrame, value: str = "people", start: int = 150, period: int = 5) -> DataFrame:
@@ -22,25 +22,20 @@ def naive_backtest(series: DataFrame, value: str = "people", start: int = 150, p
     return rows.where(F.col("pos") >= start).select("site_id", "date", "pos", F.col(value).alias("actual"), "pred")
 
 
-def holt_winters_backtest(series: DataFrame, value: str = "people", start: int = 150, block: int = 10,
+def holt_winters_backtest(series: DataFrame, value: str = "people", start: int = 150,
                           period: int = 5) -> DataFrame:
     """At each row from ``start`` on, fit additive trend and season on the earlier rows and predict the row."""
     rows = fc.numbered(series.select("site_id", "date", F.col(value).alias("y")), "y")
 
-    def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos").reset_index(drop=True)
-        first = start + block * int(pdf["block"].iloc[0])
-        y, out = pdf["y"].to_numpy(float), []
-        for i in range(first, min(first + block, int(pdf["n"].iloc[0]))):
-            try:
-                pred = float(ts.holt_winters(y[:i], period, "add", 1)["forecast"][0])
-            except ValueError:
-                pred = math.nan
-            out.append((pdf["site_id"].iloc[0], pdf["date"].iloc[i], i, y[i], pred))
-        return pd.DataFrame(out, columns=fc.PRED_SCHEMA.names).astype({"pos": "int32"})
-
-    tagged = fc.origin_blocks(rows, start, block)
-    return fc.spread(tagged, "site_id", "block").groupBy("site_id", "block").applyInPandas(per_block, fc.PRED_SCHEMA)
+    def work(series: list[pd.DataFrame]) -> pd.DataFrame:
+        values, found = [one["y"].to_numpy(float) for one in series], {}
+        lanes = [(at, i) for i in range(start, max(map(len, values))) for at, y in enumerate(values) if len(y) > i]
+        for first in range(0, len(lanes), LANES):
+            some = lanes[first:first + LANES]
+            found |= dict(zip(some, many_series.holt_winters_next(values, some, period)))
+        return fc._origin_rows(series, [start] * len(series), found)
+
+    return fc.fit_together(rows, work, fc.PRED_SCHEMA)
 
 
 def backtest_models(series: DataFrame, start: int = 150) -> DataFrame:

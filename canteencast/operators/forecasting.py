@@ -1,17 +1,17 @@
 """Seasonal forecasting across many series: decomposition, smoothing, regression with
 seasonal ARIMA errors, order search and walk-forward backtests.
 
-Each job is a grouped Spark job.  A group is one site's daily weekday series (or, for
-walk-forward jobs, the prefix a block of forecast origins needs); groups are sized by
-the calendar, not by the sensor volume, and the site axis gives the parallelism.
-Walk-forward jobs split the origins of a series into blocks so that a long series is
-spread over several tasks, and warm-start the fits inside a block.
+Fits of one model per site are grouped Spark jobs.  A group is one site's daily weekday
+series, sized by the calendar and not by the sensor volume.  Walk-forward jobs and the
+order search fit thousands of models: their tasks read whole series one after the other
+and fit many of them together, so that a task holds a bounded number of series.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from canteencast.functions import many_series
 from canteencast.functions import timeseries as ts
 from canteencast.functions.linear_models import elastic_net_cd
 from canteencast.operators.seasonal import by_site
@@ -184,23 +185,43 @@ def forecast_sarimax(extended: DataFrame, value: str = "log_people", exog: list[
     return spread(rows, "site_id").groupBy("site_id").applyInPandas(per_site, schema)
 
 
-def origin_blocks(rows: DataFrame, start: int, block: int, stop: int | None = None,
-                  lookahead: int = 0) -> DataFrame:
+def origin_blocks(rows: DataFrame, start: int, block: int) -> DataFrame:
     """Tag each numbered row with every origin block whose fits need it.
 
-    Block ``b`` holds origins ``start + b*block .. start + (b+1)*block - 1`` (capped by
-    ``stop`` and the series length) and needs all rows before its last origin, plus
-    the origin rows themselves and, with ``lookahead = h``, the ``h`` rows after each
-    origin that multi-step forecasts are scored on.  Rows are replicated by
-    ``explode``, at most once per block, so the fan-out is ``series length / block``.
+    Block ``b`` holds the origins ``start + b*block .. start + (b+1)*block - 1`` that the series reaches, and
+    needs all rows up to its last one.  Blocks spread the origins of few series over many tasks.
     """
-    end = F.col("n") if stop is None else F.least(F.col("n"), F.lit(stop))
-    n_blocks = F.greatest(F.ceil((end - start) / float(block)), F.lit(0)).cast("int")
-    first = F.greatest(F.floor((F.col("pos") - lookahead - start) / float(block)), F.lit(0)).cast("int")
+    n_blocks = F.greatest(F.ceil((F.col("n") - start) / float(block)), F.lit(0)).cast("int")
+    first = F.greatest(F.floor((F.col("pos") - start) / float(block)), F.lit(0)).cast("int")
     return (rows.withColumn("_nb", n_blocks).filter(F.col("_nb") > 0)
-            .filter(F.col("pos") < end + lookahead)
-            .withColumn("block", F.explode(F.sequence(F.least(first, F.col("_nb") - 1), F.col("_nb") - 1)))
-            .drop("_nb"))
+            .withColumn("block", F.explode(F.sequence(first, F.col("_nb") - 1))).drop("_nb"))
+
+
+#: Series that a task holds and fits together, beside those that arrive with the last of them.
+SERIES_TOGETHER = 128
+
+
+def _whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[list[pd.DataFrame]]:
+    """Lists of whole series from rows in order, each series beginning at ``pos = 0``."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        starts = np.flatnonzero(held["pos"] == 0)
+        if len(starts) > SERIES_TOGETHER:
+            yield [held.iloc[a:b] for a, b in itertools.pairwise(starts)]
+            held = held.iloc[starts[-1]:]
+    if held is not None and len(held):
+        yield [held.iloc[a:b] for a, b in itertools.pairwise([*np.flatnonzero(held["pos"] == 0), len(held)])]
+
+
+def fit_together(rows: DataFrame, work: Callable[[list[pd.DataFrame]], pd.DataFrame], schema: T.StructType, *keys: str) -> DataFrame:
+    """Hand the numbered rows to ``work`` as lists of whole series, one series for each value of the keys."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for series in _whole_series(batches):
+            yield work(series)
+
+    keys = keys or ("site_id",)
+    return spread(rows, *keys).sortWithinPartitions(*keys, "pos").mapInPandas(run, schema)
 
 
 BACKTEST_SCHEMA = _schema(("site_id", T.LongType()), ("date", T.DateType()), ("pos", T.IntegerType()),
@@ -216,29 +237,17 @@ def sarimax_backtest(series: DataFrame, value: str = "log_people", level: str =
     exog = EXOG if exog is None else exog
     rows = numbered(series.select("site_id", "date", F.col(value).alias("yl"), F.col(level).alias("ylev"),
                                   *[F.col(c).cast("double").alias(c) for c in exog]), "yl")
-    tagged = origin_blocks(rows, start, block, stop)
-    hi = stop
-
-    def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos").reset_index(drop=True)
-        b = int(pdf["block"].iloc[0])
-        n = int(pdf["n"].iloc[0]) if hi is None else min(int(pdf["n"].iloc[0]), hi)
-        origins = range(start + b * block, min(start + (b + 1) * block, n))
-        y = pdf["yl"].to_numpy(float)
-        x = pdf[exog].to_numpy(float) if exog else None
-        out, warm = [], None
-        for i in origins:
-            try:
-                fit = ts.fit_sarimax(y[:i], x[:i] if exog else None, order, seasonal_order, start=warm)
-                warm = fit.state["theta"]
-                pred = float(ts.forecast_sarimax(fit, x[i:i + 1] if exog else None, 1)[0])
-            except ValueError:
-                pred = math.nan
-            out.append((pdf["site_id"].iloc[0], pdf["date"].iloc[i], i, y[i], pred, pdf["ylev"].iloc[i], math.exp(pred)
-                        if math.isfinite(pred) else math.nan))
-        return pd.DataFrame(out, columns=[f.name for f in BACKTEST_SCHEMA.fields]).astype({"pos": "int32"})
-
-    return spread(tagged, "site_id", "block").groupBy("site_id", "block").applyInPandas(per_block, BACKTEST_SCHEMA)
+
+    def work(series: list[pd.DataFrame]) -> pd.DataFrame:
+        found = many_series.walk_forward_sarimax(
+            [(one["yl"].to_numpy(float), one[exog].to_numpy(float)) for one in series],
+            [range(start, len(one) if stop is None else min(len(one), stop)) for one in series], order, seasonal_order, block=block)
+        out = pd.concat([one.iloc[start:start + len(pred)].assign(pred_log=pred[:, 0]) for one, pred in zip(series, found)])
+        with np.errstate(over="ignore"):
+            out["pred"] = np.exp(out["pred_log"])
+        return out.rename(columns={"yl": "actual_log", "ylev": "actual"})[BACKTEST_SCHEMA.names]
+
+    return fit_together(rows, work, BACKTEST_SCHEMA)
 
 
 HORIZON_SCHEMA = _schema(("site_id", T.LongType()), ("origin_date", T.DateType()), ("date", T.DateType()),
@@ -260,35 +269,27 @@ def horizon_backtest(series: DataFrame, value: str = "log_people", level: str =
     exog = EXOG if exog is None else exog
     rows = numbered(series.select("site_id", "date", F.col(value).alias("yl"), F.col(level).alias("ylev"),
                                   *[F.col(c).cast("double").alias(c) for c in exog]), "yl")
-    tagged = origin_blocks(rows, start, block, lookahead=horizon - 1)
-
-    def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos").reset_index(drop=True)
-        b = int(pdf["block"].iloc[0])
-        n = int(pdf["n"].iloc[0])
-        origins = range(start + b * block, min(start + (b + 1) * block, n))
-        y = pdf["yl"].to_numpy(float)
-        lev = pdf["ylev"].to_numpy(float)
-        x = pdf[exog].to_numpy(float) if exog else None
-        site, dates = pdf["site_id"].iloc[0], pdf["date"].to_numpy()
-        out, warm = [], None
-        for i in origins:
-            steps = min(horizon, n - i)
-            try:
-                fit = ts.fit_sarimax(y[:i], x[:i] if exog else None, order, seasonal_order, start=warm)
-                warm = fit.state["theta"]
-                preds = ts.forecast_sarimax(fit, x[i:i + steps] if exog else None, steps)
-            except ValueError:
-                preds = np.full(steps, np.nan)
-            for k in range(1, steps + 1):
-                j = i + k - 1
-                pred = float(preds[k - 1])
-                naive = float(lev[j - period]) if k <= period and j - period >= 0 else math.nan
-                out.append((site, dates[i], dates[j], k, y[j], pred, lev[j],
-                            math.exp(pred) if math.isfinite(pred) else math.nan, naive))
-        return pd.DataFrame(out, columns=[f.name for f in HORIZON_SCHEMA.fields]).astype({"step": "int32"})
-
-    return spread(tagged, "site_id", "block").groupBy("site_id", "block").applyInPandas(per_block, HORIZON_SCHEMA)
+
+    def work(series: list[pd.DataFrame]) -> pd.DataFrame:
+        found = many_series.walk_forward_sarimax(
+            [(one["yl"].to_numpy(float), one[exog].to_numpy(float)) for one in series],
+            [range(start, len(one)) for one in series], order, seasonal_order, horizon, block)
+        parts = []
+        for one, preds in zip(series, found):
+            dates, level = one["date"].to_numpy(), one["ylev"].to_numpy(float)
+            for step in range(1, horizon + 1):
+                origin = np.arange(start, len(one) - step + 1)
+                at = origin + step - 1
+                naive = np.where((step <= period) & (at >= period), level[at - period], np.nan)
+                parts.append(pd.DataFrame({
+                    "site_id": one["site_id"].iloc[0], "origin_date": dates[origin], "date": dates[at], "step": np.int32(step),
+                    "actual_log": one["yl"].to_numpy(float)[at], "pred_log": preds[:len(at), step - 1], "actual": level[at], "naive": naive}))
+        out = pd.concat(parts)
+        with np.errstate(over="ignore"):
+            out["pred"] = np.exp(out["pred_log"])
+        return out[HORIZON_SCHEMA.names]
+
+    return fit_together(rows, work, HORIZON_SCHEMA)
 
 
 def order_grid(period: int = 5) -> list[tuple]:
@@ -301,10 +302,9 @@ def search_orders(series: DataFrame, value: str = "log_people", exog: list[str]
                   period: int = 5) -> DataFrame:
     """Fit every order of :func:`order_grid` per site; AIC, residual RMSE (skipping the
     first 2 residuals, or 11 with regressors) and the best AIC within each differencing
-    pair ``(d, D)``.  One group per site and differencing pair (16 fits)."""
+    pair ``(d, D)``.  Each order is fitted to many sites together."""
     exog = ["is_event"] if exog is None else exog
-    rows = (series.filter(F.col(value).isNotNull())
-            .select("site_id", "date", F.col(value).alias("y"), *[F.col(c).cast("double").alias(c) for c in exog])
+    rows = (numbered(series.select("site_id", "date", F.col(value).alias("y"), *[F.col(c).cast("double").alias(c) for c in exog]), "y")
             .withColumn("pair", F.explode(F.array(*[F.struct(F.lit(d).alias("d"), F.lit(sd).alias("sd"))
                                                     for d in (0, 1) for sd in (0, 1, 2)])))
             .select("*", F.col("pair.d").alias("d"), F.col("pair.sd").alias("sd")).drop("pair"))
@@ -314,80 +314,97 @@ def search_orders(series: DataFrame, value: str = "log_people", exog: list[str]
                      ("n_resid", T.IntegerType()))
     skip = 11 if exog else 2
 
-    def per_pair(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        d, sd = int(pdf["d"].iloc[0]), int(pdf["sd"].iloc[0])
-        y = pdf["y"].to_numpy(float)
-        x = pdf[exog].to_numpy(float) if exog else None
+    def work(series: list[pd.DataFrame]) -> pd.DataFrame:
         out = []
-        for (p, dd, q), (sp, ssd, sq, s) in order_grid(period):
-            if dd != d or ssd != sd:
-                continue
-            try:
-                fit = ts.fit_sarimax(y, x, (p, d, q), (sp, sd, sq, s))
-                r = fit.residuals[~np.isnan(fit.residuals)][skip:]
-                rmse = float(np.sqrt(np.mean(r * r))) if len(r) else math.nan
-                out.append((pdf["site_id"].iloc[0], p, d, q, sp, sd, sq, fit.aic, rmse, len(r)))
-            except ValueError:
-                out.append((pdf["site_id"].iloc[0], p, d, q, sp, sd, sq, math.nan, math.nan, 0))
-        return pd.DataFrame(out, columns=[f.name for f in schema.fields]).astype(
-            {c: "int32" for c in ["p", "d", "q", "sp", "sd", "sq", "n_resid"]})
-
-    fits = spread(rows, "site_id", "d", "sd").groupBy("site_id", "d", "sd").applyInPandas(per_pair, schema)
+        for (d, sd), group in itertools.groupby(series, key=lambda one: (int(one["d"].iloc[0]), int(one["sd"].iloc[0]))):
+            group = list(group)
+            for order, seasonal in order_grid(period):
+                if (order[1], seasonal[1]) != (d, sd):
+                    continue
+                ready = [many_series.prepare(one["y"], one[exog], order, seasonal) for one in group]
+                fits = many_series.fit_sarimax(ready, [(at, len(one)) for at, one in enumerate(group)], order, seasonal)
+                for one, aic, residuals in zip(group, fits.aic, fits.residuals):
+                    r = residuals[skip:]
+                    out.append((one["site_id"].iloc[0], *order, *seasonal[:3], aic, float(np.sqrt(np.mean(r * r))) if len(r) else math.nan, len(r)))
+        return pd.DataFrame(out, columns=schema.names).astype({c: "int32" for c in ["p", "d", "q", "sp", "sd", "sq", "n_resid"]})
+
+    fits = fit_together(rows, work, schema, "d", "sd", "site_id")
     rank = Window.partitionBy("site_id", "d", "sd").orderBy(F.col("aic").asc_nulls_last(), "p", "q", "sp", "sq")
     return fits.withColumn("best_in_pair", F.row_number().over(rank) == 1)
 
 
 # ----------------------------------------------------------------------------- STL hybrids
 
-def _seasonal_for_origin(dates: np.ndarray, season: np.ndarray, i: int, period: int) -> float:
-    """Season of row ``i`` reused from the row dated 7 days earlier, else ``period`` rows back."""
-    target = pd.Timestamp(dates[i]) - pd.Timedelta(days=7)
-    matches = np.where(pd.to_datetime(dates[:i]) == target)[0]
-    if len(matches):
-        return float(season[matches[-1]])
-    return float(season[i - period]) if i - period >= 0 else math.nan
-
-
-def _rolling_design(labels: np.ndarray, event: np.ndarray, n_roll: int = 5, lags: int = 5,
-                    ewm_alpha: float | None = 0.2) -> np.ndarray:
-    """Per row: mean of the ``n_roll`` previous labels, lags 1..``lags`` of the gap between
-    label and that mean, optionally the weight-normalised exponential mean of earlier
-    labels, and the event flag.  NaN where undefined."""
-    n = len(labels)
-    roll = np.full(n, np.nan)
-    for t in range(n_roll, n):
-        roll[t] = labels[t - n_roll:t].mean()
-    gap = labels - roll
-    cols = [roll] + [np.concatenate([np.full(k, np.nan), gap[:-k]]) for k in range(1, lags + 1)]
-    if ewm_alpha is not None:
-        ew = np.full(n, np.nan)
-        num = den = 0.0
-        for t in range(n):
-            ew[t] = num / den if den > 0 else np.nan
-            num = num * (1 - ewm_alpha) + labels[t]
-            den = den * (1 - ewm_alpha) + 1.0
-        cols.append(ew)
-    cols.append(event.astype(float))
-    return np.column_stack(cols)
-
-
-def _elastic_net_fit_predict(x: np.ndarray, y: np.ndarray, x_new: np.ndarray, alpha: float, l1_ratio: float) -> float:
-    mean, sd = x.mean(axis=0), x.std(axis=0)
+def _seasons(series: list[pd.DataFrame], firsts: list[int], spans: list[int], period: int) -> Iterator[tuple]:
+    """``(i, span, numbers, seasons)`` for each origin ``i`` and span: the robust season of the rows before the origin of
+    all series that have it, and as last column the season reused for the origin, from the row dated 7 days earlier, else
+    ``period`` rows back."""
+    values, reused = [one["y"].to_numpy(float) for one in series], []
+    for one in series:
+        dates = pd.to_datetime(one["date"]).to_numpy()
+        week = dates - np.timedelta64(7, "D")
+        at = np.searchsorted(dates, week, side="right") - 1
+        reused.append(np.where((at >= 0) & (dates[at] == week), at, np.arange(len(one)) - period))
+    for i in range(max(min(firsts), 2 * period + 1), max(map(len, values))):
+        numbers = [at for at, (first, y) in enumerate(zip(firsts, values)) if first <= i < len(y)]
+        if not numbers:
+            continue
+        y = np.stack([values[at][:i] for at in numbers])
+        for span in spans:
+            season = many_series.stl_season(y, period, span)
+            yield i, span, numbers, np.column_stack([season, season[np.arange(len(y)), [reused[at][i] for at in numbers]]])
+
+
+def _rolling_design(labels: np.ndarray, event: np.ndarray, n_roll: int = 5, lags: int = 5, ewm_alpha: float = 0.2) -> np.ndarray:
+    """Per series and row: mean of the ``n_roll`` previous labels, lags 1..``lags`` of the gap between label and that mean,
+    the weight-normalised exponential mean of earlier labels, and the event flag.  NaN where undefined."""
+    count, n = labels.shape
+    out = np.full((count, n, lags + 3), np.nan)
+    out[:, n_roll:, 0] = np.lib.stride_tricks.sliding_window_view(labels, n_roll, axis=1)[:, :-1].mean(axis=2)
+    gap = labels - out[:, :, 0]
+    for k in range(1, lags + 1):
+        out[:, k:, k] = gap[:, :-k]
+    age = np.arange(n)[None, :] - 1 - np.arange(n)[:, None]
+    weights = np.where(age >= 0, (1 - ewm_alpha) ** np.maximum(age, 0), 0.0)
+    out[:, 1:, lags + 1] = (labels @ weights)[:, 1:] / weights.sum(axis=0)[1:]
+    out[:, :, lags + 2] = event
+    return out
+
+
+def _regression_forecasts(labels: np.ndarray, event: np.ndarray, first_row: int, alpha: np.ndarray, l1_ratio: np.ndarray) -> np.ndarray:
+    """Elastic-net forecasts of the last label of each series from the rows before it (series x penalties)."""
+    design = _rolling_design(labels, event)
+    known = ~np.isnan(design[0]).any(axis=1)
+    known[:first_row] = False
+    if known[:-1].sum() <= design.shape[2] or not known[-1]:
+        return np.full((len(labels), len(alpha)), np.nan)
+    x, y, new = design[:, :-1][:, known[:-1]], labels[:, :-1][:, known[:-1]], design[:, -1:]
+    mean, sd = x.mean(axis=1, keepdims=True), x.std(axis=1, keepdims=True)
     sd = np.where(sd > 0, sd, 1.0)
-    z = (x - mean) / sd
-    zc = z - z.mean(axis=0)
-    yc = y - y.mean()
-    n = len(y)
-    b = elastic_net_cd((zc.T @ zc / n)[None], (zc.T @ yc / n)[None], np.array([alpha]), np.array([l1_ratio]))[0]
-    intercept = y.mean() - z.mean(axis=0) @ b
-    return float(intercept + ((x_new - mean) / sd) @ b)
+    z, middle, rows = (x - mean) / sd, y.mean(axis=1, keepdims=True), y.shape[1]
+    zc = z - z.mean(axis=1, keepdims=True)
+    turned = zc.transpose(0, 2, 1)
+    trials = len(alpha)
+    coef = elastic_net_cd(np.repeat(turned @ zc / rows, trials, axis=0), np.repeat((turned @ (y - middle)[..., None])[..., 0] / rows, trials, axis=0),
+                          np.tile(alpha, len(y)), np.tile(l1_ratio, len(y))).reshape(len(y), trials, -1)
+    return middle + (((new - mean) / sd - z.mean(axis=1, keepdims=True)) * coef).sum(axis=2)
 
 
 PRED_SCHEMA = _schema(("site_id", T.LongType()), ("date", T.DateType()), ("pos", T.IntegerType()),
                       ("actual", T.DoubleType()), ("pred", T.DoubleType()))
 
 
+def _first_origins(series: list[pd.DataFrame], start: int, block: int) -> list[int]:
+    return [start + block * int(one["block"].iloc[0]) for one in series]
+
+
+def _origin_rows(series: list[pd.DataFrame], firsts: list[int], found: dict) -> pd.DataFrame:
+    """One row per series and origin with the forecasts found by series number and origin."""
+    rows = pd.concat([one.iloc[first:].assign(pred=[found.get((number, i), math.nan) for i in range(first, len(one))])
+                      for number, (one, first) in enumerate(zip(series, firsts))])
+    return rows.rename(columns={"y": "actual"})[PRED_SCHEMA.names]
+
+
 def stl_regression_forecast(series: DataFrame, value: str = "filled_people", start: int = 150,
                             block: int = 10, seasonal: int = 13, alpha: float = 1.0, l1_ratio: float = 0.5,
                             first_row: int = 10, period: int = 5) -> DataFrame:
@@ -397,32 +414,16 @@ def stl_regression_forecast(series: DataFrame, value: str = "filled_people", sta
     added back."""
     rows = numbered(series.select("site_id", "date", F.col(value).alias("y"),
                                   F.coalesce(F.col("is_event"), F.lit(0)).cast("double").alias("is_event")), "y")
-    tagged = origin_blocks(rows, start, block)
 
-    def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos").reset_index(drop=True)
-        b, n = int(pdf["block"].iloc[0]), int(pdf["n"].iloc[0])
-        y, dates, ev = pdf["y"].to_numpy(float), pdf["date"].to_numpy(), pdf["is_event"].to_numpy(float)
-        out = []
-        for i in range(start + b * block, min(start + (b + 1) * block, n)):
-            pred = math.nan
-            try:
-                dec = ts.stl(y[:i], period, seasonal, robust=True)
-                s_i = _seasonal_for_origin(dates, dec["seasonal"], i, period)
-                season = np.append(dec["seasonal"], s_i)
-                labels = y[:i + 1] - season
-                design = _rolling_design(labels, ev[:i + 1])
-                train = np.arange(first_row, i)
-                ok = ~np.isnan(design[train]).any(axis=1)
-                if ok.sum() > design.shape[1] and not np.isnan(design[i]).any():
-                    pred = _elastic_net_fit_predict(design[train][ok], labels[train][ok], design[i], alpha,
-                                                    l1_ratio) + s_i
-            except ValueError:
-                pass
-            out.append((pdf["site_id"].iloc[0], dates[i], i, y[i], pred))
-        return pd.DataFrame(out, columns=[f.name for f in PRED_SCHEMA.fields]).astype({"pos": "int32"})
-
-    return spread(tagged, "site_id", "block").groupBy("site_id", "block").applyInPandas(per_block, PRED_SCHEMA)
+    def work(series: list[pd.DataFrame]) -> pd.DataFrame:
+        found, firsts = {}, _first_origins(series, start, block)
+        for i, _, numbers, seasons in _seasons(series, firsts, [seasonal], period):
+            y, event = (np.stack([series[at][c].to_numpy(float)[:i + 1] for at in numbers]) for c in ("y", "is_event"))
+            preds = _regression_forecasts(y - seasons, event, first_row, np.array([alpha]), np.array([l1_ratio]))
+            found |= {(at, i): pred for at, pred in zip(numbers, preds[:, 0] + seasons[:, -1])}
+        return _origin_rows(series, firsts, found)
+
+    return fit_together(origin_blocks(rows, start, block), work, PRED_SCHEMA, "block", "site_id")
 
 
 #: Seasonal spans the STL-regression search chooses from.
@@ -455,59 +456,31 @@ def tune_stl_regression(series: DataFrame, value: str = "filled_people", start:
     """Search penalty strength, mix and STL span of :func:`stl_regression_forecast` for
     the lowest walk-forward RMSE per site (origins ``i >= start``).
 
-    A decomposition depends only on the span, so each origin runs one STL per span and
-    every trial with that span is a vectorised elastic-net solve on the same design.
-    Blocks of origins spread one series over several tasks; each task adds up squared
-    errors per site and trial, so the shuffle carries one row per site, trial and block.
+    A decomposition depends only on the span, so each origin runs one STL per span, and
+    all trials with that span are solved together on the same design.
     """
     grid = stl_regression_trials(trials, log_alpha, spans)
     rows = numbered(series.select("site_id", "date", F.col(value).alias("y"),
                                   F.coalesce(F.col("is_event"), F.lit(0)).cast("double").alias("is_event")), "y")
-    tagged = origin_blocks(rows, start, block)
     schema = _schema(("site_id", T.LongType()), ("trial", T.IntegerType()), ("n", T.LongType()),
                      ("sse", T.DoubleType()))
     by_span = {sp: [g for g in grid if g[3] == sp] for sp in spans}
 
-    def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos").reset_index(drop=True)
-        b, n = int(pdf["block"].iloc[0]), int(pdf["n"].iloc[0])
-        y, dates, ev = pdf["y"].to_numpy(float), pdf["date"].to_numpy(), pdf["is_event"].to_numpy(float)
-        sse, cnt = np.zeros(len(grid)), np.zeros(len(grid), dtype=np.int64)
-        for i in range(start + b * block, min(start + (b + 1) * block, n)):
-            for span, chosen in by_span.items():
-                if not chosen:
-                    continue
-                try:
-                    dec = ts.stl(y[:i], period, span, robust=True)
-                except ValueError:
-                    continue
-                s_i = _seasonal_for_origin(dates, dec["seasonal"], i, period)
-                labels = y[:i + 1] - np.append(dec["seasonal"], s_i)
-                design = _rolling_design(labels, ev[:i + 1])
-                train = np.arange(first_row, i)
-                ok = ~np.isnan(design[train]).any(axis=1)
-                if not (ok.sum() > design.shape[1] and not np.isnan(design[i]).any() and math.isfinite(s_i)):
-                    continue
-                x, lab = design[train][ok], labels[train][ok]
-                mean, sd = x.mean(axis=0), x.std(axis=0)
-                sd = np.where(sd > 0, sd, 1.0)
-                z = (x - mean) / sd
-                zc, yc, m = z - z.mean(axis=0), lab - lab.mean(), len(lab)
-                k = len(chosen)
-                coef = elastic_net_cd(np.repeat((zc.T @ zc / m)[None], k, axis=0),
-                                      np.repeat((zc.T @ yc / m)[None], k, axis=0),
-                                      np.array([g[1] for g in chosen]), np.array([g[2] for g in chosen]))
-                intercept = lab.mean() - coef @ z.mean(axis=0)
-                pred = intercept + coef @ ((design[i] - mean) / sd) + s_i
-                ids = np.array([g[0] for g in chosen])
-                good = np.isfinite(pred)
-                sse[ids[good]] += (y[i] - pred[good]) ** 2
-                cnt[ids[good]] += 1
-        used = cnt > 0
-        return pd.DataFrame({"site_id": pdf["site_id"].iloc[0], "trial": np.arange(len(grid))[used].astype("int32"),
-                             "n": cnt[used], "sse": sse[used]})
-
-    partial = spread(tagged, "site_id", "block").groupBy("site_id", "block").applyInPandas(per_block, schema)
+    def work(series: list[pd.DataFrame]) -> pd.DataFrame:
+        firsts = _first_origins(series, start, block)
+        sse, count = np.zeros((len(series), len(grid))), np.zeros((len(series), len(grid)), dtype=np.int64)
+        for i, span, numbers, seasons in _seasons(series, firsts, [sp for sp in by_span if by_span[sp]], period):
+            y, event = (np.stack([series[at][c].to_numpy(float)[:i + 1] for at in numbers]) for c in ("y", "is_event"))
+            trial, alpha, l1_ratio, _ = map(np.array, zip(*by_span[span]))
+            preds = _regression_forecasts(y - seasons, event, first_row, alpha, l1_ratio) + seasons[:, -1:]
+            good, where = np.isfinite(preds), np.ix_(numbers, trial)
+            sse[where] += np.where(good, (y[:, -1:] - preds) ** 2, 0.0)
+            count[where] += good
+        number, trial = np.nonzero(count)
+        sites = np.array([one["site_id"].iloc[0] for one in series])
+        return pd.DataFrame({"site_id": sites[number], "trial": trial.astype("int32"), "n": count[number, trial], "sse": sse[number, trial]})
+
+    partial = fit_together(origin_blocks(rows, start, block), work, schema, "block", "site_id")
     params = F.array(*[F.struct(F.lit(t).alias("trial"), F.lit(a).alias("alpha"), F.lit(l).alias("l1_ratio"),
                                 F.lit(sp).alias("seasonal")) for t, a, l, sp in grid])
     trial_params = series.sparkSession.range(1).select(F.inline(params))
@@ -524,28 +497,16 @@ def stl_arima_forecast(series: DataFrame, value: str = "filled_people", start: i
     """Per origin: robust STL of the prefix, ARIMA(1,1,0) with drift on the seasonally
     adjusted prefix, one step ahead, plus last week's season."""
     rows = numbered(series.select("site_id", "date", F.col(value).alias("y")), "y")
-    tagged = origin_blocks(rows, start, block)
-
-    def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos").reset_index(drop=True)
-        b, n = int(pdf["block"].iloc[0]), int(pdf["n"].iloc[0])
-        y, dates = pdf["y"].to_numpy(float), pdf["date"].to_numpy()
-        out, warm = [], None
-        for i in range(start + b * block, min(start + (b + 1) * block, n)):
-            pred = math.nan
-            try:
-                dec = ts.stl(y[:i], period, seasonal, robust=True)
-                adjusted = y[:i] - dec["seasonal"]
-                fit = ts.fit_sarimax(adjusted, None, (1, 1, 0), (0, 0, 0, period), start=warm)
-                warm = fit.state["theta"]
-                pred = float(ts.forecast_sarimax(fit, None, 1)[0]) + _seasonal_for_origin(dates, dec["seasonal"], i,
-                                                                                          period)
-            except ValueError:
-                pass
-            out.append((pdf["site_id"].iloc[0], dates[i], i, y[i], pred))
-        return pd.DataFrame(out, columns=[f.name for f in PRED_SCHEMA.fields]).astype({"pos": "int32"})
-
-    return spread(tagged, "site_id", "block").groupBy("site_id", "block").applyInPandas(per_block, PRED_SCHEMA)
+
+    def work(series: list[pd.DataFrame]) -> pd.DataFrame:
+        found, firsts, order = {}, _first_origins(series, start, block), ((1, 1, 0), (0, 0, 0, period))
+        for i, _, numbers, seasons in _seasons(series, firsts, [seasonal], period):
+            adjusted = [many_series.prepare(series[at]["y"].to_numpy(float)[:i] - season[:-1], None, *order) for at, season in zip(numbers, seasons)]
+            fits = many_series.fit_sarimax(adjusted, [(lane, i) for lane in range(len(adjusted))], *order, horizon=1)
+            found |= {(at, i): pred for at, pred in zip(numbers, fits.forecast[:, 0] + seasons[:, -1])}
+        return _origin_rows(series, firsts, found)
+
+    return fit_together(origin_blocks(rows, start, block), work, PRED_SCHEMA, "block", "site_id")
 
 
 def flag_outliers(sarimax_fit: DataFrame, stl_parts: DataFrame, residual_below: float = -0.25,
