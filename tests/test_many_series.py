@@ -20,3 +20,13 @@ def test_holt_winters_together():
     got = many_series.holt_winters_next(series, lanes)
     want = [ts.holt_winters(series[at][:rows], 5, "add", 1)["forecast"][0] for at, rows in lanes[:3]]
     assert got[:3] == pytest.approx(want, rel=1e-6) and np.isnan(got[3])
+
+
+def test_regressor_that_appears_between_origins_keeps_the_whole_model():
+    y, x = _series(4)
+    x[:] = 0.0
+    x[72] = 1.0
+    order = (1, 0, 1), (0, 1, 1, 5)
+    got = many_series.walk_forward_sarimax([(y, x)], [range(70, 80)], *order, horizon=3)[0]
+    want = ts.forecast_sarimax(ts.fit_sarimax(y[:77], x[:77], *order), x[77:80], 3)
+    assert got[7] == pytest.approx(want, rel=1e-4)
