@@ -30,3 +30,12 @@ def test_regressor_that_appears_between_origins_keeps_the_whole_model():
     got = many_series.walk_forward_sarimax([(y, x)], [range(70, 80)], *order, horizon=3)[0]
     want = ts.forecast_sarimax(ts.fit_sarimax(y[:77], x[:77], *order), x[77:80], 3)
     assert got[7] == pytest.approx(want, rel=1e-4)
+
+
+def test_walk_forward_of_many_series():
+    series, order = [_series(seed) for seed in range(3)], ((0, 0, 1), (0, 1, 1, 5))
+    got = many_series.walk_forward_sarimax(series, [range(60, 75)] * 3, *order)
+    for (y, x), preds in zip(series, got):
+        for i in (60, 74):
+            want = ts.forecast_sarimax(ts.fit_sarimax(y[:i], x[:i], *order), x[i:i + 1], 1)
+            assert preds[i - 60] == pytest.approx(want, rel=1e-5)
