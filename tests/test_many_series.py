@@ -39,3 +39,10 @@ def test_walk_forward_of_many_series():
         for i in (60, 74):
             want = ts.forecast_sarimax(ts.fit_sarimax(y[:i], x[:i], *order), x[i:i + 1], 1)
             assert preds[i - 60] == pytest.approx(want, rel=1e-5)
+
+
+@pytest.mark.parametrize("span", [7, 13, 23])
+def test_seasons_together(span):
+    y = np.stack([_series(seed, 83)[0] for seed in range(3)])
+    want = [ts.stl(row, 5, span)["seasonal"] for row in y]
+    assert np.allclose(many_series.stl_season(y, 5, span), want, atol=1e-8)
