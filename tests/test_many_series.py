@@ -46,3 +46,13 @@ def test_seasons_together(span):
     y = np.stack([_series(seed, 83)[0] for seed in range(3)])
     want = [ts.stl(row, 5, span)["seasonal"] for row in y]
     assert np.allclose(many_series.stl_season(y, 5, span), want, atol=1e-8)
+
+
+@pytest.mark.parametrize("order", [((0, 0, 0), (0, 2, 0, 5)), ((1, 1, 1), (1, 0, 1, 5)), ((1, 0, 0), (1, 1, 0, 5))])
+def test_orders_fitted_to_many_series(order):
+    series = [_series(seed) for seed in range(many_series.FEW)]
+    fits = many_series.fit_sarimax([many_series.prepare(y, x, *order) for y, x in series], [(at, 90) for at in range(len(series))], *order)
+    for (y, x), aic, residuals in zip(series, fits.aic, fits.residuals):
+        want = ts.fit_sarimax(y, x, *order)
+        assert aic == pytest.approx(want.aic, rel=1e-5)
+        assert np.allclose(residuals, want.residuals[~np.isnan(want.residuals)], atol=0.01)
