@@ -56,3 +56,10 @@ def test_orders_fitted_to_many_series(order):
         want = ts.fit_sarimax(y, x, *order)
         assert aic == pytest.approx(want.aic, rel=1e-5)
         assert np.allclose(residuals, want.residuals[~np.isnan(want.residuals)], atol=0.01)
+
+
+def test_autoregressions_together():
+    series, order = [_series(seed)[0] for seed in range(3)], ((1, 1, 0), (0, 0, 0, 5))
+    fits = many_series.fit_sarimax([many_series.prepare(y, None, *order) for y in series], [(0, 90), (1, 80), (2, 90)], *order, horizon=2)
+    for y, rows, got in zip(series, (90, 80, 90), fits.forecast):
+        assert got[0] == pytest.approx(ts.forecast_sarimax(ts.fit_sarimax(y[:rows], None, *order), None, 1)[0], rel=1e-6)
