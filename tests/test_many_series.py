@@ -5,6 +5,7 @@ import pytest
 
 from canteencast.functions import many_series
 from canteencast.functions import timeseries as ts
+from canteencast.operators import forecasting
 
 
 def _series(seed: int, rows: int = 90) -> tuple[np.ndarray, np.ndarray]:
@@ -63,3 +64,11 @@ def test_autoregressions_together():
     fits = many_series.fit_sarimax([many_series.prepare(y, None, *order) for y in series], [(0, 90), (1, 80), (2, 90)], *order, horizon=2)
     for y, rows, got in zip(series, (90, 80, 90), fits.forecast):
         assert got[0] == pytest.approx(ts.forecast_sarimax(ts.fit_sarimax(y[:rows], None, *order), None, 1)[0], rel=1e-6)
+
+
+def test_regression_forecasts_do_not_depend_on_the_other_series():
+    y, event = (np.stack(part) for part in zip(*((y, x[:, 0]) for y, x in map(_series, range(3)))))
+    penalties = np.array([0.2, 1.0]), np.array([0.5, 0.9])
+    together = forecasting._regression_forecasts(y, event, 10, *penalties)
+    alone = [forecasting._regression_forecasts(y[at:at + 1], event[at:at + 1], 10, *penalties)[0] for at in range(3)]
+    assert np.isfinite(together).all() and np.allclose(together, alone, rtol=1e-9)
