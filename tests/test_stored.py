@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from canteencast.functions import columns as C
 from canteencast.operators import linear, regression, serving
 from canteencast.plans import training
 from canteencast.plans.stages import stage
-from canteencast.sources import stored, tables
+from canteencast.sources import flow, stored, tables
 
 DAY = dt.date(2022, 9, 5)
 
@@ -30,6 +31,24 @@ def test_a_write_replaces_only_its_partitions(spark, tmp_path):
     assert stored.read(spark, root).count() == 3
 
 
+def test_rows_dealt_out_by_day_are_stored_without_another_shuffle(spark, tmp_path):
+    root, days = str(tmp_path / "table"), spark.range(0, 600).selectExpr("id", "date_add(date'2022-09-01', cast(id % 60 as int)) as day")
+    stored.write(days.repartition(4, "day"), root, C.month_of("day"), by_day=True)
+    table = stored.read(spark, root).select("day", F.input_file_name().alias("file")).collect()
+    assert len(table) == 600 and len({(row.day, row.file) for row in table}) == 60  # no day is in two files
+    assert len({row.file for row in table}) > 2  # one more shuffle, by month, would leave a file a month
+
+
+def test_merged_sensor_rows_keep_what_the_latest_load_has(spark):
+    layout = "sensor_id long, site_id long, ts timestamp, count_in long, count_out long, source_file string, loaded_at timestamp"
+    at, load, later = dt.datetime(2022, 9, 5, 10), dt.datetime(2022, 10, 1), dt.datetime(2022, 11, 1)
+    rows = spark.createDataFrame([(1, 1, at, 90, 90, "z", load), (1, 1, at, None, 5, "a", later), (1, 1, at, 4, None, "b", later),
+                                  (2, 1, at, 7, 7, "a", load), (2, 1, at, None, 3, "a", later)], layout)
+    merged = flow.merge_flow_rows(rows)
+    assert _rows(merged.select("sensor_id", F.coalesce("count_in", F.lit(-1)), "count_out", "source_file")) == [(1, 4, 5, "b"), (2, -1, 3, "a")]
+    assert "Window" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_broken_write_changes_nothing_and_the_next_one_succeeds(spark, tmp_path):
     root = str(tmp_path / "table")
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
