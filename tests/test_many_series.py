@@ -6,6 +6,7 @@ import pytest
 from canteencast.functions import many_series
 from canteencast.functions import timeseries as ts
 from canteencast.operators import forecasting
+from canteencast.plans import forecasting as jobs
 
 
 def _series(seed: int, rows: int = 90) -> tuple[np.ndarray, np.ndarray]:
@@ -72,3 +73,17 @@ def test_regression_forecasts_do_not_depend_on_the_other_series():
     together = forecasting._regression_forecasts(y, event, 10, *penalties)
     alone = [forecasting._regression_forecasts(y[at:at + 1], event[at:at + 1], 10, *penalties)[0] for at in range(3)]
     assert np.isfinite(together).all() and np.allclose(together, alone, rtol=1e-9)
+
+
+def test_a_backtest_with_two_scores_forecasts_once(spark, monkeypatch):
+    runs = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            runs.add(len(batch))
+            yield batch
+
+    rows = spark.range(1, 4).selectExpr("1L as site_id", "ln(id) as actual_log", "ln(id) as pred_log", "double(id) as actual", "double(id) as pred")
+    monkeypatch.setattr(jobs, "sarimax_predictions", lambda *_: rows.mapInPandas(count, rows.schema))
+    scores = jobs.sarimax_backtest(spark, "").collect()
+    assert [(row.n, row.rmse, row.log_rmse) for row in scores] == [(3, 0.0, 0.0)] and runs.value == 3
