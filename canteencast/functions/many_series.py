@@ -81,6 +81,25 @@ def _lag_polys(theta: np.ndarray, p: int, q: int, big_p: int, big_q: int, s: int
             _lag_product({0: one} | {i + 1: v for i, v in enumerate(th)}, {0: one} | {(i + 1) * s: v for i, v in enumerate(sth)}))
 
 
+def _undo_lag(u: np.ndarray, c: np.ndarray, lag: int) -> np.ndarray:
+    """``e`` with ``e[t] = u[t] - c * e[t - lag]`` for each lane.
+
+    Stretches of rows are solved side by side as if nothing came before them; then each takes over from the one before.
+    """
+    n, count = u.shape
+    length = max(math.isqrt(-(-n // lag)), 1)
+    stretches = -(-n // (lag * length))
+    held = np.zeros((stretches * length * lag, count))
+    held[:n] = u
+    e = held.reshape(stretches, length, lag, count)
+    for i in range(1, length):
+        e[:, i] -= c * e[:, i - 1]
+    passed_on = np.cumprod(np.broadcast_to(-c, (length, count)), axis=0)[:, None]
+    for i in range(1, stretches):
+        e[i] += passed_on * e[i - 1, -1]
+    return held[:n]
+
+
 def _residuals(u: np.ndarray, inside: np.ndarray, ar: dict, ma: dict, s: int) -> np.ndarray:
     """Conditional residuals of each lane; ``inside`` is 0 where they are taken as 0."""
     n, top = len(u), max(ma)
@@ -92,6 +111,12 @@ def _residuals(u: np.ndarray, inside: np.ndarray, ar: dict, ma: dict, s: int) ->
             if 0 < k < n:
                 e[k:] += c * u[:n - k]
         e *= inside
+    # With seasonal terms on both sides the loss has several minima, and rounding can decide which one is found: such fits
+    # go row by row, as single fits do.  Others with at most one near and one seasonal factor undo these one by one.
+    if max(ar) < s and set(ma) in ({0, 1}, {0, s}, {0, 1, s, s + 1}):
+        for k in ma.keys() & {1, s}:
+            e = _undo_lag(e, ma[k], k)
+        return e
     near, far = [k for k in ma if 0 < k < s], [k for k in ma if k >= s]
     if near or far:
         for first in range(0, n, s):  # one season needs only residuals of earlier seasons at the far lags

@@ -35,8 +35,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition rows by the group keys into about twice as many partitions as the
     cluster has cores.  Grouped fits are small in bytes but costly in CPU; an explicit
     repartition keeps adaptive execution from coalescing many groups into one task, and
-    the following grouping reuses this partitioning without another shuffle."""
-    return df.repartition(max(2 * df.sparkSession.sparkContext.defaultParallelism, 1), *keys)
+    the following grouping reuses this partitioning without another shuffle.
+
+    Spark leaves out a repartition that deals rows as the shuffle before it did, and may
+    then merge those partitions; one partition more than that shuffle has prevents this."""
+    tasks = max(2 * df.sparkSession.sparkContext.defaultParallelism, 1)
+    return df.repartition(tasks + (tasks == int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
 def _schema(*fields) -> T.StructType:

@@ -1,7 +1,9 @@
 """Fits of many series together give what single fits give."""
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from canteencast.functions import many_series
 from canteencast.functions import timeseries as ts
@@ -87,3 +89,30 @@ def test_a_backtest_with_two_scores_forecasts_once(spark, monkeypatch):
     monkeypatch.setattr(jobs, "sarimax_predictions", lambda *_: rows.mapInPandas(count, rows.schema))
     scores = jobs.sarimax_backtest(spark, "").collect()
     assert [(row.n, row.rmse, row.log_rmse) for row in scores] == [(3, 0.0, 0.0)] and runs.value == 3
+
+
+def test_lag_undone_in_stretches():
+    u, c = np.random.default_rng(1).normal(size=(83, 4)), np.array([0.9, -0.4, 0.0, 0.99])
+    for lag in (1, 5, 90):
+        want = u.copy()
+        for t in range(lag, len(u)):
+            want[t] -= c * want[t - lag]
+        assert many_series._undo_lag(u, c, lag) == pytest.approx(want, rel=1e-12, abs=1e-12)
+
+
+def _short_series(spark):
+    return forecasting.numbered(spark.range(120).selectExpr("id % 40 as site_id", "date_add(date'2022-01-03', int(id)) as date", "1.0 as y"), "y")
+
+
+def _task_of_each(series: list[pd.DataFrame]) -> pd.DataFrame:
+    return pd.DataFrame({"site_id": [one["site_id"].iloc[0] for one in series], "task": np.int32(TaskContext.get().partitionId())})
+
+
+def test_fits_stay_in_many_tasks_whatever_the_shuffle_before(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2 * spark.sparkContext.defaultParallelism)
+    try:
+        rows = forecasting.fit_together(_short_series(spark), _task_of_each, "site_id bigint, task int").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len(rows) == 40 and len({row["task"] for row in rows}) > 1
