@@ -202,7 +202,7 @@ def origin_blocks(rows: DataFrame, start: int, block: int) -> DataFrame:
 
 
 #: Series that a task holds and fits together, beside those that arrive with the last of them.
-SERIES_TOGETHER = 128
+SERIES_TOGETHER = 384
 
 
 def _whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[list[pd.DataFrame]]:
@@ -218,14 +218,18 @@ def _whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[list[pd.DataFrame
         yield [held.iloc[a:b] for a, b in itertools.pairwise([*np.flatnonzero(held["pos"] == 0), len(held)])]
 
 
-def fit_together(rows: DataFrame, work: Callable[[list[pd.DataFrame]], pd.DataFrame], schema: T.StructType, *keys: str) -> DataFrame:
-    """Hand the numbered rows to ``work`` as lists of whole series, one series for each value of the keys."""
+def fit_together(rows: DataFrame, work: Callable[[list[pd.DataFrame]], pd.DataFrame], schema: T.StructType, *keys: str,
+                 dealt: bool = False) -> DataFrame:
+    """Hand the numbered rows to ``work`` as lists of whole series, one series for each value of the keys.
+
+    ``dealt`` tells that the rows are already where they are to be fitted.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for series in _whole_series(batches):
             yield work(series)
 
     keys = keys or ("site_id",)
-    return spread(rows, *keys).sortWithinPartitions(*keys, "pos").mapInPandas(run, schema)
+    return (rows if dealt else spread(rows, *keys)).sortWithinPartitions(*keys, "pos").mapInPandas(run, schema)
 
 
 BACKTEST_SCHEMA = _schema(("site_id", T.LongType()), ("date", T.DateType()), ("pos", T.IntegerType()),
@@ -302,16 +306,25 @@ def order_grid(period: int = 5) -> list[tuple]:
             for p, d, q, sp, sq in itertools.product((0, 1), repeat=5) for sd in (0, 1, 2)]
 
 
+def deal_by_differencing(rows: DataFrame) -> DataFrame:
+    """The rows once for each differencing pair ``(d, D)`` as ``d`` and ``sd``, with one pair in each partition."""
+    pairs = list(itertools.product((0, 1), (0, 1, 2)))
+    groups = max(math.ceil(2 * rows.sparkSession.sparkContext.defaultParallelism / len(pairs)), 1)
+    rows = rows.select("*", F.inline(F.array(*[F.struct(F.lit(at).alias("pair"), F.lit(d).alias("d"), F.lit(sd).alias("sd"))
+                                               for at, (d, sd) in enumerate(pairs)])))
+    task = F.col("pair") + len(pairs) * F.pmod(F.xxhash64("site_id"), F.lit(groups))
+    return rows.repartitionById(len(pairs) * groups, task.cast("int")).drop("pair")
+
+
 def search_orders(series: DataFrame, value: str = "log_people", exog: list[str] | None = None,
                   period: int = 5) -> DataFrame:
     """Fit every order of :func:`order_grid` per site; AIC, residual RMSE (skipping the
     first 2 residuals, or 11 with regressors) and the best AIC within each differencing
-    pair ``(d, D)``.  Each order is fitted to many sites together."""
+    pair ``(d, D)``.  Each order is fitted to many sites together: a task has one such pair and
+    as many sites as leave work for all cores."""
     exog = ["is_event"] if exog is None else exog
-    rows = (numbered(series.select("site_id", "date", F.col(value).alias("y"), *[F.col(c).cast("double").alias(c) for c in exog]), "y")
-            .withColumn("pair", F.explode(F.array(*[F.struct(F.lit(d).alias("d"), F.lit(sd).alias("sd"))
-                                                    for d in (0, 1) for sd in (0, 1, 2)])))
-            .select("*", F.col("pair.d").alias("d"), F.col("pair.sd").alias("sd")).drop("pair"))
+    rows = deal_by_differencing(numbered(
+        series.select("site_id", "date", F.col(value).alias("y"), *[F.col(c).cast("double").alias(c) for c in exog]), "y"))
     schema = _schema(("site_id", T.LongType()), ("p", T.IntegerType()), ("d", T.IntegerType()),
                      ("q", T.IntegerType()), ("sp", T.IntegerType()), ("sd", T.IntegerType()),
                      ("sq", T.IntegerType()), ("aic", T.DoubleType()), ("rmse", T.DoubleType()),
@@ -332,7 +345,7 @@ def search_orders(series: DataFrame, value: str = "log_people", exog: list[str]
                     out.append((one["site_id"].iloc[0], *order, *seasonal[:3], aic, float(np.sqrt(np.mean(r * r))) if len(r) else math.nan, len(r)))
         return pd.DataFrame(out, columns=schema.names).astype({c: "int32" for c in ["p", "d", "q", "sp", "sd", "sq", "n_resid"]})
 
-    fits = fit_together(rows, work, schema, "d", "sd", "site_id")
+    fits = fit_together(rows, work, schema, "d", "sd", "site_id", dealt=True)
     rank = Window.partitionBy("site_id", "d", "sd").orderBy(F.col("aic").asc_nulls_last(), "p", "q", "sp", "sq")
     return fits.withColumn("best_in_pair", F.row_number().over(rank) == 1)
 

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from canteencast.functions import many_series
 from canteencast.functions import timeseries as ts
@@ -116,3 +117,9 @@ def test_fits_stay_in_many_tasks_whatever_the_shuffle_before(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert len(rows) == 40 and len({row["task"] for row in rows}) > 1
+
+
+def test_order_search_fits_one_differencing_pair_in_a_task(spark):
+    rows = forecasting.deal_by_differencing(_short_series(spark)).select("*", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 6 * 120 and len({(row["d"], row["sd"]) for row in rows}) == 6
+    assert len({(row["task"], row["d"], row["sd"]) for row in rows}) == len({row["task"] for row in rows})
