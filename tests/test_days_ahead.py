@@ -140,3 +140,13 @@ def test_a_site_with_a_constant_count_is_validated_on_all_splits(spark):
     model = regression.people_to_meals_model(train)
     scored = regression.predict_meals(train, model, "people_1130").where("site_id = 1").toPandas()
     np.testing.assert_allclose(scored["meals_pred"], scored["meals_sold"].mean())
+
+
+def test_penalties_solved_together_or_singly():
+    x = np.random.default_rng(2).normal(size=(30, 6))
+    x[:, 5] = x[:, 4] + 0.01 * x[:, 0]  # settles later than the others
+    y, alpha, l1_ratio = x @ np.arange(6.0), np.geomspace(0.01, 50, 12), np.linspace(0, 1, 12)
+    cxx, cxy = np.repeat((x.T @ x / 30)[None], 12, 0), np.repeat((x.T @ y / 30)[None], 12, 0)
+    together = elastic_net_cd(cxx, cxy, alpha, l1_ratio)
+    singly = [elastic_net_cd(cxx[:1], cxy[:1], alpha[i:i + 1], l1_ratio[i:i + 1])[0] for i in range(12)]
+    assert together == pytest.approx(np.array(singly), rel=1e-9, abs=1e-12)
