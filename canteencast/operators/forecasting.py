@@ -201,6 +201,16 @@ def origin_blocks(rows: DataFrame, start: int, block: int) -> DataFrame:
             .withColumn("block", F.explode(F.sequence(first, F.col("_nb") - 1))).drop("_nb"))
 
 
+def deal_by_block(rows: DataFrame) -> DataFrame:
+    """Bring the series of many sites with the same origin block together, as their fits take each step side by side.
+
+    Blocks are dealt out in turn, so that tasks have equal shares; with many cores, each block is split by site."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    groups = math.ceil(cores / 8)
+    task = F.col("block") * groups + F.pmod(F.xxhash64("site_id"), F.lit(groups))
+    return rows.repartitionById(4 * cores, F.pmod(task, F.lit(4 * cores)).cast("int"))
+
+
 #: Series that a task holds and fits together, beside those that arrive with the last of them.
 SERIES_TOGETHER = 384
 
@@ -372,6 +382,10 @@ def _seasons(series: list[pd.DataFrame], firsts: list[int], spans: list[int], pe
             yield i, span, numbers, np.column_stack([season, season[np.arange(len(y)), [reused[at][i] for at in numbers]]])
 
 
+#: Columns of the rolling design with five lags.
+ROLLING_FEATURES = 8
+
+
 def _rolling_design(labels: np.ndarray, event: np.ndarray, n_roll: int = 5, lags: int = 5, ewm_alpha: float = 0.2) -> np.ndarray:
     """Per series and row: mean of the ``n_roll`` previous labels, lags 1..``lags`` of the gap between label and that mean,
     the weight-normalised exponential mean of earlier labels, and the event flag.  NaN where undefined."""
@@ -388,8 +402,11 @@ def _rolling_design(labels: np.ndarray, event: np.ndarray, n_roll: int = 5, lags
     return out
 
 
-def _regression_forecasts(labels: np.ndarray, event: np.ndarray, first_row: int, alpha: np.ndarray, l1_ratio: np.ndarray) -> np.ndarray:
-    """Elastic-net forecasts of the last label of each series from the rows before it (series x penalties)."""
+def _regression_forecasts(labels: np.ndarray, event: np.ndarray, first_row: int, alpha: np.ndarray, l1_ratio: np.ndarray,
+                          before: np.ndarray | None = None) -> np.ndarray:
+    """Elastic-net forecasts of the last label of each series from the rows before it (series x penalties).
+
+    ``before`` holds the coefficients of the origin before, which are nearly the same, and takes the new ones."""
     design = _rolling_design(labels, event)
     known = ~np.isnan(design[0]).any(axis=1)
     known[:first_row] = False
@@ -403,7 +420,10 @@ def _regression_forecasts(labels: np.ndarray, event: np.ndarray, first_row: int,
     turned = zc.transpose(0, 2, 1)
     trials = len(alpha)
     coef = elastic_net_cd(np.repeat(turned @ zc / rows, trials, axis=0), np.repeat((turned @ (y - middle)[..., None])[..., 0] / rows, trials, axis=0),
-                          np.tile(alpha, len(y)), np.tile(l1_ratio, len(y))).reshape(len(y), trials, -1)
+                          np.tile(alpha, len(y)), np.tile(l1_ratio, len(y)),
+                          start=None if before is None else before.reshape(len(y) * trials, -1)).reshape(len(y), trials, -1)
+    if before is not None:
+        before[:] = coef
     return middle + (((new - mean) / sd - z.mean(axis=1, keepdims=True)) * coef).sum(axis=2)
 
 
@@ -434,9 +454,12 @@ def stl_regression_forecast(series: DataFrame, value: str = "filled_people", sta
 
     def work(series: list[pd.DataFrame]) -> pd.DataFrame:
         found, firsts = {}, _first_origins(series, start, block)
+        coef = np.zeros((len(series), 1, ROLLING_FEATURES))
         for i, _, numbers, seasons in _seasons(series, firsts, [seasonal], period):
             y, event = (np.stack([series[at][c].to_numpy(float)[:i + 1] for at in numbers]) for c in ("y", "is_event"))
-            preds = _regression_forecasts(y - seasons, event, first_row, np.array([alpha]), np.array([l1_ratio]))
+            before = coef[numbers]
+            preds = _regression_forecasts(y - seasons, event, first_row, np.array([alpha]), np.array([l1_ratio]), before)
+            coef[numbers] = before
             found |= {(at, i): pred for at, pred in zip(numbers, preds[:, 0] + seasons[:, -1])}
         return _origin_rows(series, firsts, found)
 
@@ -486,18 +509,21 @@ def tune_stl_regression(series: DataFrame, value: str = "filled_people", start:
     def work(series: list[pd.DataFrame]) -> pd.DataFrame:
         firsts = _first_origins(series, start, block)
         sse, count = np.zeros((len(series), len(grid))), np.zeros((len(series), len(grid)), dtype=np.int64)
+        coef = np.zeros((len(series), len(grid), ROLLING_FEATURES))
         for i, span, numbers, seasons in _seasons(series, firsts, [sp for sp in by_span if by_span[sp]], period):
             y, event = (np.stack([series[at][c].to_numpy(float)[:i + 1] for at in numbers]) for c in ("y", "is_event"))
             trial, alpha, l1_ratio, _ = map(np.array, zip(*by_span[span]))
-            preds = _regression_forecasts(y - seasons, event, first_row, alpha, l1_ratio) + seasons[:, -1:]
-            good, where = np.isfinite(preds), np.ix_(numbers, trial)
+            where = np.ix_(numbers, trial)
+            before = coef[where]
+            preds = _regression_forecasts(y - seasons, event, first_row, alpha, l1_ratio, before) + seasons[:, -1:]
+            coef[where], good = before, np.isfinite(preds)
             sse[where] += np.where(good, (y[:, -1:] - preds) ** 2, 0.0)
             count[where] += good
         number, trial = np.nonzero(count)
         sites = np.array([one["site_id"].iloc[0] for one in series])
         return pd.DataFrame({"site_id": sites[number], "trial": trial.astype("int32"), "n": count[number, trial], "sse": sse[number, trial]})
 
-    partial = fit_together(origin_blocks(rows, start, block), work, schema, "block", "site_id")
+    partial = fit_together(deal_by_block(origin_blocks(rows, start, block)), work, schema, "block", "site_id", dealt=True)
     params = F.array(*[F.struct(F.lit(t).alias("trial"), F.lit(a).alias("alpha"), F.lit(l).alias("l1_ratio"),
                                 F.lit(sp).alias("seasonal")) for t, a, l, sp in grid])
     trial_params = series.sparkSession.range(1).select(F.inline(params))

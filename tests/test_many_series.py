@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from canteencast.functions import many_series
 from canteencast.functions import timeseries as ts
+from canteencast.functions.linear_models import elastic_net_cd
 from canteencast.operators import forecasting
 from canteencast.plans import forecasting as jobs
 
@@ -123,3 +124,24 @@ def test_order_search_fits_one_differencing_pair_in_a_task(spark):
     rows = forecasting.deal_by_differencing(_short_series(spark)).select("*", F.spark_partition_id().alias("task")).collect()
     assert len(rows) == 6 * 120 and len({(row["d"], row["sd"]) for row in rows}) == 6
     assert len({(row["task"], row["d"], row["sd"]) for row in rows}) == len({row["task"] for row in rows})
+
+
+def test_series_of_an_origin_block_are_fitted_together(spark):
+    """Few tasks share a block, however many sites there are, and every series stays whole."""
+    rows = spark.range(40 * 180).selectExpr("id div 180 AS site_id", "cast(id % 180 AS int) AS pos", "180 AS n")
+    blocks = forecasting.origin_blocks(rows, 150, 10)
+    dealt = forecasting.deal_by_block(blocks).withColumn("task", F.spark_partition_id()).checkpoint()
+    assert dealt.drop("task").exceptAll(blocks).isEmpty() and dealt.count() == blocks.count()
+    assert dealt.groupBy("site_id", "block").agg(F.count_distinct("task").alias("tasks")).where("tasks > 1").isEmpty()
+    tasks = dealt.groupBy("block").agg(F.count_distinct("task").alias("tasks")).collect()
+    assert len(tasks) == 3 and all(row.tasks <= -(-spark.sparkContext.defaultParallelism // 8) for row in tasks)
+
+
+def test_elastic_nets_start_from_similar_problems():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(6, 80, 5))
+    cxx = x.transpose(0, 2, 1) @ x / 80
+    cxy, alpha, l1_ratio = rng.normal(size=(6, 5)), np.linspace(0.05, 0.8, 6), np.linspace(0.1, 0.9, 6)
+    want = elastic_net_cd(cxx, cxy, alpha, l1_ratio)
+    assert np.allclose(elastic_net_cd(cxx, cxy, alpha, l1_ratio, start=1.05 * want, max_sweeps=0), want, atol=1e-10)
+    assert np.allclose(elastic_net_cd(cxx, cxy, alpha, l1_ratio, start=-want), want, atol=1e-10)
