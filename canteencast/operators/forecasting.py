@@ -549,7 +549,7 @@ def stl_arima_forecast(series: DataFrame, value: str = "filled_people", start: i
             found |= {(at, i): pred for at, pred in zip(numbers, fits.forecast[:, 0] + seasons[:, -1])}
         return _origin_rows(series, firsts, found)
 
-    return fit_together(origin_blocks(rows, start, block), work, PRED_SCHEMA, "block", "site_id")
+    return fit_together(deal_by_block(origin_blocks(rows, start, block)), work, PRED_SCHEMA, "block", "site_id", dealt=True)
 
 
 def flag_outliers(sarimax_fit: DataFrame, stl_parts: DataFrame, residual_below: float = -0.25,
