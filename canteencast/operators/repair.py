@@ -7,11 +7,12 @@ or lowered by how busy the site was on that day as far as it is known.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from canteencast.functions import columns as C
+from canteencast.operators.local_time import with_local_time
 
 COUNTS = ["count_in", "count_out"]
 #: A count is impossible above this many times the sensor's busiest intervals, and some people more.
@@ -25,38 +26,37 @@ SLOT_MINUTES = 30
 STEADY_PEOPLE = 10
 
 
-def _local(ts: str = "ts") -> Column:
-    return C.local_wall_clock(F.col(ts), F.col("time_zone"))
-
-
 def sensor_intervals(clean_flow: DataFrame, sensors: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per sensor and interval, delivered or not, on each local date on which the site has any delivered row.
 
     ``expected`` tells whether the sensor was installed then.  A site without sensors at some time has rows without a sensor.
     """
-    zones = sites.select("site_id", "time_zone")
-    got = clean_flow.join(zones, "site_id").select(
-        "site_id", F.to_date(_local()).alias("date"), "sensor_id", "ts", "time_zone", *COUNTS, F.lit(True).alias("delivered"), F.lit(True).alias("expected"))
-    midnights = [F.convert_timezone(F.col("time_zone"), F.current_timezone(), F.date_add("date", days).cast("timestamp_ntz")).cast("timestamp")
+    key = ["site_id", "date", "sensor_id", "ts", "minute_of_day"]
+    minute = C.minute_of_day(F.col("local_ts")).alias("minute_of_day")
+    local = with_local_time(clean_flow, sites)
+    got = local.select(*key[:-1], minute, *COUNTS, F.lit(True).alias("delivered"), F.lit(True).alias("expected"))
+    midnights = [F.convert_timezone(F.col("time_zone"), F.current_timezone(), F.date_add("day", days).cast("timestamp_ntz")).cast("timestamp")
                  for days in (0, 1)]
     hour = F.expr("interval 1 hour")
-    # An hour more on both sides, as clocks may change at midnight; the local date decides.
-    marks = (got.select("site_id", "date", "time_zone").distinct()
-             .join(sensors.select("site_id", "sensor_id", "installed_at", "removed_at"), "site_id", "left")
-             .withColumn("ts", F.explode(F.sequence(midnights[0] - hour, midnights[1] + hour, F.expr("interval 5 minutes"))))
-             .where(F.to_date(_local()) == F.col("date")))
+    # Few rows become many here, so they are dealt out to all cores.  An hour more on both sides, as clocks may change at
+    # midnight; the local date decides.
+    days = (local.select("site_id", "time_zone", F.col("date").alias("day")).distinct()
+            .repartition(4 * clean_flow.sparkSession.sparkContext.defaultParallelism, "site_id", "day")
+            .select("site_id", "day", F.explode(F.sequence(midnights[0] - hour, midnights[1] + hour, F.expr("interval 5 minutes"))).alias("ts")))
+    marks = (with_local_time(days, sites).where("date = day").select("site_id", "date", "ts", minute)
+             .join(F.broadcast(sensors.select("site_id", "sensor_id", "installed_at", "removed_at")), "site_id", "left"))
     installed = (F.col("ts") >= F.col("installed_at")) & (F.col("removed_at").isNull() | (F.col("ts") < F.col("removed_at")))
-    marks = marks.select("site_id", "date", "sensor_id", "ts", "time_zone", *[F.lit(None).cast("long").alias(c) for c in COUNTS],
+    marks = marks.select(*key, *[F.lit(None).cast("long").alias(c) for c in COUNTS],
                          F.lit(False).alias("delivered"), F.coalesce(installed, F.lit(False)).alias("expected"))
-    return (got.unionByName(marks).groupBy("site_id", "date", "sensor_id", "ts")
-            .agg(C.minute_of_day(F.first(_local())).alias("minute_of_day"), *[F.max(c).alias(c) for c in (*COUNTS, "delivered", "expected")]))
+    return (got.unionByName(marks).groupBy(*key[:-1])
+            .agg(F.first("minute_of_day").alias("minute_of_day"), *[F.max(c).alias(c) for c in (*COUNTS, "delivered", "expected")]))
 
 
 def without_impossible(intervals: DataFrame) -> DataFrame:
     """Set counts to NULL that are negative or far above the sensor's others."""
     limits = intervals.where("delivered").groupBy("sensor_id").agg(
         *[(F.percentile_approx(c, BUSY_SHARE, 10_000) * FAR_ABOVE + SPARE_PEOPLE).alias(f"most_{c}") for c in COUNTS])
-    rows = intervals.join(limits, "sensor_id", "left")
+    rows = intervals.join(F.broadcast(limits), "sensor_id", "left")
     return rows.withColumns({c: F.when(F.col(c).between(0, F.col(f"most_{c}")), F.col(c)) for c in COUNTS}).drop(*[f"most_{c}" for c in COUNTS])
 
 
